@@ -82,7 +82,7 @@ def _cells(rng: random.Random, split: str) -> dict:
         cells["traffic_source"]["adwordsClickInfo"] = rng.choice([None, "text", {}, False])
         cells["traffic_source"]["campaignCode"] = "code"
     if rng.random() < 0.05:
-        cells["device"] |= {"Browser": "upper", "odd `key` \"it's\"": split == "train" or "text"}
+        cells["device"] |= {"Browser": "upper", "": "empty", "`it's` \"${env:HOME}\" \\": split == "train" or "text"}
         cells["device"]["a"] = {"b": {"c": {"d": {"deep": rng.choice([True, False])}}, "empty": {}}}
     # The device cell is never broken, so that some fields are constant.
     for cell in ("geo_network", "totals", "traffic_source"):
@@ -142,3 +142,28 @@ def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
             for row in [*test[10:], session(10**6)]
         ],
     }
+
+
+def shop_tables(seed: int = 5) -> dict[str, list[dict]]:
+    """Sessions and reports in which long visits buy and the report leaks most purchases, with odd rows mixed in."""
+    rng = random.Random(seed)
+    tables = {}
+    for split, n_rows in (("train", 1500), ("test", 400)):
+        sessions, report = [], []
+        for row_id in range(1000, 1000 + 2 * n_rows, 2):
+            pageviews = rng.choice([1, 1, 2, 3, 4, 6, 7, 9, 12, 20, 35])
+            totals = {"pageviews": str(pageviews), "hits": str(pageviews * rng.choice([1, 2]))}
+            bought = rng.random() < (0.85 if pageviews >= 12 else 0.01)
+            if bought and split == "train":
+                totals["transactionRevenue"] = str(rng.randrange(10, 90) * 10**6)
+            columns = {
+                "full_visitor_id": "kiosk" if rng.random() < 1 / 3 else f"{rng.randrange(600):05}",
+                "visit_number": rng.randrange(1, 6),
+                "device": {"browser": rng.choice(["a", "b", f"only in {split}"]), "isMobile": rng.random() < 0.3},
+            }
+            sessions.append(session(row_id, totals=totals, **columns))
+            measures = dict.fromkeys(MEASURES, "0") | {"report_revenue": "$9.00" if bought else "$0.00"}
+            report += [{"client_id": f"1.{row_id}", **measures}] * rng.choice([0, 1, 1, 1, 2])
+        tables[f"{split}_sessions"] = sessions + _sessions(rng, split, 30)
+        tables[f"{split}_report"] = report + _report(rng)[3:20]
+    return tables

@@ -9,6 +9,8 @@ cheaper to build than the same tree of Column calls.
 
 from collections.abc import Iterable, Sequence
 
+from visitmill.functions.text import literal, quoted
+
 # Keys in the export hold no dots, so no cell can contain the marker.
 _MARKER = "end.of.cell"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
@@ -18,8 +20,26 @@ def _framed(cell: str, before: str = "", after: str = "") -> str:
     return f"""concat('{before}[', {cell}, ',{{"{_MARKER}":true}}]{after}')"""
 
 
-def _first_if_complete(elements: str) -> str:
-    return f"IF(size({elements}) = 2 AND get({elements}, 1)['{_MARKER}'] IS NOT NULL, get({elements}, 0), NULL)"
+def is_json_object(cell: str) -> str:
+    """Whether the cell is one well-formed JSON object; never null."""
+    expected = f"array(named_struct('{_MARKER}', CAST(NULL AS boolean)), named_struct('{_MARKER}', true))"
+    return f"(from_json({_framed(cell)}, 'array<struct<`{_MARKER}`: boolean>>', {_OPTIONS}) <=> {expected})"
+
+
+def parse_keys(cell: str, key_paths: Iterable[Sequence[str]]) -> str:
+    """Parse only the given leaves of a cell into a struct of strings. Pass the resulting column to ``content``."""
+    fields = ", ".join(_struct_fields([*key_paths, [_MARKER]]))
+    return _parse(cell, f"struct<{fields}>")
+
+
+def parse_members(cell: str) -> str:
+    """Parse a cell into a map from each key to its value as a string. Pass the resulting column to ``content``."""
+    return _parse(cell, "map<string, string>")
+
+
+def _parse(cell: str, data_type: str) -> str:
+    document = _framed(cell, '{"elements":', "}")
+    return f"from_json({document}, {literal(f'elements array<{data_type}>, fault string')}, {_OPTIONS})"
 
 
 def _struct_fields(key_paths: Iterable[Sequence[str]]) -> list[str]:
@@ -27,50 +47,34 @@ def _struct_fields(key_paths: Iterable[Sequence[str]]) -> list[str]:
     for key, *rest in key_paths:
         below.setdefault(key, []).extend([rest] if rest else [])
     return [
-        f"`{key}`: struct<{', '.join(_struct_fields(paths))}>" if paths else f"`{key}`: string"
+        f"{quoted(key)}: struct<{', '.join(_struct_fields(paths))}>" if paths else f"{quoted(key)}: string"
         for key, paths in below.items()
     ]
 
 
-def is_json_object(cell: str) -> str:
-    """Whether the cell is one well-formed JSON object; never null."""
-    expected = f"array(named_struct('{_MARKER}', CAST(NULL AS boolean)), named_struct('{_MARKER}', true))"
-    return f"(from_json({_framed(cell)}, 'array<struct<`{_MARKER}`: boolean>>', {_OPTIONS}) <=> {expected})"
-
-
-def parse_keys(cell: str, key_paths: Iterable[Sequence[str]]) -> str:
-    """Parse only the given leaves of a cell, as strings. Pass the resulting column to ``parsed_struct``."""
-    fields = ", ".join([*_struct_fields(key_paths), f"`{_MARKER}`: boolean"])
-    document = _framed(cell, '{"elements":', "}")
-    return f"from_json({document}, 'elements array<struct<{fields}>>, fault string', {_OPTIONS})"
-
-
-def parsed_struct(parsed: str, cell: str) -> str:
-    """The leaves read by ``parse_keys``, or null if the cell is not one well-formed object.
+def content(parsed: str, cell: str) -> str:
+    """The struct or map of a parsed cell, or null if the cell is not one well-formed object.
 
     The parser reads on after a fault. That is right for a value of an unexpected type and wrong for broken syntax,
     so the few cells with a fault are checked again.
     """
-    return f"IF({parsed}.fault IS NULL OR {is_json_object(cell)}, {_first_if_complete(f'{parsed}.elements')}, NULL)"
-
+    elements = f"{parsed}.elements"
+    is_complete = f"size({elements}) = 2 AND get({elements}, 1)['{_MARKER}'] IS NOT NULL"
+    return f"IF({is_complete} AND ({parsed}.fault IS NULL OR {is_json_object(cell)}), get({elements}, 0), NULL)"
 
-def parse_all(cell: str) -> str:
-    """A map from each key of a cell to its variant value, or null if the cell is not one well-formed object."""
-    elements = f"try_cast(try_parse_json({_framed(cell)}) AS array<map<string, variant>>)"
-    # The lambda binds the parsed value to a name, so that the cell is parsed once.
-    return f"transform(array({elements}), elements -> {_first_if_complete('elements')})[0]"
 
+def json_type(rendered: str, cell: str, keys: Sequence[str]) -> str:
+    """'STRING', 'BOOLEAN' or 'OBJECT' for the value under ``keys`` in a cell, which was read as ``rendered``.
 
-def json_type(rendered: str, variant: str) -> str:
-    """'STRING', 'BOOLEAN' or 'OBJECT' for a value given both as Spark renders it and as a variant.
-
-    The rendering alone cannot tell ``true`` from ``"true"`` or an object from a string that looks like one. The
-    variant is evaluated only for such values.
+    Read as a string, ``true`` looks like ``"true"`` and an object like a string that starts with a brace. Only for
+    such values is the cell parsed again, with types. That rare path is a lambda, which Spark does not compile inline:
+    repeated for dozens of leaves, it would make the generated method too large for the JVM to optimise.
     """
-    return (
-        f"CASE WHEN {rendered} IN ('true', 'false') OR startswith({rendered}, '{{') "
-        f"THEN substring_index(schema_of_variant({variant}), '<', 1) ELSE 'STRING' END"
-    )
+    value = "try_parse_json(cell)"
+    for key in keys:
+        value = f"try_cast({value} AS map<string, variant>)[{key}]"
+    exact = f"transform(array({cell}), cell -> substring_index(schema_of_variant({value}), '<', 1))[0]"
+    return f"IF({rendered} IN ('true', 'false') OR startswith({rendered}, '{{'), {exact}, 'STRING')"
 
 
 def leaf_text(rendered: str, type_name: str) -> str:
@@ -79,8 +83,3 @@ def leaf_text(rendered: str, type_name: str) -> str:
         f"CASE {type_name} WHEN 'STRING' THEN {rendered} "
         f"WHEN 'BOOLEAN' THEN IF({rendered} = 'true', 'True', 'False') END"
     )
-
-
-def members(variant: str) -> str:
-    """The keys and values of a nested object, or null for any other value."""
-    return f"try_cast({variant} AS map<string, variant>)"

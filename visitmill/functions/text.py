@@ -13,6 +13,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a SQL string literal. The dollar sign is escaped because Spark expands ``${...}`` in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def to_number(text: Column | str) -> Column:
     """The integer that a text of 1 to 15 ASCII digits stands for."""
     return F.regexp_extract(text, r"\A[0-9]{1,15}\z", 0).try_cast("bigint")

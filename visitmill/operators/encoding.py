@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitmill.fields import MISSING_CATEGORY, short_name
 from visitmill.functions.measures import or_zero
-from visitmill.functions.text import quoted, to_text
+from visitmill.functions.text import literal, quoted, to_text
 from visitmill.operators.frequencies import count_values
 from visitmill.operators.joins import broadcast_budget, row_bytes
 from visitmill.operators.ordering import with_position
@@ -21,6 +21,10 @@ from visitmill.runtime import checkpoint
 
 DICTIONARY_SCHEMA = "field string, value_text string, code bigint, n_sessions bigint"
 
+# Spark compiles consecutive broadcast joins into one method. Some twenty of them pass the size up to which the JVM
+# compiles a method to machine code, and it then runs several times slower.
+_JOINS_PER_METHOD = 10
+
 
 def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that need a code, with their frequencies. Missing is a value like any other."""
@@ -65,9 +69,7 @@ class Encoder:
         partly_coded = [column for column in columns if short_name(column) in split_fields]
         if partly_coded:
             coded = self._look_up_rare(coded.drop(*set(columns) - set(partly_coded)), partly_coded, least_frequency)
-        return coded.selectExpr(
-            *(f"`_code_{column}` AS `{column}`" if column in columns else quoted(column) for column in rows.columns)
-        )
+        return coded.select(*(quoted(f"_code_{c}" if c in columns else c) for c in rows.columns)).toDF(*rows.columns)
 
     @cached_property
     def _broadcast_cut(self) -> tuple[int, set[str]]:
@@ -86,13 +88,18 @@ class Encoder:
         return least_frequency, split_fields
 
     def _look_up_frequent(self, texts: DataFrame, columns: Sequence[str], least_frequency: int) -> DataFrame:
-        # Field and text form one key, so every column joins the same relation and Spark broadcasts it only once.
-        frequent = self.dictionary.where(F.col("n_sessions") >= least_frequency).selectExpr(
-            "concat(field, '=', value_text) AS entry", "code"
-        )
-        for column in columns:
-            is_entry = F.expr(f"`_entry_{column}` = concat('{short_name(column)}=', `{column}`)")
-            texts = texts.join(F.broadcast(frequent.toDF(f"_entry_{column}", f"_code_{column}")), is_entry, "left")
+        frequent = self.dictionary.where(F.col("n_sessions") >= least_frequency).select("field", "value_text", "code")
+        frequent = F.broadcast(frequent)
+        for start in range(0, len(columns), _JOINS_PER_METHOD):
+            chunk = columns[start : start + _JOINS_PER_METHOD]
+            # The field names pass through a lambda, which Spark neither folds nor compiles inline. So it cannot
+            # filter the dictionary per join and broadcasts it only once, and each chunk gets a method of its own.
+            names = ", ".join(literal(short_name(column)) for column in chunk)
+            texts = texts.withColumn("_fields", F.expr(f"transform(array({names}), name -> name)"))
+            for index, column in enumerate(chunk):
+                entries = frequent.toDF(f"_field_{column}", f"_text_{column}", f"_code_{column}")
+                is_entry = F.expr(f"`_field_{column}` = _fields[{index}] AND `_text_{column}` = `{column}`")
+                texts = texts.join(entries, is_entry, "left")
         return texts
 
     def _look_up_rare(self, coded: DataFrame, columns: Sequence[str], least_frequency: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Typed columns from raw sessions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +10,74 @@ from visitmill.fields import LEAVES, NOT_AVAILABLE, Kind, Leaf
 from visitmill.functions import json_cells
 from visitmill.functions.calendar import compact_date, date_parts, utc_time
 from visitmill.functions.measures import or_zero
-from visitmill.functions.text import to_number, to_text
+from visitmill.functions.text import literal, to_number, to_text
 
 
 def with_fields(sessions: DataFrame, *columns: str, numbers_as_text: bool = False) -> DataFrame:
-    """Add the named documented leaves, and ``day`` if it is named. Names of existing columns are passed over.
-
-    Only the cells that hold these leaves are read, each is parsed once, and other keys are skipped. Flags become
-    booleans and counters integers. Missing and unreadable values are null.
-    """
+    """Add the named documented leaves, and ``day`` if it is named. Names of existing columns are passed over."""
     leaves = {column: LEAVES[column] for column in columns if column in LEAVES}
+    if numbers_as_text:
+        leaves |= {column: replace(leaf, kind=Kind.TEXT) for column, leaf in leaves.items() if leaf.kind is Kind.NUMBER}
     if "day" in columns:
         sessions = sessions.withColumn("day", compact_date("visit_date"))
-    if not leaves:
-        return sessions
+    return with_leaves(sessions, leaves)
 
-    cells = list(dict.fromkeys(leaf.cell for leaf in leaves.values()))
-    parsed = ", ".join(
-        f"{json_cells.parse_keys(cell, [leaf.keys for leaf in leaves.values() if leaf.cell == cell])} AS _{cell}"
-        for cell in cells
-    )
+
+def select_fields(sessions: DataFrame, *columns: str, numbers_as_text: bool = False) -> DataFrame:
+    """Just the named plain columns, documented leaves and ``day``, in that order."""
+    return with_fields(sessions, *columns, numbers_as_text=numbers_as_text).selectExpr(*columns)
+
+
+def with_leaves(sessions: DataFrame, leaves: Mapping[str, Leaf]) -> DataFrame:
+    """Add a column for each leaf. Flags become booleans and numbers integers; missing and unreadable values are null.
+
+    Only the cells that hold these leaves are read, each is parsed once, and other keys are skipped.
+    """
+    parses = _share_parses(leaves)
+    if not parses:
+        return sessions
+    parsed, contents, values = [], {}, {}
+    for number, members in enumerate(parses):
+        name, cell = f"_parsed{number}", next(iter(members.values())).cell
+        parsed.append(f"{json_cells.parse_keys(cell, [leaf.keys for leaf in members.values()])} AS {name}")
+        contents[name] = F.expr(json_cells.content(name, cell))
+        values |= {column: _leaf_value(name, leaf) for column, leaf in members.items()}
     # Parsing inside a one-row generator stops Catalyst from copying the parse into every filter on a leaf.
     # Filters on plain columns still reach the scan.
     return (
-        sessions.selectExpr("*", f"inline(array(struct({parsed})))")
-        .withColumns({f"_{cell}": F.expr(json_cells.parsed_struct(f"_{cell}", cell)) for cell in cells})
-        .withColumns({column: _leaf_value(leaf, numbers_as_text) for column, leaf in leaves.items()})
-        .drop(*(f"_{cell}" for cell in cells))
+        sessions.selectExpr("*", f"inline(array(struct({', '.join(parsed)})))")
+        .withColumns(contents)
+        .withColumns({column: values[column] for column in leaves})
+        .drop(*contents)
     )
 
 
-def select_fields(sessions: DataFrame, *columns: str, numbers_as_text: bool = False) -> DataFrame:
-    """Just the named plain columns, leaves and ``day``, in that order."""
-    return with_fields(sessions, *columns, numbers_as_text=numbers_as_text).selectExpr(*columns)
+def _share_parses(leaves: Mapping[str, Leaf]) -> list[dict[str, Leaf]]:
+    """Group the leaves that one struct can hold. That is one group per cell, unless its keys clash."""
+    parses: list[dict[str, Leaf]] = []
+    for column, leaf in leaves.items():
+        shared = next((parse for parse in parses if all(_fit_together(leaf, other) for other in parse.values())), None)
+        if shared is None:
+            parses.append({column: leaf})
+        else:
+            shared[column] = leaf
+    return parses
+
+
+def _fit_together(one: Leaf, other: Leaf) -> bool:
+    """Keys clash if they differ only in case, or if one is a value in some rows and an object in others."""
+    fork = next(((a, b) for a, b in zip(one.keys, other.keys) if a != b), None)
+    return one.cell == other.cell and fork is not None and fork[0].casefold() != fork[1].casefold()
 
 
-def _leaf_value(leaf: Leaf, numbers_as_text: bool) -> Column:
-    rendered = f"_{leaf.path}"
+def _leaf_value(parsed: str, leaf: Leaf) -> Column:
+    keys = [literal(key) for key in leaf.keys]
+    rendered = parsed + "".join(f"[{key}]" for key in keys)
     if leaf.kind is Kind.FLAG:
         return F.expr(f"CASE {rendered} WHEN 'true' THEN true WHEN 'false' THEN false END")
-    if leaf.kind is Kind.NUMBER and not numbers_as_text:
-        return to_number(rendered)
-    variant = f"try_variant_get(try_parse_json({leaf.cell}), '$.{'.'.join(leaf.keys)}')"
-    return F.expr(json_cells.leaf_text(rendered, json_cells.json_type(rendered, variant)))
+    if leaf.kind is Kind.NUMBER:
+        return to_number(F.expr(rendered))
+    return F.expr(json_cells.leaf_text(rendered, json_cells.json_type(rendered, leaf.cell, keys)))
 
 
 def with_time_features(sessions: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmill.fields import JSON_CELLS, LEAVES, PLAIN_COLUMNS
+from visitmill.fields import JSON_CELLS, LEAVES, PLAIN_COLUMNS, Kind, Leaf
 from visitmill.functions import json_cells
-from visitmill.functions.text import quoted
-from visitmill.operators.extract import with_fields
+from visitmill.operators.extract import with_leaves
 from visitmill.runtime import checkpoint
 from visitmill.sources.tables import stack_splits
 
@@ -81,19 +80,23 @@ def profile_leaves(sessions: Mapping[str, DataFrame]) -> DataFrame:
 
 def _profile_members(objects: DataFrame) -> DataFrame:
     """Open weighted objects: one summary row per leaf path, and one weighted row per distinct nested object."""
+    values = (
+        objects.withColumn("parsed", F.expr(json_cells.parse_members("object")))
+        .selectExpr("*", f"explode({json_cells.content('parsed', 'object')})")
+        .withColumn("type", F.expr(json_cells.json_type("value", "object", ["key"])))
+        .groupBy("split", "field", "key", "value", "type")
+        .agg(F.sum("n_values").alias("weight"))
+    )
     return (
-        objects.selectExpr("split", "field", "n_values AS weight", f"explode({json_cells.parse_all('object')})")
-        .withColumn("rendered", F.expr("CAST(value AS string)"))
-        .withColumn("type", F.expr(json_cells.json_type("rendered", "value")))
-        .withColumn("text", F.expr(json_cells.leaf_text("rendered", "type")))
+        values.withColumn("text", F.expr(json_cells.leaf_text("value", "type")))
         .groupBy(
             "split",
             F.expr("concat(field, '.', key)").alias("field"),
-            F.expr("IF(type = 'OBJECT', rendered, NULL)").alias("object"),
+            F.expr("IF(type = 'OBJECT', value, NULL)").alias("object"),
         )
         .agg(
             F.expr("IF(every(IF(text IS NULL, NULL, type = 'BOOLEAN')), 'boolean', 'text')").alias("kind"),
-            F.expr("sum(IF(rendered IS NULL, 0, weight))").alias("n_values"),
+            F.expr("sum(IF(value IS NULL, 0, weight))").alias("n_values"),
             F.min("text").alias("min_text"),
             F.max("text").alias("max_text"),
         )
@@ -112,14 +115,14 @@ def fields_by_split(profile: DataFrame) -> Mapping[str, list[Field]]:
     return fields
 
 
-def undocumented_leaves(fields: Iterable[Field]) -> list[Field]:
+def undocumented_leaves(fields: Iterable[Field]) -> dict[str, Leaf]:
     """The leaves that ``LEAVES`` does not list, each once. One that is boolean in only some splits is text."""
-    known = {leaf.path for leaf in LEAVES.values()} | set(PLAIN_COLUMNS)
+    known = {leaf.path for leaf in LEAVES.values()}
     kinds = defaultdict(set)
     for field in fields:
         if field.path not in known:
             kinds[field.path].add(field.kind)
-    return [Field(path, "boolean" if kinds[path] == {"boolean"} else "text") for path in sorted(kinds)]
+    return as_leaves(Field(path, "boolean" if kinds[path] == {"boolean"} else "text") for path in sorted(kinds))
 
 
 def pruned_paths(train_fields: Sequence[Field]) -> set[str]:
@@ -127,55 +130,27 @@ def pruned_paths(train_fields: Sequence[Field]) -> set[str]:
     return {field.path for field in train_fields if field.is_constant} | set(UNUSED_FIELDS)
 
 
-def column_names(fields: Sequence[Field]) -> dict[str, str]:
-    """A column name per path: the path itself, with '#2', '#3', ... added where paths differ only in case."""
-    names, taken = {}, set()
+def as_leaves(fields: Iterable[Field]) -> dict[str, Leaf]:
+    """The leaves among ``fields`` by column name: the path, with '#2', '#3', ... where paths differ only in case."""
+    leaves, taken = {}, set()
     for field in fields:
+        if field.path in PLAIN_COLUMNS:
+            continue
         name, copies = field.path, 1
-        while name.lower() in taken:
+        while name.casefold() in taken:
             copies += 1
             name = f"{field.path}#{copies}"
-        taken.add(name.lower())
-        names[field.path] = name
-    return names
-
-
-def flatten(sessions: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The ``keep`` columns and one column per field. Leaves are text, or boolean if they hold nothing else."""
-    paths = {tuple(field.path.split(".")) for field in fields if "." in field.path}
-    nodes = sorted({path[:depth] for path in paths for depth in range(1, len(path) + 1)})
-    index = {node: number for number, node in enumerate(nodes)}
-    parents = {node[:-1] for node in nodes}
-
-    # Walk down one level per projection, so that every object is opened once however many leaves it has.
-    opened = sessions.withColumns(
-        {f"_object{index[node]}": F.expr(json_cells.parse_all(node[0])) for node in nodes if len(node) == 1}
-    )
-    for depth in range(2, max(map(len, nodes), default=0) + 1):
-        level = [node for node in nodes if len(node) == depth]
-        opened = opened.withColumns(
-            {f"_value{index[node]}": F.col(f"_object{index[node[:-1]]}")[node[-1]] for node in level}
-        ).selectExpr(
-            "*",
-            *(f"CAST(_value{index[node]} AS string) AS _text{index[node]}" for node in level if node in paths),
-            *(
-                f"{json_cells.members(f'_value{index[node]}')} AS _object{index[node]}"
-                for node in level
-                if node in parents
-            ),
-        )
+        taken.add(name.casefold())
+        leaves[name] = Leaf(field.path, Kind.FLAG if field.kind == "boolean" else Kind.TEXT)
+    return leaves
 
-    def value(field: Field) -> str:
-        if "." not in field.path:
-            return quoted(field.path)
-        number = index[tuple(field.path.split("."))]
-        text = json_cells.leaf_text(f"_text{number}", json_cells.json_type(f"_text{number}", f"_value{number}"))
-        return f"{text} = 'True'" if field.kind == "boolean" else text
 
-    return opened.selectExpr(*map(quoted, keep), *map(value, fields)).toDF(*keep, *column_names(fields).values())
+def flatten(sessions: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """``row_id`` and one column per field. Leaves are text, or boolean if they hold nothing else."""
+    unwanted = set(PLAIN_COLUMNS) - {field.path for field in fields}
+    return with_leaves(sessions, as_leaves(fields)).drop(*JSON_CELLS, *unwanted)
 
 
-def flatten_typed(sessions: DataFrame, other_leaves: Sequence[Field]) -> DataFrame:
+def flatten_typed(sessions: DataFrame, other_leaves: Mapping[str, Leaf]) -> DataFrame:
     """Replace the JSON cells by every documented leaf, typed and under its usual name, and by ``other_leaves``."""
-    typed = with_fields(sessions, *LEAVES)
-    return flatten(typed, other_leaves, keep=[column for column in typed.columns if column not in JSON_CELLS])
+    return with_leaves(sessions, {**LEAVES, **other_leaves}).drop(*JSON_CELLS)

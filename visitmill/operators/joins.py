@@ -50,7 +50,7 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by:
     else:
         joined = _salted_left_join(left, right, list(keys), spread_by)
     added = [column for column in right.columns if column not in (*keys, "_serial")]
-    return joined.selectExpr(*map(quoted, (*left.columns, *added)))
+    return joined.select(*map(quoted, (*left.columns, *added)))
 
 
 def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from visitmill.operators.encoding import Encoder, build_dictionary, count_catego
 from visitmill.operators.extract import select_fields, with_defaults, with_time_features
 from visitmill.operators.features import SESSION_KEYS, with_known_revenue
 from visitmill.operators.flatten import (
-    column_names,
     fields_by_split,
     flatten,
     flatten_typed,
@@ -31,25 +30,21 @@ def sessions_clean_encode(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes ``readable_train``, ``encoded_train``, ``encoded_test`` and ``dictionary``. The written sessions leave out
     the fields that are constant in train or of no use; the returned ones always have the same columns.
     """
-    sessions = sessions_by_split(spark, data_dir)
-    fields = fields_by_split(profile_fields(sessions))
+    fields = fields_by_split(profile_fields(sessions_by_split(spark, data_dir)))
     dropped = pruned_paths(fields["train"])
     kept = {split: [field for field in fields[split] if field.path not in dropped] for split in SPLITS}
     other_leaves = undocumented_leaves(kept["train"] + kept["test"])
 
-    readable = checkpoint(with_known_revenue(flatten_typed(stack_splits(sessions).drop("session_id"), other_leaves)))
+    flat = flatten_typed(all_sessions(spark, data_dir).drop("session_id"), other_leaves)
+    readable = checkpoint(with_known_revenue(flat))
     dictionary = build_dictionary(count_categories(readable, CATEGORIES))
     encoded = checkpoint(Encoder(dictionary).encode(readable, CATEGORIES))
 
-    column_of = (
-        {column: column for column in PLAIN_COLUMNS}
-        | {leaf.path: column for column, leaf in LEAVES.items()}
-        | column_names(other_leaves)
-    )
+    column_of = {leaf.path: column for column, leaf in (LEAVES | other_leaves).items()}
 
     def pruned(rows: DataFrame, split: str) -> DataFrame:
-        columns = (quoted(column_of[field.path]) for field in kept[split])
-        return rows.where(F.col("split") == split).selectExpr("row_id", *columns)
+        columns = (quoted(column_of.get(field.path, field.path)) for field in kept[split])
+        return rows.where(F.col("split") == split).select("row_id", *columns)
 
     tables = {f"encoded_{split}": pruned(encoded, split) for split in SPLITS}
     tables |= {"readable_train": pruned(readable, "train"), "dictionary": dictionary}
@@ -59,21 +54,19 @@ def sessions_clean_encode(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def drop_constant_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write both splits flat, without the fields that are constant in train or of no use, and list what remains."""
-    sessions = sessions_by_split(spark, data_dir)
-    profile = checkpoint(profile_fields(sessions))
+    profile = checkpoint(profile_fields(sessions_by_split(spark, data_dir)))
     fields = fields_by_split(profile)
     dropped = pruned_paths(fields["train"])
-    pruned = {
-        f"pruned_{split}": flatten(rows, [field for field in fields[split] if field.path not in dropped])
-        for split, rows in sessions.items()
-    }
+    kept = {split: [field for field in fields[split] if field.path not in dropped] for split in SPLITS}
+    pruned = {f"pruned_{split}": flatten(read_sessions(spark, data_dir, split), kept[split]) for split in SPLITS}
     write_tables(spark, pruned, output_folder(spark, out_dir, "drop_constant_columns"))
     return profile.where(~F.col("field").isin(dropped)).select("split", "field", "n_values")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train sessions for readable reports: missing traffic fields read 'N/A', and missing counters 0."""
-    texts = ("ad_content", "slot", "is_video_ad", "ad_network_type", "gcl_id", "is_true_direct", "referral_path", "keyword")
+    advert = ("ad_content", "slot", "is_video_ad", "ad_network_type", "gcl_id")
+    texts = (*advert, "is_true_direct", "referral_path", "keyword")
     numbers = ("page", "bounces", "new_visits", "pageviews", "revenue")
     sessions = select_fields(read_sessions(spark, data_dir), "row_id", *texts, *numbers)
     return with_defaults(sessions.withColumn("page", to_number("page")), texts, numbers)
@@ -86,8 +79,9 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every session's local day and of its start time in UTC."""
-    sessions = all_sessions(spark, data_dir).select("split", "row_id", "visit_date", "visit_start_time")
-    return with_time_features(sessions).drop("visit_date", "visit_start_time")
+    times = ("visit_date", "visit_start_time")
+    sessions = stack_splits(sessions_by_split(spark, data_dir)).select("split", "row_id", *times)
+    return with_time_features(sessions).drop(*times)
 
 
 def joint_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from visitmill.operators.encoding import Encoder, build_dictionary, count_catego
 from visitmill.operators.features import FEATURES, LEAKING_MEASURES, FeatureTable, attach_coded_report, attach_report
 from visitmill.operators.flatten import fields_by_split, flatten_typed, profile_leaves, undocumented_leaves
 from visitmill.runtime import output_folder
-from visitmill.sources.storage import write_table
-from visitmill.sources.tables import all_reports, all_sessions, read_table, sessions_by_split, stack_splits
+from visitmill.sources.storage import write_splits
+from visitmill.sources.tables import all_reports, all_sessions, read_table, sessions_by_split
 
 ENRICHED_COLUMNS = ("row_id", "full_visitor_id", "visit_id", "matched", *MEASURES)
 
@@ -18,13 +18,13 @@ ENRICHED_COLUMNS = ("row_id", "full_visitor_id", "visit_id", "matched", *MEASURE
 def sessions_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The enrichment stage: pair each session with its split's report rows, whose measures are given as codes.
 
-    Writes ``enriched``, with every session field and a folder per split, and returns its ids and measures.
+    Writes ``enriched_train`` and ``enriched_test`` with every session field, and returns their ids and measures.
     """
-    sessions, reports = sessions_by_split(spark, data_dir), all_reports(spark, data_dir)
-    leaves = fields_by_split(profile_leaves(sessions))
-    flat = flatten_typed(stack_splits(sessions), undocumented_leaves(chain(*leaves.values())))
+    leaves = fields_by_split(profile_leaves(sessions_by_split(spark, data_dir)))
+    flat = flatten_typed(all_sessions(spark, data_dir), undocumented_leaves(chain(*leaves.values())))
+    reports = all_reports(spark, data_dir)
     enriched = attach_coded_report(flat, reports, Encoder(build_dictionary(count_categories(reports, MEASURES))))
-    stored = write_table(enriched, f"{output_folder(spark, out_dir, 'sessions_enrich')}/enriched", "split")
+    stored = write_splits(enriched, output_folder(spark, out_dir, "sessions_enrich"), "enriched")
     return stored.select("split", *ENRICHED_COLUMNS)
 
 
@@ -40,9 +40,9 @@ def build_features(spark: SparkSession, data_dir: str) -> FeatureTable:
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the model's input: the log revenue label and 43 numeric features, with a folder per split."""
+    """The model's input, the log revenue label and 43 numeric features, written as ``features_<split>``."""
     rows = build_features(spark, data_dir).rows.drop("revenue")
-    return write_table(rows, f"{output_folder(spark, out_dir, 'feature_table')}/features", "split")
+    return write_splits(rows, output_folder(spark, out_dir, "feature_table"), "features")
 
 
 def feature_label_split(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] = LEAKING_MEASURES) -> DataFrame:

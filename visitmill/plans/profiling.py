@@ -18,10 +18,9 @@ from visitmill.sources.tables import all_sessions, read_sessions, read_table, se
 
 def json_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each split as a flat table with a column for every leaf found in it, and list those leaves."""
-    sessions = sessions_by_split(spark, data_dir)
-    profile = checkpoint(profile_fields(sessions))
+    profile = checkpoint(profile_fields(sessions_by_split(spark, data_dir)))
     fields = fields_by_split(profile)
-    flat = {f"flat_{split}": flatten(rows, fields[split]) for split, rows in sessions.items()}
+    flat = {f"flat_{split}": flatten(read_sessions(spark, data_dir, split), fields[split]) for split in SPLITS}
     write_tables(spark, flat, output_folder(spark, out_dir, "json_flatten"))
     return profile.where(F.col("field").contains(".")).select("split", "field", "n_values", "min_text", "max_text")
 
@@ -34,14 +33,14 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that are the same in every train session, and so cannot help a model."""
-    constant = profile_fields({"train": read_sessions(spark, data_dir)}).where("is_constant")
+    constant = profile_fields({"train": read_table(spark, data_dir, "train_sessions")}).where("is_constant")
     return constant.select("field", F.col("min_text").alias("constant_text"), _fields_in_split().alias("n_constant"))
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that some train sessions lack, and how many sessions that is."""
     n_missing = F.col("n_rows") - F.col("n_values")
-    incomplete = profile_fields({"train": read_sessions(spark, data_dir)}).where(n_missing > 0)
+    incomplete = profile_fields({"train": read_table(spark, data_dir, "train_sessions")}).where(n_missing > 0)
     return incomplete.select(
         "field",
         n_missing.alias("n_missing"),
@@ -69,7 +68,8 @@ def head_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_preview: int = 5, n_subset: int = 100_000
 ) -> DataFrame:
     """Write each split's first ``n_subset`` sessions in input order as a working subset, and preview the first few."""
-    subsets = {split: first_rows(read_table(spark, data_dir, f"{split}_sessions"), "row_id", n_subset) for split in SPLITS}
+    sessions = sessions_by_split(spark, data_dir)
+    subsets = {split: first_rows(rows, "row_id", n_subset) for split, rows in sessions.items()}
     stored = write_tables(spark, subsets, f"{output_folder(spark, out_dir, 'head_rows')}/first_sessions")
     preview = stack_splits({split: top(rows, ["row_id"], n_preview, "row_no") for split, rows in stored.items()})
     shown = ("row_id", "full_visitor_id", "visit_date", "channel_grouping", "browser", "country", "hits")
@@ -122,7 +122,7 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the values that only test has and the total variation distance between the two splits."""
-    size = {split: read_table(spark, data_dir, f"{split}_sessions").count() for split in SPLITS}
+    size = {split: rows.count() for split, rows in sessions_by_split(spark, data_dir).items()}
     sessions = select_fields(all_sessions(spark, data_dir), "split", *CATEGORIES)
     counts = (
         by_field(sessions, CATEGORIES, keep=["split"], missing=MISSING_CATEGORY)

@@ -12,7 +12,7 @@ from visitmill.operators.features import with_visit_id
 from visitmill.operators.frequencies import count_values
 from visitmill.plans.evaluation import fold_average
 from visitmill.plans.exploration import HEADLINE_CORRELATED, align_daily_series
-from visitmill.sources.tables import all_reports, all_sessions, read_sessions
+from visitmill.sources.tables import all_reports, all_sessions, read_sessions, read_table, sessions_by_split, stack_splits
 
 
 def project_columns(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = HEADLINE_CORRELATED) -> DataFrame:
@@ -28,12 +28,12 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's yyyyMMdd date beside the calendar day that it stands for."""
-    return select_fields(all_sessions(spark, data_dir), "split", "row_id", "visit_date", "day")
+    return select_fields(stack_splits(sessions_by_split(spark, data_dir)), "split", "row_id", "visit_date", "day")
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's start in epoch seconds beside the UTC time that it stands for."""
-    sessions = all_sessions(spark, data_dir).select("split", "row_id", "visit_start_time")
+    sessions = stack_splits(sessions_by_split(spark, data_dir)).select("split", "row_id", "visit_start_time")
     return sessions.withColumn("start_time", utc_time(F.col("visit_start_time")))
 
 
@@ -83,5 +83,5 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_visit_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day beside the sum of their visit counters, which weighs returning visitors more."""
-    days = select_fields(read_sessions(spark, data_dir), "day", "visit_number").where(F.col("day").isNotNull())
+    days = with_fields(read_table(spark, data_dir, "train_sessions"), "day").where(F.col("day").isNotNull())
     return days.groupBy("day").agg(measures.n_sessions(), measures.total("visit_number").alias("visit_number_sum"))

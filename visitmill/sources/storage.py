@@ -1,18 +1,18 @@
 """Tables and small text files on any file system that Spark can reach."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmill.functions.text import quoted
+from visitmill.fields import SPLITS
 from visitmill.runtime import map_concurrently, summary_frame
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier version, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -21,6 +21,12 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return dict(zip(tables, stored))
 
 
+def write_splits(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table ``<name>_<split>`` for each value of the ``split`` column, and return them together as stored."""
+    tables = {f"{name}_{split}": rows.where(rows["split"] == split) for split in SPLITS}
+    return reduce(DataFrame.union, write_tables(rows.sparkSession, tables, folder).values())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else summary_frame(spark, [], schema)

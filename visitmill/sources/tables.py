@@ -47,8 +47,8 @@ def read_sessions(spark: SparkSession, data_dir: str, split: str = "train") -> D
 
 
 def sessions_by_split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The train and the test sessions."""
-    return {split: read_sessions(spark, data_dir, split) for split in SPLITS}
+    """The train and the test sessions, as stored."""
+    return {split: read_table(spark, data_dir, f"{split}_sessions") for split in SPLITS}
 
 
 def stack_splits(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,8 +58,8 @@ def stack_splits(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test sessions together."""
-    return stack_splits(sessions_by_split(spark, data_dir))
+    """Train and test sessions together, ready for JSON parsing."""
+    return spread_for_parsing(stack_splits(sessions_by_split(spark, data_dir)))
 
 
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
