@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, replace
 from math import sqrt
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,17 @@ from visitmill.runtime import shared_folder
 from visitmill.sources.storage import read_text, write_text
 
 
+class Nodes(NamedTuple):
+    """An ensemble's nodes as parallel arrays. A leaf has feature -1 and is its own left and right child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    weighted_value: np.ndarray
+
+
 @dataclass(frozen=True)
 class RevenueModel:
     """Fitted trees, with the features they read and the settings they were grown under."""
@@ -33,19 +45,32 @@ class RevenueModel:
     def n_leaves(self) -> int:
         return (self.trees.totalNumNodes + self.n_trees) // 2
 
-    def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add the predicted log revenue to feature rows. Scoring shuffles nothing."""
-        vectors = rows.withColumn("features", feature_vector(self.features))
-        return self.trees.transform(vectors).drop("features").withColumnRenamed("prediction", column)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, the estimated log revenue, to feature rows. Scoring shuffles nothing."""
+        return self.trees.transform(rows.withColumn("features", feature_vector(self.features))).drop("features")
 
     def rmse_by_round(self, matrix: DataFrame) -> list[float]:
         """The error on labelled vectors after each tree, all from one pass."""
         return [sqrt(error) for error in self.trees.evaluateEachIteration(matrix, "squared")]
 
+    def nodes(self) -> Nodes:
+        """The trees' structure, from MLlib's listing, which gives every node in preorder at full precision."""
+        listed = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", self.trees.toDebugString)
+        nodes = []
+
+        def read_subtree(weight: float) -> int:
+            number, (feature, threshold, value) = len(nodes), next(listed).groups()
+            nodes.append((-1, 0.0, number, number, weight * float(value or 0)))
+            if feature:
+                nodes[number] = (int(feature), float(threshold), read_subtree(weight), read_subtree(weight), 0.0)
+            return number
+
+        roots = [read_subtree(weight) for weight in self.trees.treeWeights]
+        return Nodes(np.array(roots), *map(np.array, zip(*nodes)))
+
     def split_counts(self) -> Counter[str]:
         """How many inner nodes test each feature. Unused features are absent."""
-        tested = re.findall(r"If \(feature (\d+) ", self.trees.toDebugString)
-        return Counter(self.features[int(index)] for index in tested)
+        return Counter(self.features[index] for index in self.nodes().feature if index >= 0)
 
     def gain_shares(self) -> dict[str, float]:
         """Each feature's share of the error that the splits removed."""
@@ -56,9 +81,12 @@ class RevenueModel:
         if n_trees >= self.n_trees:
             return self
         # PySpark does not wrap the model's constructor, and the only other way is to train all over again.
-        jvm, fitted = SparkSession.active()._jvm, self.trees._java_obj
-        head = [jvm.java.util.Arrays.copyOf(part, n_trees) for part in (fitted.trees(), fitted.treeWeights())]
-        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(fitted.uid(), *head, fitted.numFeatures())
+        gateway, fitted = SparkSession.active().sparkContext._gateway, self.trees._java_obj
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
+        gateway.jvm.System.arraycopy(fitted.trees(), 0, trees, 0, n_trees)
+        weights = gateway.jvm.java.util.Arrays.copyOf(fitted.treeWeights(), n_trees)
+        shorter = regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
         return replace(self, trees=GBTRegressionModel(shorter))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitmill.functions.measures import blend
 from visitmill.models.boosting import RevenueModel, StoppedFit, fit_with_early_stopping
 from visitmill.models.settings import BoostingSettings
-from visitmill.models.training_set import TrainingSet
+from visitmill.models.training_set import TrainingSet, feature_vector
 from visitmill.runtime import map_concurrently, summary_frame
 
 
@@ -102,8 +102,10 @@ def _fit_without(matrix: DataFrame, fold: int, features: Sequence[str], settings
 
 
 def score_with_mean(rows: DataFrame, models: Sequence[RevenueModel]) -> DataFrame:
-    """Add ``prediction``, the mean of the models' scores, in a single pass over the rows."""
+    """Add ``prediction``, the mean score of models that read the same features, in a single pass over the rows."""
+    (features,) = {model.features for model in models}
+    scored = rows.withColumn("features", feature_vector(features))
     columns = [f"_score_{number}" for number in range(len(models))]
     for model, column in zip(models, columns):
-        rows = model.score(rows, column)
-    return rows.withColumn("prediction", blend(columns)).drop(*columns)
+        scored = model.trees.transform(scored).withColumnRenamed("prediction", column)
+    return scored.withColumn("prediction", blend(columns)).drop("features", *columns)

@@ -76,30 +76,24 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Returns ``field_a``, ``field_b``, ``n_pairs`` and ``correlation``, which is null where either column is constant.
     Each task reduces its rows to centred moments per pair with matrix products, and Spark merges those by pair.
     """
+    per_side = (f"{moment}_{side} double" for moment in ("origin", "mean", "squares", "low", "high") for side in "ab")
     moments = rows.selectExpr(*(f"CAST(`{column}` AS double)" for column in columns)).mapInArrow(
-        _task_moments(len(columns)),
-        "a long, b long, n double, mean_a double, mean_b double, squares_a double, squares_b double, "
-        "products double, low_a double, high_a double, low_b double, high_b double",
+        _task_moments(len(columns)), f"a long, b long, n double, products double, {', '.join(per_side)}"
     )
     # A pair has one row per task. Moments about each task's mean are moved to the overall mean and added up.
     pair = Window.partitionBy("a", "b")
-    merged = (
-        moments.withColumns(
-            {
-                f"offset_{side}": F.col(f"mean_{side}")
-                - F.sum(F.col("n") * F.col(f"mean_{side}")).over(pair) / F.sum("n").over(pair)
-                for side in "ab"
-            }
-        )
-        .groupBy("a", "b")
-        .agg(
-            F.sum("n").cast("bigint").alias("n_pairs"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)").alias("both_vary"),
-            F.expr(
-                "try_divide(sum(products + n * offset_a * offset_b), "
-                "sqrt(sum(squares_a + n * offset_a * offset_a) * sum(squares_b + n * offset_b * offset_b)))"
-            ).alias("r"),
+    for side in "ab":
+        origin, mean = F.col(f"origin_{side}"), F.col(f"mean_{side}")
+        moments = moments.withColumn(f"mean_{side}", origin - F.min(origin).over(pair) + mean).withColumn(
+            f"offset_{side}", mean - F.sum(F.col("n") * mean).over(pair) / F.sum("n").over(pair)
         )
+    merged = moments.groupBy("a", "b").agg(
+        F.sum("n").cast("bigint").alias("n_pairs"),
+        F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)").alias("both_vary"),
+        F.expr(
+            "try_divide(sum(products + n * offset_a * offset_b), "
+            "sqrt(sum(squares_a + n * offset_a * offset_a) * sum(squares_b + n * offset_b * offset_b)))"
+        ).alias("r"),
     )
     names = [short_name(column) for column in columns]
     cells = summary_frame(
@@ -121,41 +115,36 @@ def _task_moments(width: int):
         # Entry [a, b] of each matrix describes column a over the rows where a and b are both present.
         n, mean, squares, products = np.zeros((4, width, width))
         low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        # Means are kept relative to a value of the column, so that large ids and times lose no digits.
+        origin = np.full(width, np.nan)
         for batch in batches:
             values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            origin = np.where(np.isnan(origin), np.fmin.reduce(values, initial=np.nan), origin)
             present = ~np.isnan(values)
             packed = np.packbits(present, axis=1)
-            _, first, pattern = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), True, True)
+            signatures = packed.view(f"V{packed.shape[1]}").ravel()
+            _, first, pattern = np.unique(signatures, return_index=True, return_inverse=True)
             # Rows that miss the same columns form a complete block, and real data has few such patterns.
             for number, row in enumerate(first):
                 block = values[pattern == number][:, present[row]]
                 pairs = np.ix_(present[row], present[row])
+                low[pairs] = np.minimum(low[pairs], block.min(axis=0)[:, None])
+                high[pairs] = np.maximum(high[pairs], block.max(axis=0)[:, None])
+                block -= origin[present[row]]
                 centre = block.mean(axis=0)
-                scatter = np.einsum("ij,ik->jk", block - centre, block - centre)
+                block -= centre
+                scatter = block.T @ block
                 step = centre[:, None] - mean[pairs]
                 share = len(block) / (n[pairs] + len(block))
                 squares[pairs] += np.diag(scatter)[:, None] + step * step * n[pairs] * share
                 products[pairs] += scatter + step * step.T * n[pairs] * share
                 mean[pairs] += step * share
                 n[pairs] += len(block)
-                low[pairs] = np.minimum(low[pairs], block.min(axis=0)[:, None])
-                high[pairs] = np.maximum(high[pairs], block.max(axis=0)[:, None])
         a, b = np.nonzero(np.triu(n))
-        yield pa.record_batch(
-            {
-                "a": a,
-                "b": b,
-                "n": n[a, b],
-                "mean_a": mean[a, b],
-                "mean_b": mean[b, a],
-                "squares_a": squares[a, b],
-                "squares_b": squares[b, a],
-                "products": products[a, b],
-                "low_a": low[a, b],
-                "high_a": high[a, b],
-                "low_b": low[b, a],
-                "high_b": high[b, a],
-            }
-        )
+        columns = {"a": a, "b": b, "n": n[a, b], "products": products[a, b]}
+        columns |= {"origin_a": origin[a], "origin_b": origin[b]}
+        for name, matrix in {"mean": mean, "squares": squares, "low": low, "high": high}.items():
+            columns |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+        yield pa.record_batch(columns)
 
     return reduce_task
