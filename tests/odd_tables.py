@@ -19,7 +19,8 @@ ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64
 # The last two sort differently by code point than by UTF-16 unit.
 TEXTS = ["a", "a", "a", "b", "A", "a ", "", "nan", "N/A", "true", "10", "2", '{"x', 'q"\\,', "é", "é", "￮", "😀"]
 NUMBERS = ["0", "1", "1", "2", "5", "6", "007", "40", "9" * 15, "1" * 16, "n/a", "", "-1", "1.0", " 3", "3\n", "٣"]
-BROKEN_CELLS = [None, "", "{}", "null", "[{}]", '"text"', '{"hits": "1", "city": "cu', '{"hits": "1"} x', "{'hits': '1'}"]
+BROKEN_CELLS = [None, "", "{}", "null", "[{}]", '"text"']
+BROKEN_CELLS += ['{"hits": "1", "city": "cu', '{"hits": "1"} x', "{'hits': '1'}"]
 DATES = [20240229, 20240301, 20240430, 20240501, 20240502, 20231231, 15821010, 20230229, 20241301, 2024011, 0, -5, None]
 START_TIMES = [0, -1, 3599, 3600, 1710037800, 1710037800, -62135596800, -62135596801, 253402300799, 253402300800, None]
 VISITORS = ["007", "7", "7 ", "", 'x,"y"', "9" * 20, None, *map(str, range(100, 130))]

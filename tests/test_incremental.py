@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, rows_of
 from visitmill.plans import incremental
 from visitmill.runtime import summary_frame
 from visitmill.sources.keyed_table import KeyedTable, table_by_month
+from visitmill.sources.storage import output_folder
 from visitmill.statements import load_statements
 
 STATEMENTS = load_statements()
@@ -66,6 +67,7 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, monkeypatch):
 
 
 def test_extending_a_dictionary_again_adds_nothing(spark, odd_dir, tmp_path):
+    output_folder(spark, str(tmp_path), "vocabulary_extend")
     half_written = tmp_path / "dictionary" / "generation=1"
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("cut off")

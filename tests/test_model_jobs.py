@@ -72,10 +72,12 @@ def test_the_forecast_is_written_as_returned(spark, shop_dir, train, unlabelled,
     forecast = modelling.revenue_forecast(spark, shop_dir, str(tmp_path), SMALL)
     first = forecast.first()
     assert first.cv_rmse < 0.8 * first.baseline_rmse == pytest.approx(0.8 * train.label.std(ddof=0))
-    assert dict(rows_of(forecast.select("full_visitor_id", "n_rows"))) == dict(unlabelled.full_visitor_id.value_counts())
+    n_rows = dict(rows_of(forecast.select("full_visitor_id", "n_rows")))
+    assert n_rows == dict(unlabelled.full_visitor_id.value_counts())
     written = read_prediction_file(spark, f"{tmp_path}/predictions")
     assert_same_rows(rows_of(written), rows_of(forecast.select(*written.columns)))
-    assert len(modelling.load_fold_models(spark, str(tmp_path))) == spark.read.parquet(f"{tmp_path}/fold_errors").count()
+    assert len(modelling.load_fold_models(spark, str(tmp_path))) == 5
+    assert spark.read.parquet(f"{tmp_path}/fold_errors").count() == 5
 
 
 def test_unseen_visitors_are_predicted_better_than_by_the_mean(spark, shop_dir, train):

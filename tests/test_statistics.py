@@ -47,7 +47,8 @@ def test_frequent_values_stand_out_from_a_long_tail(spark):
     text = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 60 = 1 THEN 'common' WHEN id % 300 = 2 THEN 'rare' ELSE hex(id) END"
     rows = spark.range(120_000, numPartitions=6).selectExpr(f"{text} AS city")
     found = sketches.approximate_frequent_values(rows, ["city"], 0.01).collect()
-    assert {row.value_text: row.approx_sessions for row in found} == pytest.approx({"": 40_000, "common": 2000}, abs=600)
+    counts = {row.value_text: row.approx_sessions for row in found}
+    assert counts == pytest.approx({"": 40_000, "common": 2000}, abs=600)
     assert sketches.approximate_cardinalities(rows, ["city"]).first().approx_distinct == pytest.approx(77_603, rel=0.05)
 
 

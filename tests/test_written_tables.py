@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from visitmill.cli import main
 from visitmill.plans.cleaning import drop_constant_columns, sessions_clean_encode
@@ -32,7 +34,8 @@ def test_cleaned_tables_leave_out_useless_fields_and_decode_to_the_readable_one(
 def test_pruned_tables_have_the_listed_fields_and_every_session(spark, odd_dir, tmp_path):
     listed = drop_constant_columns(spark, odd_dir, str(tmp_path)).where("split = 'test'").collect()
     stored = spark.read.parquet(f"{tmp_path}/pruned_test")
-    assert sorted(column.removesuffix("#2") for column in stored.columns) == sorted(["row_id", *(r.field for r in listed)])
+    paths = sorted(column.removesuffix("#2") for column in stored.columns)
+    assert paths == sorted(["row_id", *(row.field for row in listed)])
     assert_same_rows(rows_of(stored.select("row_id")), sql_rows(odd_dir, "SELECT row_id FROM test_sessions"))
 
 
@@ -80,6 +83,15 @@ def test_the_prediction_file_is_ordered_and_a_rerun_replaces_it(spark, odd_dir,
     assert written == sorted((row.full_visitor_id, row.predicted_log_revenue) for row in visitors)
 
 
+def test_a_job_does_not_write_among_files_that_are_not_its_own(spark, sample_dir, tmp_path):
+    foreign = tmp_path / "predictions" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError):
+        visitor_prediction_export(spark, sample_dir, str(tmp_path))
+    assert foreign.read_text() == "keep"
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, sample_dir, tmp_path):
     main(["top_buyers", "--data-dir", sample_dir, "--k", "3", "--save-as", f"{tmp_path}/best"])
     expected = f"SELECT * FROM ({STATEMENTS['top_buyers']}) WHERE buyer_rank <= 3"

@@ -62,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(job=job)
     return parser
 
@@ -70,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
-    result = job(build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(settings=settings), **options)
     if save_as:
         result.write.parquet(save_as)
     else:

@@ -18,8 +18,9 @@ N_FOLDS = 5
 MISSING_FEATURE = -1.0
 
 # Row sampling follows the partitions, so their number depends on the rows alone and never on the cluster.
-ROWS_PER_PARTITION = 250_000
-MIN_PARTITIONS = 4
+# Partitions stay small until there are enough to fill a cluster, and then grow before their number does.
+MIN_PARTITIONS, AMPLE_PARTITIONS = 4, 4_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 100_000, 3_000_000
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -78,7 +79,8 @@ class TrainingSet:
 
     @property
     def n_partitions(self) -> int:
-        return max(MIN_PARTITIONS, ceil(self.n_rows / ROWS_PER_PARTITION))
+        small = min(self.n_rows // MIN_PARTITION_ROWS, AMPLE_PARTITIONS)
+        return max(MIN_PARTITIONS, small, ceil(self.n_rows / MAX_PARTITION_ROWS))
 
     def matrix(self) -> AbstractContextManager[DataFrame]:
         """``fold``, ``label`` and ``features``, cached within the block. Every fold spans all partitions."""

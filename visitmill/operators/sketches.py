@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.fields import short_name
-from visitmill.functions.measures import or_zero
 from visitmill.operators.frequencies import by_field, for_every_field
 
 MERGE_GROUPS = 512
@@ -58,9 +57,8 @@ def distinct_sketch(value: Column | str) -> Column:
 def approximate_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``field``, the exact ``n_values`` and ``approx_distinct`` for each column."""
     sketches = _merged(by_field(rows, columns), distinct_sketch("value_text"), F.hll_union_agg("sketch"))
-    return for_every_field(sketches, columns).select(
-        "field", or_zero("n_values").alias("n_values"), or_zero(F.hll_sketch_estimate("sketch")).alias("approx_distinct")
-    )
+    estimates = sketches.select("field", "n_values", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+    return for_every_field(estimates, columns).fillna(0)
 
 
 def approximate_frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

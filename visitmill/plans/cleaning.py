@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmill.fields import CATEGORIES, COUNTERS, LEAVES, PLAIN_COLUMNS, SPLITS
+from visitmill.fields import CATEGORIES, COUNTERS, LEAVES, SPLITS
 from visitmill.functions.text import quoted, to_number
 from visitmill.operators.encoding import Encoder, build_dictionary, count_categories
 from visitmill.operators.extract import select_fields, with_defaults, with_time_features
@@ -16,8 +16,8 @@ from visitmill.operators.flatten import (
     pruned_paths,
     undocumented_leaves,
 )
-from visitmill.runtime import checkpoint, output_folder
-from visitmill.sources.storage import write_table, write_tables
+from visitmill.runtime import checkpoint
+from visitmill.sources.storage import output_folder, write_table, write_tables
 from visitmill.sources.tables import all_sessions, read_sessions, sessions_by_split, stack_splits
 
 # The categories, and the id and counters that can be treated as categories too.

@@ -8,8 +8,7 @@ from visitmill.fields import MEASURES
 from visitmill.operators.encoding import Encoder, build_dictionary, count_categories
 from visitmill.operators.features import FEATURES, LEAKING_MEASURES, FeatureTable, attach_coded_report, attach_report
 from visitmill.operators.flatten import fields_by_split, flatten_typed, profile_leaves, undocumented_leaves
-from visitmill.runtime import output_folder
-from visitmill.sources.storage import write_splits
+from visitmill.sources.storage import output_folder, write_splits
 from visitmill.sources.tables import all_reports, all_sessions, read_table, sessions_by_split
 
 ENRICHED_COLUMNS = ("row_id", "full_visitor_id", "visit_id", "matched", *MEASURES)

@@ -18,8 +18,9 @@ from visitmill.operators.extract import select_fields, with_fields
 from visitmill.operators.frequencies import by_field
 from visitmill.operators.ordering import contiguous_fold, run_number, run_starts, with_position, with_random_position
 from visitmill.operators.rollups import actual_and_predicted_per_visitor, predictions_per_visitor
-from visitmill.runtime import checkpoint, output_folder
+from visitmill.runtime import checkpoint
 from visitmill.sources.prediction_file import read_prediction_file, write_prediction_file
+from visitmill.sources.storage import output_folder
 from visitmill.sources.tables import FOLD_SCORES, read_sessions, read_table
 
 N_DECILES = 10
@@ -83,9 +84,9 @@ def visitor_prediction_export(spark: SparkSession, data_dir: str, out_dir: str |
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the prediction file and return it as its recipient will read it."""
-    folder = output_folder(spark, out_dir, "csv_sink")
-    visitor_prediction_export(spark, data_dir, folder)
-    return read_prediction_file(spark, f"{folder}/predictions")
+    path = f"{output_folder(spark, out_dir, 'csv_sink')}/predictions"
+    write_prediction_file(checkpoint(visitor_prediction(spark, data_dir)), path)
+    return read_prediction_file(spark, path)
 
 
 def predicted_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from visitmill.operators.features import readable_sessions
 from visitmill.operators.frequencies import count_values, most_frequent, with_share
 from visitmill.operators.rollups import DAILY_FIELDS, per_day
 from visitmill.operators.statistics import correlation_matrix, median_by, pearson
-from visitmill.runtime import checkpoint, output_folder
-from visitmill.sources.storage import write_tables
+from visitmill.runtime import checkpoint
+from visitmill.sources.storage import output_folder, write_tables
 from visitmill.sources.tables import all_sessions, read_sessions
 
 ALL = "(all)"

@@ -10,8 +10,8 @@ from visitmill.operators.joins import left_join
 from visitmill.operators.ordering import top_per_group
 from visitmill.operators.rollups import PLACE_LEVELS, per_place
 from visitmill.plans.exploration import ALL, PLACES, TOP_VALUES
-from visitmill.runtime import checkpoint, output_folder
-from visitmill.sources.storage import write_tables
+from visitmill.runtime import checkpoint
+from visitmill.sources.storage import output_folder, write_tables
 from visitmill.sources.tables import read_sessions
 
 PLACES_SHOWN = {"country": 5, "continent": 5, "subContinent": 10}

@@ -12,9 +12,9 @@ from visitmill.functions.calendar import compact_date
 from visitmill.functions.measures import n_sessions, total
 from visitmill.operators.encoding import DICTIONARY_SCHEMA, build_dictionary, count_categories, new_entries
 from visitmill.operators.extract import select_fields, with_fields
-from visitmill.runtime import checkpoint, output_folder
+from visitmill.runtime import checkpoint
 from visitmill.sources.keyed_table import KeyedTable, table_by_month
-from visitmill.sources.storage import exists, write_table, write_tables
+from visitmill.sources.storage import exists, output_folder, write_table, write_tables
 from visitmill.sources.tables import SESSION_SCHEMA, read_sessions, read_table
 
 # A visit split at midnight has two rows with one session id, and both are current.
@@ -88,7 +88,10 @@ def current_daily_totals(sessions: DataFrame) -> DataFrame:
 
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute the days of the stored ``daily_totals`` that late sessions touch, and return the whole series."""
+    """Recompute the days of the stored ``daily_totals`` that late sessions touch, and return the whole series.
+
+    A touched day is rebuilt from its train and late rows, so the late table must hold all that came for that day.
+    """
     train = read_sessions(spark, data_dir).withColumn("is_late", F.lit(False))
     late = read_table(spark, data_dir, "late_sessions").withColumn("is_late", F.lit(True))
     table = table_by_month(f"{output_folder(spark, out_dir, 'daily_totals_refresh')}/daily_totals", "day")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from visitmill.fields import LEAVES, PLAIN_COLUMNS
 from visitmill.operators.extract import with_fields
 from visitmill.operators.flatten import fields_by_split, flatten_typed, profile_leaves, undocumented_leaves
-from visitmill.runtime import output_folder
 from visitmill.sources.exports import ORIGIN, read_report_files, read_session_files
-from visitmill.sources.storage import write_tables
+from visitmill.sources.storage import output_folder, write_tables
 
 
 def load_session_files(spark: SparkSession, folders: Mapping[str, str], out_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ from visitmill.operators.features import FEATURES
 from visitmill.operators.ordering import contiguous_fold
 from visitmill.operators.rollups import actual_and_predicted_per_visitor, predictions_per_visitor
 from visitmill.plans.enrichment import build_features
-from visitmill.runtime import checkpoint, map_concurrently, output_folder, summary_frame
+from visitmill.runtime import checkpoint, map_concurrently, summary_frame
 from visitmill.sources.prediction_file import write_prediction_file
-from visitmill.sources.storage import write_table, write_text
+from visitmill.sources.storage import output_folder, write_table, write_text
 from visitmill.sources.tables import read_sessions, read_table
 
 
@@ -89,7 +89,8 @@ def save_fold_models(spark: SparkSession, validation: CrossValidation, folder: s
 
 def load_fold_models(spark: SparkSession, folder: str) -> list[RevenueModel]:
     """Read back the models that ``save_fold_models`` stored."""
-    return map_concurrently(spark, lambda fold: RevenueModel.load(spark, f"{folder}/models/fold_{fold}"), range(N_FOLDS))
+    paths = [f"{folder}/models/fold_{fold}" for fold in range(N_FOLDS)]
+    return map_concurrently(spark, lambda path: RevenueModel.load(spark, path), paths)
 
 
 def export_forecast(test_rows: DataFrame, models: Sequence[RevenueModel], folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from visitmill.operators.flatten import fields_by_split, flatten, profile_fields
 from visitmill.operators.frequencies import by_field, for_every_field
 from visitmill.operators.ordering import first_rows, top
 from visitmill.operators.statistics import describe
-from visitmill.runtime import checkpoint, output_folder
-from visitmill.sources.storage import write_tables
+from visitmill.runtime import checkpoint
+from visitmill.sources.storage import output_folder, write_tables
 from visitmill.sources.tables import all_sessions, read_sessions, read_table, sessions_by_split, stack_splits
 
 

@@ -9,8 +9,7 @@ from visitmill.functions.measures import total
 from visitmill.functions.text import money_to_millionths, row_digest, to_number, visit_key
 from visitmill.operators.extract import select_fields, with_fields
 from visitmill.operators.features import with_visit_id
-from visitmill.runtime import output_folder
-from visitmill.sources.storage import write_tables
+from visitmill.sources.storage import output_folder, write_tables
 from visitmill.sources.tables import all_sessions, read_sessions, read_table, stack_splits
 
 

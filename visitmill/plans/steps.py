@@ -12,7 +12,14 @@ from visitmill.operators.features import with_visit_id
 from visitmill.operators.frequencies import count_values
 from visitmill.plans.evaluation import fold_average
 from visitmill.plans.exploration import HEADLINE_CORRELATED, align_daily_series
-from visitmill.sources.tables import all_reports, all_sessions, read_sessions, read_table, sessions_by_split, stack_splits
+from visitmill.sources.tables import (
+    all_reports,
+    all_sessions,
+    read_sessions,
+    read_table,
+    sessions_by_split,
+    stack_splits,
+)
 
 
 def project_columns(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = HEADLINE_CORRELATED) -> DataFrame:

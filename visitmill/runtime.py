@@ -1,7 +1,6 @@
 """What jobs need from the running application: shared scratch space, caching and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,11 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """``out_dir`` if the caller gave one, and otherwise a new folder for ``job`` in the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/visitmill/{job}-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so later reads see the same rows even after executor loss."""
     shared_folder(rows.sparkSession)

@@ -1,12 +1,28 @@
 """Tables and small text files on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmill.fields import SPLITS
-from visitmill.runtime import map_concurrently, summary_frame
+from visitmill.runtime import map_concurrently, shared_folder, summary_frame
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Claim the folder that ``job`` writes to: ``out_dir``, or else a new one in the shared folder.
+
+    A rerun replaces the job's own tables. So that it can never replace anything else, the folder must be new, empty,
+    or claimed by the same job before.
+    """
+    folder = out_dir or f"{shared_folder(spark)}/visitmill/{job}-{uuid.uuid4().hex}"
+    if read_text(spark, f"{folder}/_job") != job:
+        file_system, location = locate(spark, folder)
+        if file_system.exists(location) and len(file_system.listStatus(location)):
+            raise FileExistsError(f"{folder} holds files that {job} did not write; give it a folder of its own")
+        write_text(spark, f"{folder}/_job", job)
+    return folder
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -15,11 +15,12 @@ from visitmill.functions.text import row_digest
 from visitmill.operators.extract import select_fields, with_fields
 from visitmill.operators.features import attach_report, rows_about
 from visitmill.plans.enrichment import ENRICHED_COLUMNS
-from visitmill.runtime import cached, output_folder
+from visitmill.runtime import cached
 from visitmill.sources.exports import parse_session_lines, scan_lines
-from visitmill.sources.storage import read_or_empty, write_table, write_tables
+from visitmill.sources.storage import output_folder, read_or_empty, write_table, write_tables
+from visitmill.sources.streams import file_stream, stream_table
 from visitmill.sources.tables import SESSION_SCHEMA, read_table
-from visitmill.streaming.running import drain, file_stream, resumable, stream_table
+from visitmill.streaming.running import drain, resumable
 
 LOAD_LOG_SCHEMA = (
     "file_name string, split string, n_accepted bigint, n_rejected bigint, revenue bigint, "
