@@ -66,10 +66,11 @@ def test_chart_tables_agree_with_the_single_jobs(spark, odd_dir, tmp_path):
 
 def test_every_session_is_either_sound_or_quarantined_and_unchanged(spark, odd_dir, tmp_path):
     session_validation(spark, odd_dir, str(tmp_path))
-    sound, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("sound", "quarantine"))
+    sound, quarantined = (spark.read.parquet(f"{tmp_path}/sessions/verdict={v}") for v in ("sound", "quarantined"))
     expected = sql_rows(odd_dir, "SELECT * FROM raw_sessions WHERE split != 'late'")
-    assert_same_rows(rows_of(sound.unionByName(quarantine.drop("rules"))), expected)
-    assert not sound.isEmpty()
+    assert_same_rows(rows_of(sound.union(quarantined).drop("rules")), expected)
+    assert rows_of(sound.select("rules").distinct()) == [([],)]
+    assert quarantined.where("size(rules) = 0").isEmpty()
 
 
 def test_the_prediction_file_is_ordered_and_a_rerun_replaces_it(spark, odd_dir, sample_dir, tmp_path):

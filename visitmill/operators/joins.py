@@ -86,7 +86,7 @@ def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], spread
 
 def _hot_keys(rows: DataFrame, keys: list[str], n_partitions: int, slices: str) -> DataFrame:
     """The keys with more rows than one shuffle partition's share, and how many shares each has."""
-    keyed = rows.select(*keys).dropna()
+    keyed = checkpoint(rows.select(*keys).dropna())
     share = keyed.count() // n_partitions + 1
     counts = keyed.groupBy(*keys).count().where(F.col("count") > share)
     return counts.select(*keys, F.ceil(F.col("count") / share).alias(slices))

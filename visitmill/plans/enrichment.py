@@ -19,11 +19,13 @@ def sessions_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``enriched_train`` and ``enriched_test`` with every session field, and returns their ids and measures.
     """
-    leaves = fields_by_split(profile_leaves(sessions_by_split(spark, data_dir)))
-    flat = flatten_typed(all_sessions(spark, data_dir), undocumented_leaves(chain(*leaves.values())))
     reports = all_reports(spark, data_dir)
-    enriched = attach_coded_report(flat, reports, Encoder(build_dictionary(count_categories(reports, MEASURES))))
-    stored = write_splits(enriched, output_folder(spark, out_dir, "sessions_enrich"), "enriched")
+    encoder = Encoder(build_dictionary(count_categories(reports, MEASURES)))
+    # Joining before flattening lets the join look for hot keys without parsing any JSON.
+    enriched = attach_coded_report(all_sessions(spark, data_dir), reports, encoder)
+    leaves = fields_by_split(profile_leaves(sessions_by_split(spark, data_dir)))
+    flat = flatten_typed(enriched, undocumented_leaves(chain(*leaves.values())))
+    stored = write_splits(flat, output_folder(spark, out_dir, "sessions_enrich"), "enriched")
     return stored.select("split", *ENRICHED_COLUMNS)
 
 

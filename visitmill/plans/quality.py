@@ -9,7 +9,7 @@ from visitmill.functions.measures import total
 from visitmill.functions.text import money_to_millionths, row_digest, to_number, visit_key
 from visitmill.operators.extract import select_fields, with_fields
 from visitmill.operators.features import with_visit_id
-from visitmill.sources.storage import output_folder, write_tables
+from visitmill.sources.storage import output_folder, write_table
 from visitmill.sources.tables import all_sessions, read_sessions, read_table, stack_splits
 
 
@@ -29,12 +29,16 @@ def with_broken_rules(sessions: DataFrame) -> DataFrame:
 
 
 def session_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every session unchanged to either ``sound`` or ``quarantine``, and list the rules that are broken."""
-    judged = with_broken_rules(all_sessions(spark, data_dir))
-    is_sound = F.size("rules") == 0
-    tables = {"sound": judged.where(is_sound).drop("rules"), "quarantine": judged.where(~is_sound)}
-    stored = write_tables(spark, tables, output_folder(spark, out_dir, "session_validation"))
-    return stored["quarantine"].select("split", "row_id", F.explode("rules").alias("rule"))
+    """List the rules that sessions break, and write every session unchanged to one of two tables.
+
+    The tables are ``sessions/verdict=sound`` and ``sessions/verdict=quarantined``. As partitions of one write they take
+    a single pass and appear together or not at all.
+    """
+    path = f"{output_folder(spark, out_dir, 'session_validation')}/sessions"
+    verdict = F.when(F.size("rules") == 0, "sound").otherwise("quarantined")
+    judged = with_broken_rules(all_sessions(spark, data_dir)).withColumn("verdict", verdict)
+    stored = write_table(judged, path, partition_by="verdict")
+    return stored.where(F.col("verdict") == "quarantined").select("split", "row_id", F.explode("rules").alias("rule"))
 
 
 def repeated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
