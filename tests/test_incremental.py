@@ -4,13 +4,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
 from visitmill.plans import incremental
 from visitmill.runtime import summary_frame
-from visitmill.sources.keyed_table import KeyedTable, table_by_month
+from visitmill.sources.keyed_table import KeyedTable, table_by_hash, table_by_month
 from visitmill.sources.storage import output_folder
 from visitmill.statements import load_statements
+from visitmill.streaming import running_totals
 
 STATEMENTS = load_statements()
 
@@ -53,17 +55,28 @@ def test_sessions_without_a_key_are_set_aside(spark, odd_dir, tmp_path):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/keyless/{source}"), odd_dir, keyless)
 
 
-def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, monkeypatch):
-    schema, (first, second, third) = "day date, n bigint", (date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1))
-    table = table_by_month(f"{tmp_path}/totals", "day")
+@pytest.mark.parametrize(("combine", "expected"), [(F.sum, [1, 112, 20]), (running_totals.latest, [1, 100, 20])])
+def test_replays_and_interruptions_do_not_change_running_totals(spark, tmp_path, monkeypatch, combine, expected):
+    schema, days = "day date, n bigint", [date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)]
+    totals = running_totals.RunningTotals(table_by_month(f"{tmp_path}/totals", "day"), schema, combine)
     for _ in range(2):
-        table.accumulate(summary_frame(spark, [(first, 1), (second, 2)], schema), 0)
-    later = summary_frame(spark, [(second, 10), (third, 20)], schema)
+        totals.record(summary_frame(spark, zip(days, [1, 2]), schema), 0)
     interrupt_next_publish(monkeypatch)
     with pytest.raises(InterruptedError):
-        table.accumulate(later, 1)
-    table.accumulate(later, 1)
-    assert rows_of(table.read(spark, schema)) == [(first, 1), (second, 12), (third, 20)]
+        totals.record(summary_frame(spark, zip(days[1:], [10, 20]), schema), 1)
+    totals.record(summary_frame(spark, [(days[1], 100)], schema), 2)
+    assert rows_of(totals.settle(spark)) == list(zip(days, expected))
+
+
+def test_small_batches_do_not_each_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_totals, "SMALL_TABLE_BYTES", 0)
+    totals = running_totals.RunningTotals(table_by_hash(f"{tmp_path}/totals", "id", 2), "id bigint, n bigint", F.sum)
+    totals.record(spark.range(50_000).selectExpr("id", "1L AS n"), 0)
+    files = set(tmp_path.glob("totals/*/*"))
+    for batch_id in (1, 2):
+        totals.record(spark.range(10).selectExpr("id", "1L AS n"), batch_id)
+    assert set(tmp_path.glob("totals/*/*")) == files
+    assert rows_of(totals.settle(spark).groupBy("n").count()) == [(1, 49_990), (3, 10)]
 
 
 def test_extending_a_dictionary_again_adds_nothing(spark, odd_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The modelling and explanation jobs on a made-up shop where long visits buy."""
 
 import json
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,15 @@ SMALL = BoostingSettings(round_limit=2, max_leaves=8)
 TINY = BoostingSettings(round_limit=1, max_leaves=8, feature_share=1.0)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def features_built_once():
+    """Every job here starts from the same feature table, which has tests of its own."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(modelling, "build_features", cache(modelling.build_features))
+        patch.setattr(explanation, "training_set", cache(explanation.training_set))
+        yield
+
+
 @pytest.fixture(scope="module")
 def features(shop_dir):
     columns, rows = run_sql(shop_dir, load_statements()["feature_table"])

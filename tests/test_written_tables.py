@@ -47,11 +47,12 @@ def test_enriched_tables_keep_every_session_field(spark, odd_dir, tmp_path):
 
 
 def test_chart_tables_agree_with_the_single_jobs(spark, odd_dir, tmp_path):
-    exploration_report(spark, odd_dir, str(tmp_path))
-    geography_report(spark, odd_dir, str(tmp_path))
+    exploration_report(spark, odd_dir, f"{tmp_path}/exploration")
+    geography_report(spark, odd_dir, f"{tmp_path}/geography")
 
     def stored(name):
-        return spark.read.parquet(f"{tmp_path}/{name}")
+        (path,) = tmp_path.glob(f"*/{name}")
+        return spark.read.parquet(str(path))
 
     for rows, job in [
         (stored("correlations"), "corr_matrix"),

@@ -36,7 +36,7 @@ def profile_fields(sessions: Mapping[str, DataFrame]) -> DataFrame:
     ``is_constant``. A constant field has one distinct value, with missing counting as a value.
     """
     plain = stack_splits({split: _profile_plain(rows) for split, rows in sessions.items()})
-    profile = plain.unionByName(profile_leaves(sessions), allowMissingColumns=True)
+    profile = plain.unionByName(profile_leaves(stack_splits(sessions)), allowMissingColumns=True)
     # A split's profile has one row per column of its flat table, so it is as small as a schema.
     return profile.withColumn("n_rows", F.max("n_rows").over(Window.partitionBy("split"))).withColumn(
         "is_constant", F.expr("n_rows > 0 AND (n_values = 0 OR (n_values = n_rows AND min_text = max_text))")
@@ -54,16 +54,15 @@ def _profile_plain(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
-def profile_leaves(sessions: Mapping[str, DataFrame]) -> DataFrame:
-    """``profile_fields`` for the leaves alone, without ``n_rows`` and ``is_constant``.
+def profile_leaves(sessions: DataFrame) -> DataFrame:
+    """``profile_fields`` for just the leaves of sessions with a ``split``, without ``n_rows`` and ``is_constant``.
 
     Sessions repeat the same cells over and over, so each distinct cell is parsed once and weighted by its count. The
     table is scanned once; every further level of nesting works on the distinct objects that the level above found.
     """
     cells = ", ".join(f"'{cell}', {cell}" for cell in JSON_CELLS)
     objects = (
-        stack_splits(sessions)
-        .selectExpr("split", f"stack({len(JSON_CELLS)}, {cells}) AS (field, object)")
+        sessions.selectExpr("split", f"stack({len(JSON_CELLS)}, {cells}) AS (field, object)")
         .groupBy("split", "field", "object")
         .agg(F.count("*").alias("n_values"))
     )

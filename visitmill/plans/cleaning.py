@@ -18,7 +18,7 @@ from visitmill.operators.flatten import (
 )
 from visitmill.runtime import checkpoint
 from visitmill.sources.storage import output_folder, write_table, write_tables
-from visitmill.sources.tables import all_sessions, read_sessions, sessions_by_split, stack_splits
+from visitmill.sources.tables import all_sessions, read_sessions, read_splits, sessions_by_split
 
 # The categories, and the id and counters that can be treated as categories too.
 VOCABULARY_COLUMNS = (*CATEGORIES, "visit_id", "bounces", "new_visits", "pageviews")
@@ -80,7 +80,7 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every session's local day and of its start time in UTC."""
     times = ("visit_date", "visit_start_time")
-    sessions = stack_splits(sessions_by_split(spark, data_dir)).select("split", "row_id", *times)
+    sessions = read_splits(spark, data_dir, "sessions").select("split", "row_id", *times)
     return with_time_features(sessions).drop(*times)
 
 

@@ -9,7 +9,7 @@ from visitmill.operators.encoding import Encoder, build_dictionary, count_catego
 from visitmill.operators.features import FEATURES, LEAKING_MEASURES, FeatureTable, attach_coded_report, attach_report
 from visitmill.operators.flatten import fields_by_split, flatten_typed, profile_leaves, undocumented_leaves
 from visitmill.sources.storage import output_folder, write_splits
-from visitmill.sources.tables import all_reports, all_sessions, read_table, sessions_by_split
+from visitmill.sources.tables import all_sessions, read_splits, read_table
 
 ENRICHED_COLUMNS = ("row_id", "full_visitor_id", "visit_id", "matched", *MEASURES)
 
@@ -19,11 +19,11 @@ def sessions_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``enriched_train`` and ``enriched_test`` with every session field, and returns their ids and measures.
     """
-    reports = all_reports(spark, data_dir)
+    reports = read_splits(spark, data_dir, "report")
     encoder = Encoder(build_dictionary(count_categories(reports, MEASURES)))
     # Joining before flattening lets the join look for hot keys without parsing any JSON.
     enriched = attach_coded_report(all_sessions(spark, data_dir), reports, encoder)
-    leaves = fields_by_split(profile_leaves(sessions_by_split(spark, data_dir)))
+    leaves = fields_by_split(profile_leaves(read_splits(spark, data_dir, "sessions")))
     flat = flatten_typed(enriched, undocumented_leaves(chain(*leaves.values())))
     stored = write_splits(flat, output_folder(spark, out_dir, "sessions_enrich"), "enriched")
     return stored.select("split", *ENRICHED_COLUMNS)
@@ -37,7 +37,7 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     """The feature rows of the session and report tables in ``data_dir``."""
-    return FeatureTable.build(all_sessions(spark, data_dir), all_reports(spark, data_dir))
+    return FeatureTable.build(all_sessions(spark, data_dir), read_splits(spark, data_dir, "report"))
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

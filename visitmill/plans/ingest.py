@@ -21,7 +21,7 @@ def load_session_files(spark: SparkSession, folders: Mapping[str, str], out_dir:
     """
     records = read_session_files(spark, folders)
     sessions = {split: records.accepted.where(F.col("split") == split) for split in folders}
-    leaves = fields_by_split(profile_leaves({split: rows.drop("split") for split, rows in sessions.items()}))
+    leaves = fields_by_split(profile_leaves(records.accepted))
     flat = {
         f"sessions_{split}": flatten_typed(with_fields(rows, "day"), undocumented_leaves(leaves[split]))
         for split, rows in sessions.items()

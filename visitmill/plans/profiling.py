@@ -13,7 +13,14 @@ from visitmill.operators.ordering import first_rows, top
 from visitmill.operators.statistics import describe
 from visitmill.runtime import checkpoint
 from visitmill.sources.storage import output_folder, write_tables
-from visitmill.sources.tables import all_sessions, read_sessions, read_table, sessions_by_split, stack_splits
+from visitmill.sources.tables import (
+    all_sessions,
+    read_sessions,
+    read_splits,
+    read_table,
+    sessions_by_split,
+    stack_splits,
+)
 
 
 def json_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +63,7 @@ def _fields_in_split() -> Column:
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves that only train or only test has."""
     return (
-        profile_leaves(sessions_by_split(spark, data_dir))
+        profile_leaves(read_splits(spark, data_dir, "sessions"))
         .groupBy("field")
         .agg(F.min("split").alias("only_in"), F.count("*").alias("n_splits"))
         .where(F.col("n_splits") == 1)
@@ -104,7 +111,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct visitors came per day, per month and overall. Days' sketches merge into the rest."""
     daily = (
-        select_fields(all_sessions(spark, data_dir), "day", "full_visitor_id")
+        select_fields(read_splits(spark, data_dir, "sessions"), "day", "full_visitor_id")
         .dropna()
         .groupBy("day")
         .agg(n_sessions(), sketches.distinct_sketch("full_visitor_id").alias("visitors"))

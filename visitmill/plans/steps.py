@@ -12,14 +12,7 @@ from visitmill.operators.features import with_visit_id
 from visitmill.operators.frequencies import count_values
 from visitmill.plans.evaluation import fold_average
 from visitmill.plans.exploration import HEADLINE_CORRELATED, align_daily_series
-from visitmill.sources.tables import (
-    all_reports,
-    all_sessions,
-    read_sessions,
-    read_table,
-    sessions_by_split,
-    stack_splits,
-)
+from visitmill.sources.tables import all_sessions, read_sessions, read_splits, read_table
 
 
 def project_columns(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = HEADLINE_CORRELATED) -> DataFrame:
@@ -35,18 +28,18 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's yyyyMMdd date beside the calendar day that it stands for."""
-    return select_fields(stack_splits(sessions_by_split(spark, data_dir)), "split", "row_id", "visit_date", "day")
+    return select_fields(read_splits(spark, data_dir, "sessions"), "split", "row_id", "visit_date", "day")
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's start in epoch seconds beside the UTC time that it stands for."""
-    sessions = stack_splits(sessions_by_split(spark, data_dir)).select("split", "row_id", "visit_start_time")
+    sessions = read_splits(spark, data_dir, "sessions").select("split", "row_id", "visit_start_time")
     return sessions.withColumn("start_time", utc_time(F.col("visit_start_time")))
 
 
 def client_id_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row's client id, the visit key after its first dot, and the visit id that the key can match."""
-    reports = with_visit_id(all_reports(spark, data_dir))
+    reports = with_visit_id(read_splits(spark, data_dir, "report"))
     return reports.select("split", "client_id", visit_key("client_id").alias("visit_key"), "visit_id")
 
 

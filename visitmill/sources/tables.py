@@ -57,11 +57,11 @@ def stack_splits(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test sessions together, ready for JSON parsing."""
-    return spread_for_parsing(stack_splits(sessions_by_split(spark, data_dir)))
+def read_splits(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The train and the test table of a kind, 'sessions' or 'report', together."""
+    return stack_splits({split: read_table(spark, data_dir, f"{split}_{kind}") for split in SPLITS})
 
 
-def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outside tool's train and test reports together."""
-    return stack_splits({split: read_table(spark, data_dir, f"{split}_report") for split in SPLITS})
+def all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sessions together, ready for JSON parsing."""
+    return spread_for_parsing(read_splits(spark, data_dir, "sessions"))
