@@ -6,11 +6,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
 from tests.support import sql_rows
 from visitmill.operators import sketches
-from visitmill.operators.statistics import correlation_matrix
+from visitmill.operators.statistics import correlation_matrix, pearson
 from visitmill.plans import profiling
 from visitmill.runtime import summary_frame
 
@@ -34,6 +35,12 @@ def test_correlations_use_the_rows_where_both_columns_are_present(spark, configu
         assert correlation == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b], abs=1e-9))
 
 
+def test_a_constant_has_no_correlation_however_the_rows_are_divided(spark):
+    rows = spark.range(1000, numPartitions=21)
+    correlations = rows.agg(*(pearson(F.col("id"), F.col("id") * 0 + constant) for constant in range(1, 12)))
+    assert set(correlations.first()) == {None}
+
+
 def test_quantile_estimates_are_real_values_near_their_rank(spark):
     n_rows = 300_000
     rows = spark.range(n_rows, numPartitions=6).selectExpr("4611686018427387904 + 3 * id AS hits")

@@ -1,6 +1,6 @@
 """Exact summary statistics and correlations of whole tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from math import ceil, floor
 
@@ -37,10 +37,12 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def summary(column: str) -> tuple:
         n_values, low, high = extents[column]
-        spread = [None] * 5
+        mean, std, spread = moments[column].mean, moments[column].std, [None] * 5
+        if n_values > 1 and low == high:
+            std = 0.0
         if n_values:
             spread = map(float, (low, *(interpolated(column, place) for place in places[column]), high))
-        return short_name(column), n_values, moments[column].mean, moments[column].std, *spread
+        return short_name(column), n_values, mean, std, *spread
 
     return summary_frame(
         rows.sparkSession,
@@ -66,8 +68,10 @@ def median_by(rows: DataFrame, group: str, value: str, id_column: str) -> DataFr
 
 
 def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson's coefficient, which is null rather than an error when either side is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    """Aggregate: Pearson's coefficient of two columns without nulls, or null if one is constant."""
+    # Merging partial sums leaves rounding noise in a constant's variance, so the extremes decide.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,7 +113,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _task_moments(width: int):
+def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that reduces ``width`` columns to the count, means and centred sums of each pair."""
+
     # A closure is shipped by value, so executors need NumPy and Arrow but not this package.
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Entry [a, b] of each matrix describes column a over the rows where a and b are both present.

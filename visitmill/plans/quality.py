@@ -36,8 +36,8 @@ def session_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     path = f"{output_folder(spark, out_dir, 'session_validation')}/sessions"
     verdict = F.when(F.size("rules") == 0, "sound").otherwise("quarantined")
-    judged = with_broken_rules(all_sessions(spark, data_dir)).withColumn("verdict", verdict)
-    stored = write_table(judged, path, partition_by="verdict")
+    checked = with_broken_rules(all_sessions(spark, data_dir)).withColumn("verdict", verdict)
+    stored = write_table(checked, path, partition_by="verdict")
     return stored.where(F.col("verdict") == "quarantined").select("split", "row_id", F.explode("rules").alias("rule"))
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT split, row_id,
         s.full_visitor_id IS NULL OR s.visit_id IS NULL AS no_id,
         s.day IS NULL OR s.visit_start_time IS NULL AS bad_time,
@@ -14,5 +14,5 @@ WITH judged AS (
     FROM sessions s JOIN session_texts t USING (split, row_id)
 )
 SELECT split, row_id, rule
-FROM judged UNPIVOT (is_broken FOR rule IN (no_id, bad_time, bad_visit_number, bad_json, bad_number))
+FROM checked UNPIVOT (is_broken FOR rule IN (no_id, bad_time, bad_visit_number, bad_json, bad_number))
 WHERE is_broken

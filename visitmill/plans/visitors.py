@@ -44,7 +44,7 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_buyers_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` buyers with the highest score in each country, judged on their sessions in that country alone."""
+    """The ``k`` buyers with the highest score in each country, scored on their sessions in that country alone."""
     buyers = _train_visitors(spark, data_dir, "country").where(F.col("buy_probability") > 0).drop("n_sessions")
     return top_per_group(buyers, "country", _likeliest_first(), k, "buyer_rank")
 
