@@ -8,7 +8,8 @@ class BoostingSettings:
     """How the trees are grown and when boosting stops.
 
     Boosting stops after ``patience`` trees in a row bring no validation gain, or at ``round_limit`` trees.
-    ``row_share`` of the rows is drawn for each tree and ``feature_share`` of the features for each split.
+    ``row_share`` of the rows is drawn for each tree and ``feature_share`` of the features for each split. MLlib has
+    no penalty on leaf values; ``min_leaf_rows`` is what keeps leaves from chasing single rows.
     """
 
     round_limit: int = 10_000

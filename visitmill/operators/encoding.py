@@ -15,7 +15,7 @@ from visitmill.fields import MISSING_CATEGORY, short_name
 from visitmill.functions.measures import or_zero
 from visitmill.functions.text import literal, quoted, to_text
 from visitmill.operators.frequencies import count_values
-from visitmill.operators.joins import broadcast_budget, row_bytes
+from visitmill.operators.joins import broadcast_budget, broadcast_if_small, row_bytes
 from visitmill.operators.ordering import with_position
 from visitmill.runtime import checkpoint
 
@@ -88,8 +88,8 @@ class Encoder:
         return least_frequency, split_fields
 
     def _look_up_frequent(self, texts: DataFrame, columns: Sequence[str], least_frequency: int) -> DataFrame:
-        frequent = self.dictionary.where(F.col("n_sessions") >= least_frequency).select("field", "value_text", "code")
-        frequent = F.broadcast(frequent)
+        is_frequent = F.col("n_sessions") >= least_frequency
+        frequent = F.broadcast(self.dictionary.where(is_frequent).select("field", "value_text", "code"))
         for start in range(0, len(columns), _JOINS_PER_METHOD):
             chunk = columns[start : start + _JOINS_PER_METHOD]
             # The field names pass through a lambda, which Spark neither folds nor compiles inline. So it cannot
@@ -107,8 +107,10 @@ class Encoder:
         still_open = {column: F.expr(f"IF(`_code_{column}` IS NULL, `{column}`, NULL)") for column in columns}
         coded = checkpoint(coded.withColumns({**still_open, "_serial": F.monotonically_increasing_id()}))
         pairs = ", ".join(f"'{short_name(column)}', `{column}`" for column in columns)
+        wanted = coded.selectExpr("_serial", f"stack({len(columns)}, {pairs}) AS (field, value_text)").dropna()
+        # A micro-batch wants few codes, and then the dictionary is only scanned.
         rare_codes = (
-            coded.selectExpr("_serial", f"stack({len(columns)}, {pairs}) AS (field, value_text)")
+            broadcast_if_small(wanted)
             .join(self.dictionary.where(F.col("n_sessions") < least_frequency), ["field", "value_text"])
             .groupBy("_serial")
             .agg(*(F.expr(f"max(IF(field = '{short_name(c)}', code, NULL)) AS `_rare_{c}`") for c in columns))

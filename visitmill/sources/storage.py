@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from visitmill.fields import SPLITS
 from visitmill.runtime import map_concurrently, shared_folder, summary_frame
@@ -25,9 +25,18 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def replacing_writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+    """A writer that replaces the whole table, or with 'dynamic' only the partitions that it has rows for.
+
+    Resuming relies on the ``_SUCCESS`` marker, so it is written even where the cluster has turned it off.
+    """
+    options = {"partitionOverwriteMode": overwrite, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier version, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing_writer(rows).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
