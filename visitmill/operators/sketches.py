@@ -22,14 +22,14 @@ DISTINCT_SKETCH_BITS = 14
 TRACKED_VALUES = 3_000
 
 
-def _merged(values: DataFrame, sketch: Column, merge: Column) -> DataFrame:
-    """``n_values`` and one ``sketch`` per field, from ``sketch`` over the values and ``merge`` over such sketches."""
+def _merged(values: DataFrame, sketch: Column, merge: Column, key: str = "field") -> DataFrame:
+    """``n_values`` and one ``sketch`` per key, from ``sketch`` over the values and ``merge`` over such sketches."""
     partial = (
         values.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("field", "_group")
+        .groupBy(key, "_group")
         .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
     )
-    return partial.groupBy("field").agg(F.sum("n_values").alias("n_values"), merge.alias("sketch"))
+    return partial.groupBy(key).agg(F.sum("n_values").alias("n_values"), merge.alias("sketch"))
 
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -49,14 +49,15 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Seq
     return for_every_field(sketches, columns).selectExpr("field", f"inline(array({estimates}))")
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate: a mergeable sketch of non-null values. Hashing first makes the empty string count as a value."""
-    return F.hll_sketch_agg(F.xxhash64(value), DISTINCT_SKETCH_BITS)
+def distinct_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``, ``n_values`` and a mergeable ``sketch`` of the distinct values of a column without nulls."""
+    # Hashing first makes the empty string count as a value.
+    return _merged(rows, F.hll_sketch_agg(F.xxhash64(value), DISTINCT_SKETCH_BITS), F.hll_union_agg("sketch"), key)
 
 
 def approximate_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``field``, the exact ``n_values`` and ``approx_distinct`` for each column."""
-    sketches = _merged(by_field(rows, columns), distinct_sketch("value_text"), F.hll_union_agg("sketch"))
+    sketches = distinct_sketches(by_field(rows, columns), "field", "value_text")
     estimates = sketches.select("field", "n_values", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
     return for_every_field(estimates, columns).fillna(0)
 

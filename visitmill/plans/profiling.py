@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmill.fields import CATEGORIES, COUNTERS, MISSING_CATEGORY, SPLITS
-from visitmill.functions.measures import n_sessions, or_zero, total
+from visitmill.functions.measures import or_zero, total
 from visitmill.operators import sketches
 from visitmill.operators.extract import select_fields
 from visitmill.operators.flatten import fields_by_split, flatten, profile_fields, profile_leaves
@@ -110,19 +110,15 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct visitors came per day, per month and overall. Days' sketches merge into the rest."""
-    daily = (
-        select_fields(read_splits(spark, data_dir, "sessions"), "day", "full_visitor_id")
-        .dropna()
-        .groupBy("day")
-        .agg(n_sessions(), sketches.distinct_sketch("full_visitor_id").alias("visitors"))
-    )
+    visits = select_fields(read_splits(spark, data_dir, "sessions"), "day", "full_visitor_id").dropna()
     periods = "'day', CAST(day AS string), 'month', left(CAST(day AS string), 7), 'all', 'all'"
     return (
-        daily.selectExpr(f"stack(3, {periods}) AS (level, period)", "n_sessions", "visitors")
+        sketches.distinct_sketches(visits, "day", "full_visitor_id")
+        .selectExpr(f"stack(3, {periods}) AS (level, period)", "n_values", "sketch")
         .groupBy("level", "period")
         .agg(
-            F.sum("n_sessions").alias("n_sessions"),
-            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("approx_visitors"),
+            F.sum("n_values").alias("n_sessions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_visitors"),
         )
     )
 

@@ -28,7 +28,7 @@ LOAD_LOG_SCHEMA = (
 )
 ENRICHED_SCHEMA = f"{SESSION_SCHEMA}, matched boolean, " + ", ".join(f"{measure} string" for measure in MEASURES)
 
-# The most copies of one visit that can reach a single task.
+# The copies of one visit are first thinned out in this many separate groups.
 RESEND_SALTS = 1024
 
 
