@@ -23,9 +23,11 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that a row of scalar columns takes when broadcast."""
+    """The memory that a row of scalars and arrays of numbers takes when broadcast."""
     fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)
     varying = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    varying += [f"{_BYTES_PER_COLUMN}L * coalesce(array_size(`{name}`), 0)" for name in arrays]
     return F.expr(" + ".join([f"{fixed}L", *varying]))
 
 
