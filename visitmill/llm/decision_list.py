@@ -21,6 +21,7 @@ from visitmill.runtime import checkpoint
 # Thresholds lie between histogram bins, which are about 4% wide. Near 0 they stop shrinking, at this scale.
 _BINS_PER_E = 25
 _RESOLUTION = 1e-4
+_NEAR_TIE = 0.9
 
 
 class Condition(NamedTuple):
@@ -76,18 +77,24 @@ def learn_decision_list(
 
 
 class _Candidate(NamedTuple):
-    gain: float
     margin: int
+    gain: float
     condition: Condition
-    is_pure: bool
+    n_misses: int
 
 
 def _grow(examples: DataFrame, features: Sequence[str]) -> Rule:
-    """Add the condition with the greatest gain until the rule covers only hits or nothing gains."""
+    """Add conditions until the rule covers only hits or nothing gains.
+
+    Of those that gain nearly the most and cover no more misses, the one in the widest gap is taken. The very best
+    often owes its lead to a wrong label or two, and cuts through the good examples next to them.
+    """
     rule = ()
-    while best := max(_candidates(examples.where(_holds(rule, examples)), features), default=None):
-        rule += (best.condition,)
-        if best.is_pure:
+    while candidates := list(_candidates(examples.where(_holds(rule, examples)), features)):
+        best = max(candidates, key=lambda candidate: candidate.gain)
+        chosen = max(one for one in candidates if one.gain >= _NEAR_TIE * best.gain and one.n_misses <= best.n_misses)
+        rule += (chosen.condition,)
+        if not chosen.n_misses:
             break
     return rule
 
@@ -108,7 +115,7 @@ def _candidates(examples: DataFrame, features: Sequence[str]) -> Iterator[_Candi
                 if n_hits * everything > all_hits * n_covered:
                     gain = n_hits * log2(n_hits * everything / (all_hits * n_covered))
                     condition = Condition(feature, at_least, _plain_number_between(highs[cut - 1], lows[cut]))
-                    yield _Candidate(gain, bins[cut] - bins[cut - 1], condition, n_hits == n_covered)
+                    yield _Candidate(bins[cut] - bins[cut - 1], gain, condition, n_covered - n_hits)
 
 
 def _plain_number_between(low: float, high: float) -> float:
