@@ -40,4 +40,4 @@ def load_report_files(spark: SparkSession, folders: Mapping[str, str], out_dir:
     reports = {f"report_{split}": records.accepted.where(F.col("split") == split) for split in folders}
     folder = output_folder(spark, out_dir, "load_report_files")
     stored = write_tables(spark, {**reports, "rejected_report_lines": records.rejected}, folder)
-    return reduce(DataFrame.union, (stored[name] for name in reports))
+    return reduce(DataFrame.union, (stored[name] for name in reports)).drop("file_path")

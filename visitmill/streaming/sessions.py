@@ -49,7 +49,7 @@ def ingest_session_files(spark: SparkSession, folders: Mapping[str, str], out_di
         # A file never spans micro-batches, so its log entry is final.
         log = (
             accepted.unionByName(rejected, allowMissingColumns=True)
-            .groupBy("file_name", "split")
+            .groupBy("file_path", "file_name", "split")
             .agg(
                 F.count_if(F.col("reason").isNull()).alias("n_accepted"),
                 F.count("reason").alias("n_rejected"),
