@@ -93,3 +93,8 @@ def test_visitor_error_compares_logs_of_totals(spark, tmp_path):
     scores = [{"row_id": row_id, "prediction": value} for row_id, value in enumerate([log(1.5), log(1.5), -4.0])]
     result = visitor_log_rmse(spark, write_tables(tmp_path, train_sessions=sessions, train_scores=scores)).first()
     assert tuple(result) == (2, pytest.approx(log(2) / sqrt(2)))
+
+
+def test_parsing_a_date_again_changes_nothing(evaluate):
+    days = [date(2024, 2, 29), date(999, 1, 1), None]
+    evaluate(compact_date("value"), "value date", dict(zip(days, days)))

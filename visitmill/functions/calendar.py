@@ -9,12 +9,14 @@ LAST_SECOND = 253_402_300_799
 
 
 def compact_date(yyyymmdd: str) -> Column:
-    """The date in an integer column written as yyyyMMdd; null unless it has eight digits and exists."""
-    value = f"`{yyyymmdd}`"
-    parts = f"CAST({value} div 10000 AS int), CAST({value} div 100 % 100 AS int), CAST({value} % 100 AS int)"
+    """The date in a column written as yyyyMMdd; null unless it has eight digits and exists. A date stays as it is."""
+    # Both branches must be valid for either type, and text is the one type that dates and integers both convert to.
+    text = f"CAST(`{yyyymmdd}` AS string)"
+    value = f"try_cast({text} AS int)"
+    parts = f"CAST({value} div 10000 AS int), CAST({value} div 100 % 100 AS int), {value} % 100"
     return F.expr(
-        f"CASE WHEN {value} BETWEEN 10000000 AND 99999999 "
-        f"THEN CAST(try_make_timestamp_ntz({parts}, 0, 0, 0) AS date) END"
+        f"CASE WHEN typeof(`{yyyymmdd}`) = 'date' THEN try_cast({text} AS date) "
+        f"WHEN {value} BETWEEN 10000000 AND 99999999 THEN CAST(try_make_timestamp_ntz({parts}, 0, 0, 0) AS date) END"
     )
 
 
