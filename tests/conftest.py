@@ -11,8 +11,9 @@ from visitmill.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         # Half an hour off UTC and with daylight saving, to expose any dependence on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -51,6 +52,8 @@ def nothing_fits_broadcast(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -1,13 +1,12 @@
 """What jobs need from the running application: shared scratch space, caching and concurrent actions."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,14 +20,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    It is the one that the cluster names. A temporary folder stands in only when Spark runs on a single machine.
+    It is the one that the session names. Only an application without separate executors may name none. It then uses
+    the scratch space that Spark has given it, and that Spark removes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="visitmill-")
+        folder = f"{SparkFiles.getRootDirectory()}/shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
