@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from visitmill.operators.encoding import Encoder, build_dictionary, count_categories
-from visitmill.operators.joins import BROADCAST_BYTES_SETTING, left_join
+from visitmill.operators.joins import BROADCAST_BYTES_SETTING, MAX_BROADCAST_MATCHES, left_join
 from visitmill.runtime import summary_frame
 
 
@@ -55,3 +55,10 @@ def test_codes_do_not_depend_on_the_broadcast_budget(spark, configure, budget):
     expected = [(n, clicks.index(click or "nan"), [False, True, None].index(flag)) for n, click, flag in known]
     coded = encoder.encode(summary_frame(spark, [*known, known[1], (99, "unseen", True)], schema), columns)
     assert sorted(rows_of(coded)) == sorted([*expected, expected[1], (99, None, 1)])
+
+
+def test_a_key_with_very_many_matches_is_split_even_if_its_side_is_small(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    left, right = keyed(spark, range(50), "id"), keyed(spark, [0] * 2 * MAX_BROADCAST_MATCHES, "v")
+    assert largest_task_share(left_join(left, right, ["k"], spread_by=["id"], fans_out=True)) < 0.2

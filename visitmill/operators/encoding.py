@@ -15,7 +15,7 @@ from visitmill.fields import MISSING_CATEGORY, short_name
 from visitmill.functions.measures import or_zero
 from visitmill.functions.text import literal, quoted, to_text
 from visitmill.operators.frequencies import count_values
-from visitmill.operators.joins import broadcast_budget, broadcast_if_small, row_bytes
+from visitmill.operators.joins import broadcast_budget, fits_broadcast, left_join, row_bytes
 from visitmill.operators.ordering import with_position
 from visitmill.runtime import checkpoint
 
@@ -54,7 +54,7 @@ class Encoder:
     """Applies a dictionary.
 
     The most frequent entries are broadcast, as many as fit the budget, and usually that is all of them. Whatever is
-    left is rare by construction, so it can be looked up by a shuffle join that has no hot keys.
+    left is looked up by a shuffle join. That splits hot keys, since a text that the dictionary lacks can be frequent.
     """
 
     dictionary: DataFrame
@@ -108,12 +108,14 @@ class Encoder:
         coded = checkpoint(coded.withColumns({**still_open, "_serial": F.monotonically_increasing_id()}))
         pairs = ", ".join(f"'{short_name(column)}', `{column}`" for column in columns)
         wanted = coded.selectExpr("_serial", f"stack({len(columns)}, {pairs}) AS (field, value_text)").dropna()
+        keys, rare = ["field", "value_text"], self.dictionary.where(F.col("n_sessions") < least_frequency)
         # A micro-batch wants few codes, and then the dictionary is only scanned.
-        rare_codes = (
-            broadcast_if_small(wanted)
-            .join(self.dictionary.where(F.col("n_sessions") < least_frequency), ["field", "value_text"])
-            .groupBy("_serial")
-            .agg(*(F.expr(f"max(IF(field = '{short_name(c)}', code, NULL)) AS `_rare_{c}`") for c in columns))
+        if fits_broadcast(wanted):
+            found = F.broadcast(wanted).join(rare, keys)
+        else:
+            found = left_join(wanted, rare, keys, spread_by=["_serial"])
+        rare_codes = found.groupBy("_serial").agg(
+            *(F.expr(f"max(IF(field = '{short_name(c)}', code, NULL)) AS `_rare_{c}`") for c in columns)
         )
         return coded.join(rare_codes, "_serial", "left").withColumns(
             {f"_code_{column}": F.coalesce(f"_code_{column}", f"_rare_{column}") for column in columns}

@@ -15,19 +15,14 @@ from visitmill.runtime import checkpoint
 
 # Referral paths are long and nearly unique, and tell the model nothing.
 MODEL_CATEGORIES = tuple(category for category in CATEGORIES if category != "referral_path")
+DATE_PARTS = ("visit_year", "visit_month", "visit_day", "visit_weekday", "start_month", "start_day", "start_weekday")
 FEATURES = (
     *MODEL_CATEGORIES,
     *MEASURES,
     "visit_number",
     *COUNTERS,
     "is_mobile",
-    "visit_year",
-    "visit_month",
-    "visit_day",
-    "visit_weekday",
-    "start_month",
-    "start_day",
-    "start_weekday",
+    *DATE_PARTS,
     "pageviews_per_hit",
     "is_high_hits",
 )
@@ -65,17 +60,21 @@ def attach_report(sessions: DataFrame, report: DataFrame) -> DataFrame:
     """
     keys = ["split", "visit_id"] if "split" in report.columns else ["visit_id"]
     measures = with_visit_id(report).select(*keys, F.lit(True).alias("matched"), *MEASURES)
-    enriched = left_join(sessions, measures, keys, spread_by=["row_id"])
+    enriched = left_join(sessions, measures, keys, spread_by=["row_id"], fans_out=True)
     return enriched.withColumn("matched", F.col("matched").isNotNull())
 
 
 def attach_coded_report(sessions: DataFrame, report: DataFrame, encoder: Encoder) -> DataFrame:
-    """``attach_report`` with the measures as codes. Unmatched sessions get 0, and ``matched`` tells them apart."""
-    return with_defaults(attach_report(sessions, encoder.encode(report, MEASURES)), numbers=MEASURES)
+    """``attach_report`` with the measures as codes. Unmatched sessions get 0, and ``matched`` tells them apart.
+
+    A measure whose text the dictionary lacks stays null, so that it is not taken for the text with code 0.
+    """
+    enriched = attach_report(sessions, encoder.encode(report, MEASURES))
+    return enriched.withColumns({measure: F.expr(f"IF(matched, {measure}, 0)") for measure in MEASURES})
 
 
-def derive_features(enriched: DataFrame) -> DataFrame:
-    """``split``, ``row_id``, ``full_visitor_id``, ``revenue``, ``label`` and ``FEATURES`` of coded sessions."""
+def derive_features(enriched: DataFrame, *kept: str) -> DataFrame:
+    """``split``, ``row_id``, ``full_visitor_id``, ``revenue``, ``label``, ``FEATURES`` and ``kept`` of coded rows."""
     filled = with_defaults(with_time_features(enriched), numbers=["pageviews", "bounces", "new_visits"])
     pageviews, hits = F.col("pageviews"), F.col("hits")
     derived = filled.withColumns(
@@ -87,7 +86,7 @@ def derive_features(enriched: DataFrame) -> DataFrame:
             "is_high_hits": high_activity_flag(pageviews, hits),
         }
     )
-    return derived.selectExpr("split", "row_id", "full_visitor_id", "revenue", "label", *FEATURES)
+    return derived.selectExpr("split", "row_id", "full_visitor_id", "revenue", "label", *FEATURES, *kept)
 
 
 def feature_dictionary(readable: DataFrame, reports: DataFrame) -> DataFrame:

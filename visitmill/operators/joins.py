@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # What one row costs in a broadcast hash table, beyond its variable-length values.
 _BYTES_PER_ROW = 48
 _BYTES_PER_COLUMN = 8
+# A broadcast join makes all of a row's matches in the task that holds the row, so it suits only so many of them.
+MAX_BROADCAST_MATCHES = 1_000
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -41,13 +43,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], fans_out: bool = False
+) -> DataFrame:
     """A left equi-join that stays balanced when one key, or null, holds much of either side.
 
-    ``spread_by`` names columns that tell left rows apart. ``right`` is broadcast if it fits the budget.
+    ``spread_by`` names columns that tell left rows apart. ``right`` is broadcast if it fits the budget. If it may
+    repeat keys, pass ``fans_out``; a key with very many rows then rules the broadcast out as well.
     """
     right = checkpoint(right.dropna(subset=list(keys)).withColumn("_serial", F.monotonically_increasing_id()))
-    if fits_broadcast(right):
+    crowded_keys = right.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_MATCHES)
+    if fits_broadcast(right) and (not fans_out or crowded_keys.isEmpty()):
         joined = left.join(F.broadcast(right), list(keys), "left")
     else:
         joined = _salted_left_join(left, right, list(keys), spread_by)
