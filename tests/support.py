@@ -60,3 +60,16 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that Spark ends up running for a result."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_records(frame: DataFrame) -> int:
+    """How many records all shuffles behind a result write."""
+    frame.collect()
+    nodes, n_records = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            n_records += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return n_records

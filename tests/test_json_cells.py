@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import session, write_tables
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, shuffled_records, sql_rows
 from visitmill.fields import PLAIN_COLUMNS
 from visitmill.functions.json_cells import is_json_object
 from visitmill.operators import flatten
@@ -66,8 +66,22 @@ def test_flat_tables_hold_every_leaf_of_every_row(spark, odd_dir, tmp_path):
         assert dict(flat.dtypes)["device.isMobile"] == "boolean"
 
 
-def test_ids_used_as_keys_are_refused_rather_than_cut_short(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(flatten, "MAX_FLAT_COLUMNS", 30)
-    data_dir = write_tables(tmp_path, train_sessions=[session(n, device={f"id{n}": "x"}) for n in range(40)])
+def test_ids_used_as_keys_are_refused_rather_than_cut_short(spark, tmp_path, configure):
+    sessions = [session(n, device={f"id{n}": "x"}) for n in range(40)]
+    data_dir = write_tables(tmp_path, train_sessions=sessions, test_sessions=sessions)
+    configure(flatten.FLAT_COLUMNS_SETTING, 39 + len(PLAIN_COLUMNS))
     with pytest.raises(ValueError, match="too many"):
         json_flatten(spark, data_dir, f"{tmp_path}/out")
+    configure(flatten.FLAT_COLUMNS_SETTING, 40 + len(PLAIN_COLUMNS))
+    assert json_flatten(spark, data_dir, f"{tmp_path}/out").count() == 80
+
+
+def test_discovering_leaves_shuffles_no_more_for_more_rows(spark):
+    cell = F.format_string('{"source": "s%d", "adwordsClickInfo": {"gclId": "click %d"}}', "id", "id")
+
+    def shuffled_for(n_rows):
+        cells = spark.range(n_rows, numPartitions=2).withColumn("object", cell)
+        objects = cells.selectExpr("'train' AS split", "'traffic_source' AS field", "object", "1L AS n_values")
+        return shuffled_records(flatten.summarise_members(objects))
+
+    assert shuffled_for(50) == shuffled_for(5_000) == 2 * 2

@@ -8,14 +8,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmill.fields import JSON_CELLS, LEAVES, PLAIN_COLUMNS, Kind, Leaf
+from visitmill.fields import JSON_CELLS, LEAVES, PLAIN_COLUMNS, SPLITS, Kind, Leaf
 from visitmill.functions import json_cells
 from visitmill.operators.extract import with_leaves
 from visitmill.runtime import checkpoint
 from visitmill.sources.tables import stack_splits
 
-# More fields than this means that ids are being used as keys, and such cells have no flat form.
-MAX_FLAT_COLUMNS = 10_000
+# More fields than this in a split suggest that ids are being used as keys, and such cells have no flat form.
+FLAT_COLUMNS_SETTING = "spark.visitmill.maxFlatColumns"
+DEFAULT_FLAT_COLUMNS = 10_000
+# The levels of nesting that one pass opens. The exports have two.
+LEVELS_PER_PASS = 3
 
 # Fields that the model has no use for even though they vary.
 UNUSED_FIELDS = ("session_id", "traffic_source.campaignCode")
@@ -57,18 +60,14 @@ def _profile_plain(sessions: DataFrame) -> DataFrame:
 def profile_leaves(sessions: DataFrame) -> DataFrame:
     """``profile_fields`` for just the leaves of sessions with a ``split``, without ``n_rows`` and ``is_constant``.
 
-    Sessions repeat the same cells over and over, so each distinct cell is parsed once and weighted by its count. The
-    table is scanned once; every further level of nesting works on the distinct objects that the level above found.
+    Cells are opened and summarised where they are read, so each task shuffles one row per field and no cell. Only
+    objects nested deeper than ``LEVELS_PER_PASS`` go on, each distinct one once, to a further pass.
     """
     cells = ", ".join(f"'{cell}', {cell}" for cell in JSON_CELLS)
-    objects = (
-        sessions.selectExpr("split", f"stack({len(JSON_CELLS)}, {cells}) AS (field, object)")
-        .groupBy("split", "field", "object")
-        .agg(F.count("*").alias("n_values"))
-    )
+    objects = sessions.selectExpr("split", f"stack({len(JSON_CELLS)}, {cells}) AS (field, object)", "1L AS n_values")
     levels = []
     while not levels or not objects.isEmpty():
-        levels.append(checkpoint(_profile_members(objects)))
+        levels.append(checkpoint(summarise_members(objects)))
         objects = levels[-1].where("object IS NOT NULL")
     return (
         reduce(DataFrame.unionByName, levels)
@@ -77,40 +76,49 @@ def profile_leaves(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _profile_members(objects: DataFrame) -> DataFrame:
-    """Open weighted objects: one summary row per leaf path, and one weighted row per distinct nested object."""
-    values = (
-        objects.withColumn("parsed", F.expr(json_cells.parse_members("object")))
-        .selectExpr("*", f"explode({json_cells.content('parsed', 'object')})")
-        .withColumn("type", F.expr(json_cells.json_type("value", "object", ["key"])))
-        .groupBy("split", "field", "key", "value", "type")
-        .agg(F.sum("n_values").alias("weight"))
-    )
+def summarise_members(objects: DataFrame) -> DataFrame:
+    """Open weighted objects: one summary row per leaf path, and one weighted row per object that is still closed."""
+    values = objects.selectExpr("split", "n_values", "field", "object AS value", "'OBJECT' AS type")
+    for _ in range(LEVELS_PER_PASS):
+        values = _open_objects(values)
     return (
         values.withColumn("text", F.expr(json_cells.leaf_text("value", "type")))
-        .groupBy(
-            "split",
-            F.expr("concat(field, '.', key)").alias("field"),
-            F.expr("IF(type = 'OBJECT', value, NULL)").alias("object"),
-        )
+        .groupBy("split", "field", F.expr("IF(type = 'OBJECT', value, NULL)").alias("object"))
         .agg(
-            F.expr("IF(every(IF(text IS NULL, NULL, type = 'BOOLEAN')), 'boolean', 'text')").alias("kind"),
-            F.expr("sum(IF(value IS NULL, 0, weight))").alias("n_values"),
+            # With a set among the aggregates Spark groups by hashing. For the texts alone it would sort every value.
+            F.expr("IF(collect_set(IF(text IS NULL, NULL, type)) = array('BOOLEAN'), 'boolean', 'text')").alias("kind"),
+            F.expr("sum(IF(value IS NULL, 0, n_values))").alias("n_values"),
             F.min("text").alias("min_text"),
             F.max("text").alias("max_text"),
         )
     )
 
 
+def _open_objects(values: DataFrame) -> DataFrame:
+    """Replace each object by its members, and pass other values on."""
+    members = f"transform(array({json_cells.parse_members('value')}), one -> {json_cells.content('one', 'value')})[0]"
+    opened = values.selectExpr("*", f"explode(IF(type = 'OBJECT', {members}, map('', value))) AS (key, member)")
+    return opened.selectExpr(
+        "split",
+        "n_values",
+        "IF(type = 'OBJECT', concat(field, '.', key), field) AS field",
+        "member AS value",
+        f"IF(type = 'OBJECT', {json_cells.json_type('member', 'value', ['key'])}, type) AS type",
+    )
+
+
 def fields_by_split(profile: DataFrame) -> Mapping[str, list[Field]]:
-    """The schema of each split's flat table, read from ``profile_fields`` or ``profile_leaves``."""
+    """The schema of each split's flat table, read from ``profile_fields`` or ``profile_leaves``.
+
+    A split with more fields than ``FLAT_COLUMNS_SETTING`` allows is refused; none is ever left out.
+    """
+    max_columns = int(profile.sparkSession.conf.get(FLAT_COLUMNS_SETTING, str(DEFAULT_FLAT_COLUMNS)))
     described = [column for column in ("field", "kind", "is_constant") if column in profile.columns]
-    found = profile.select("split", *described).orderBy("split", "field").take(MAX_FLAT_COLUMNS + 1)
-    if len(found) > MAX_FLAT_COLUMNS:
-        raise ValueError(f"the sessions have more than {MAX_FLAT_COLUMNS} fields, too many for a flat table")
     fields = defaultdict(list)
-    for split, *field in found:
+    for split, *field in profile.select("split", *described).orderBy("field").take(len(SPLITS) * max_columns + 1):
         fields[split].append(Field(*field))
+        if len(fields[split]) > max_columns:
+            raise ValueError(f"the {split} sessions have more than {max_columns} fields, too many for a flat table")
     return fields
 
 

@@ -18,7 +18,7 @@ from visitmill.operators.flatten import (
 )
 from visitmill.runtime import checkpoint
 from visitmill.sources.storage import output_folder, write_table, write_tables
-from visitmill.sources.tables import all_sessions, read_sessions, read_splits, sessions_by_split
+from visitmill.sources.tables import all_sessions, read_sessions, read_splits, sessions_by_split, stack_splits
 
 # The categories, and the id and counters that can be treated as categories too.
 VOCABULARY_COLUMNS = (*CATEGORIES, "visit_id", "bounces", "new_visits", "pageviews")
@@ -27,29 +27,29 @@ VOCABULARY_COLUMNS = (*CATEGORIES, "visit_id", "bounces", "new_visits", "pagevie
 def sessions_clean_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning stage: flat sessions of both splits whose categories share one set of integer codes.
 
-    Writes ``readable_train``, ``encoded_train``, ``encoded_test`` and ``dictionary``. The written sessions leave out
-    the fields that are constant in train or of no use; the returned ones always have the same columns.
+    Writes ``readable_<split>``, ``encoded_<split>`` and ``dictionary``, and goes on from each as written. The written
+    sessions leave out the fields that are constant in train or of no use; the returned ones always have the same
+    columns.
     """
-    fields = fields_by_split(profile_fields(sessions_by_split(spark, data_dir)))
+    folder = output_folder(spark, out_dir, "sessions_clean_encode")
+    fields = fields_by_split(profile_fields({split: read_sessions(spark, data_dir, split) for split in SPLITS}))
     dropped = pruned_paths(fields["train"])
     kept = {split: [field for field in fields[split] if field.path not in dropped] for split in SPLITS}
     other_leaves = undocumented_leaves(kept["train"] + kept["test"])
-
-    flat = flatten_typed(all_sessions(spark, data_dir).drop("session_id"), other_leaves)
-    readable = checkpoint(with_known_revenue(flat))
-    dictionary = build_dictionary(count_categories(readable, CATEGORIES))
-    encoded = checkpoint(Encoder(dictionary).encode(readable, CATEGORIES))
-
     column_of = {leaf.path: column for column, leaf in (LEAVES | other_leaves).items()}
+    columns = {split: ["row_id", *(column_of.get(field.path, field.path) for field in kept[split])] for split in SPLITS}
+    returned = (*SESSION_KEYS, *CATEGORIES, "is_mobile", *COUNTERS, "revenue")
+    is_all_written = set(returned) <= {"split", *columns["train"]} & {"split", "revenue", *columns["test"]}
 
-    def pruned(rows: DataFrame, split: str) -> DataFrame:
-        columns = (quoted(column_of.get(field.path, field.path)) for field in kept[split])
-        return rows.where(F.col("split") == split).select("row_id", *columns)
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        pruned = {f"{name}_{s}": rows.where(F.col("split") == s).select(*map(quoted, columns[s])) for s in SPLITS}
+        stored = stack_splits(dict(zip(SPLITS, write_tables(spark, pruned, folder).values())))
+        return stored if is_all_written else rows
 
-    tables = {f"encoded_{split}": pruned(encoded, split) for split in SPLITS}
-    tables |= {"readable_train": pruned(readable, "train"), "dictionary": dictionary}
-    write_tables(spark, tables, output_folder(spark, out_dir, "sessions_clean_encode"))
-    return encoded.selectExpr(*SESSION_KEYS, *CATEGORIES, "is_mobile", *COUNTERS, "revenue")
+    flat = flatten_typed(all_sessions(spark, data_dir).drop("session_id"), other_leaves)
+    readable = written(with_known_revenue(flat), "readable")
+    dictionary = write_table(build_dictionary(count_categories(readable, CATEGORIES)), f"{folder}/dictionary")
+    return written(Encoder(dictionary).encode(readable, CATEGORIES), "encoded").selectExpr(*returned)
 
 
 def drop_constant_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def sessions_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = No
     encoder = Encoder(build_dictionary(count_categories(reports, MEASURES)))
     # Joining before flattening lets the join look for hot keys without parsing any JSON.
     enriched = attach_coded_report(all_sessions(spark, data_dir), reports, encoder)
-    leaves = fields_by_split(profile_leaves(read_splits(spark, data_dir, "sessions")))
+    leaves = fields_by_split(profile_leaves(all_sessions(spark, data_dir)))
     flat = flatten_typed(enriched, undocumented_leaves(chain(*leaves.values())))
     stored = write_splits(flat, output_folder(spark, out_dir, "sessions_enrich"), "enriched")
     return stored.select("split", *ENRICHED_COLUMNS)

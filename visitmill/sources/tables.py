@@ -52,9 +52,9 @@ def sessions_by_split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def stack_splits(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all splits in one table, with the split's name as the first column."""
+    """The rows of all splits in one table, with the split's name first. Columns that a split lacks are null."""
     labelled = [rows.select(F.lit(split).alias("split"), "*") for split, rows in tables.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
 
 
 def read_splits(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
