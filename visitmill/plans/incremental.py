@@ -1,7 +1,8 @@
 """Keeping stored tables current when sessions arrive late, are corrected, or bring new category values.
 
 Each job builds its table from the train sessions unless ``out_dir`` already holds it, and then applies the change.
-Running a job again, also after it was stopped midway, leaves the same table.
+Running a job again, also after it was stopped midway, leaves the same table. Late sessions may come in any number of
+deliveries and in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,20 @@ def latest_per_visit(sessions: DataFrame) -> DataFrame:
 
 
 def merge_sessions(table: KeyedTable, late: DataFrame) -> None:
-    """Let late rows replace stored ones whole. ``change`` records whether the first load had the visit."""
+    """Let late rows replace stored ones whole, unless those are late rows with a higher ``row_id``.
+
+    ``change`` records whether the first load had the visit.
+    """
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        loaded = stored.where(F.col("change") != "inserted").select(*VISIT_KEY, F.lit("updated").alias("_change"))
-        labelled = arrived.join(loaded, list(VISIT_KEY), "left").withColumn("change", F.coalesce("_change", "change"))
-        return table.without_keys_of(stored, arrived).unionByName(labelled.drop("_change"))
+        earlier = stored.selectExpr(*VISIT_KEY, "change AS _change", "row_id AS _row_id")
+        newer = checkpoint(
+            arrived.join(earlier, list(VISIT_KEY), "left")
+            .where("_change IS NULL OR _change = 'kept' OR _row_id <= row_id")
+            .withColumn("change", F.expr("IF(_change != 'inserted', 'updated', 'inserted')"))
+            .drop("_change", "_row_id")
+        )
+        return table.without_keys_of(stored, newer).unionByName(newer)
 
     table.merge(latest_per_visit(late).withColumn("change", F.lit("inserted")), combine)
 
@@ -90,18 +99,22 @@ def current_daily_totals(sessions: DataFrame) -> DataFrame:
 def daily_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute the days of the stored ``daily_totals`` that late sessions touch, and return the whole series.
 
-    A touched day is rebuilt from its train and late rows, so the late table must hold all that came for that day.
+    Every delivery is first merged into the stored ``late_sessions``. A touched day is rebuilt from those and its train
+    rows, and ``revenue_change`` compares it with the train rows alone.
     """
+    folder = output_folder(spark, out_dir, "daily_totals_refresh")
     train = read_sessions(spark, data_dir).withColumn("is_late", F.lit(False))
-    late = read_table(spark, data_dir, "late_sessions").withColumn("is_late", F.lit(True))
-    table = table_by_month(f"{output_folder(spark, out_dir, 'daily_totals_refresh')}/daily_totals", "day")
+    table = table_by_month(f"{folder}/daily_totals", "day")
     if not table.is_created(spark):
         table.create(current_daily_totals(train).drop("revenue_before"))
-
-    # At most one value per calendar day. As literals they reach the scan, which then skips the other days.
-    late_days = with_fields(late, "day").dropna(subset=["session_id", "day"]).select("visit_date").distinct()
-    on_late_days = F.col("visit_date").isin([row.visit_date for row in late_days.collect()])
-    refreshed = checkpoint(current_daily_totals(train.where(on_late_days).unionByName(late)))
+    delivery, deliveries = read_table(spark, data_dir, "late_sessions"), session_table(f"{folder}/late_sessions")
+    merge_sessions(deliveries, delivery)
+
+    # At most one value per calendar day. As literals they reach the scans, which then skip the other days.
+    dated = with_fields(delivery, "day").dropna(subset=["session_id", "day"])
+    days = [row.visit_date for row in dated.select("visit_date").distinct().collect()]
+    late = deliveries.read(spark, SESSION_SCHEMA, days).withColumn("is_late", F.lit(True))
+    refreshed = checkpoint(current_daily_totals(train.where(F.col("visit_date").isin(days)).unionByName(late)))
     table.upsert(refreshed.drop("revenue_before"))
 
     changes = refreshed.selectExpr("day", "revenue - revenue_before AS revenue_change", "true AS touched")
