@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql, rows_of
 from visitmill.plans import incremental
 from visitmill.runtime import summary_frame
@@ -22,7 +23,7 @@ def interrupt_next_publish(monkeypatch):
     write = KeyedTable._write
 
     def failing_write(table, placed, overwrite):
-        if overwrite == "static":
+        if overwrite == "static" or table.path.endswith("late_sessions"):
             return write(table, placed, overwrite)
         monkeypatch.setattr(KeyedTable, "_write", write)
         write(table, placed.limit(1), overwrite)
@@ -48,6 +49,16 @@ def test_an_interrupted_merge_can_be_rerun_and_repeated(spark, odd_dir, tmp_path
     assert set(Path(tmp_path, untouched).iterdir()) == files
 
 
+@pytest.mark.parametrize("order", [(2, 0, 1, 0), (1, 2, 2, 0)])
+@pytest.mark.parametrize("job", [incremental.sessions_upsert, incremental.daily_totals_refresh])
+def test_deliveries_in_any_order_give_the_tables_of_one_merge(spark, odd_dir, tmp_path, job, order):
+    tables = odd_tables()
+    for run, part in enumerate(order):
+        delivery = write_tables(tmp_path / str(run), **tables | {"late_sessions": tables["late_sessions"][part::3]})
+        stored = job(spark, delivery, f"{tmp_path}/out").drop("revenue_change", "touched")
+    assert_matches_sql(stored, odd_dir, f"SELECT {', '.join(stored.columns)} FROM ({STATEMENTS[job.__name__]})")
+
+
 def test_sessions_without_a_key_are_set_aside(spark, odd_dir, tmp_path):
     incremental.sessions_upsert(spark, odd_dir, str(tmp_path))
     for source in ("train", "late"):
@@ -64,19 +75,31 @@ def test_replays_and_interruptions_do_not_change_running_totals(spark, tmp_path,
     interrupt_next_publish(monkeypatch)
     with pytest.raises(InterruptedError):
         totals.record(summary_frame(spark, zip(days[1:], [10, 20]), schema), 1)
+    assert rows_of(totals.read(spark)) == list(zip(days, [1, 12 if combine is F.sum else 10, 20]))
     totals.record(summary_frame(spark, [(days[1], 100)], schema), 2)
-    assert rows_of(totals.settle(spark)) == list(zip(days, expected))
+    assert rows_of(totals.read(spark)) == list(zip(days, expected))
+
 
+def test_totals_are_current_after_every_batch_without_rewriting_the_base(spark, tmp_path):
+    def opened():
+        return running_totals.RunningTotals(table_by_hash(f"{tmp_path}/totals", "id", 2), "id bigint, n bigint", F.sum)
 
-def test_small_batches_do_not_each_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(running_totals, "SMALL_TABLE_BYTES", 0)
-    totals = running_totals.RunningTotals(table_by_hash(f"{tmp_path}/totals", "id", 2), "id bigint, n bigint", F.sum)
-    totals.record(spark.range(50_000).selectExpr("id", "1L AS n"), 0)
+    def ones(n_ids):
+        return spark.range(n_ids, numPartitions=1).selectExpr("id", "1L AS n")
+
+    totals = opened()
+    totals.record(ones(50_000), 0)
     files = set(tmp_path.glob("totals/*/*"))
-    for batch_id in (1, 2):
-        totals.record(spark.range(10).selectExpr("id", "1L AS n"), batch_id)
+    for batch_id in (1, 2, 2):
+        totals.record(ones(10), batch_id)
+        assert rows_of(opened().read(spark).groupBy("n").count()) == [(1, 49_990), (batch_id + 1, 10)]
     assert set(tmp_path.glob("totals/*/*")) == files
-    assert rows_of(totals.settle(spark).groupBy("n").count()) == [(1, 49_990), (3, 10)]
+
+    totals.compact(spark)
+    assert not list(tmp_path.glob("totals_changes/[0-9]*"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/totals").groupBy("n").count()) == [(1, 49_990), (3, 10)]
+    opened().record(ones(10), 2)
+    assert rows_of(opened().read(spark).groupBy("n").count()) == [(1, 49_990), (3, 10)]
 
 
 def test_extending_a_dictionary_again_adds_nothing(spark, odd_dir, tmp_path):

@@ -1,12 +1,15 @@
 """The modelling and explanation jobs on a made-up shop where long visits buy."""
 
 import json
+import random
+from datetime import date, timedelta
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tests.odd_tables import session, shop_tables, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
@@ -45,6 +48,113 @@ def unlabelled(features):
     return features[features.split == "test"]
 
 
+@pytest.fixture(scope="module")
+def plain_errors(spark, shop_dir):
+    """The mean training and validation error of one plain cross-validation."""
+    return modelling.cross_validate(spark, shop_dir, TINY).selectExpr("avg(train_rmse)", "avg(valid_rmse)").first()
+
+
+@pytest.fixture(scope="module")
+def model_dir(spark, shop_dir, tmp_path_factory):
+    return modelling.stopped_model(spark, shop_dir, str(tmp_path_factory.mktemp("model")), SMALL)
+
+
+@pytest.fixture
+def no_fitting(model_dir, monkeypatch):
+    monkeypatch.delattr("visitmill.models.boosting.fit")
+
+
+def test_at_the_default_settings_boosting_ends_by_patience_and_beats_the_mean(spark, shop_dir, train):
+    curve = sorted(modelling.early_stopping(spark, shop_dir).collect())
+    (best,) = (row for row in curve if row.is_best)
+    assert (best.round_limit, curve[-1].round_no) == (10_000, best.round_no + 100)
+    assert best.valid_rmse < 0.8 * train.label.tail(best.n_valid).std(ddof=0)
+
+
+@pytest.mark.usefixtures("no_fitting")
+def test_a_new_text_that_sorts_first_changes_no_saved_prediction(spark, shop_dir, model_dir, tmp_path):
+    tables = shop_tables()
+    tables["test_sessions"].append(session(10**7, device={"browser": "!"}))
+    tables["test_report"].append({"client_id": "1.x", "report_revenue": "!"})
+    scored = modelling.gbt_predict(spark, write_tables(tmp_path, **tables), model_dir=model_dir)
+    as_fitted = RevenueModel.load(spark, f"{model_dir}/model").score(modelling.build_features(spark, shop_dir).test)
+    assert rows_of(scored.where(scored.row_id != 10**7)) == rows_of(as_fitted.select(*scored.columns))
+
+
+@pytest.mark.usefixtures("no_fitting")
+def test_late_sessions_are_scored_with_the_saved_codes(spark, model_dir, train, tmp_path):
+    long_visit = {"pageviews": "35", "hits": "35"}
+    late = [
+        session(1, totals={"pageviews": "1", "hits": "1"}, full_visitor_id=None),
+        session(2, totals=long_visit),
+        session(3, totals=long_visit | {"transactionRevenue": "5"}),
+        session(4, geo_network={"networkDomain": "new"}, device={"browser": "!"}, traffic_source={"referralPath": "!"}),
+    ]
+    data_dir = write_tables(tmp_path, late_sessions=late, train_report=[{"client_id": "1.4"}] * 2)
+    short, long, paid, novel = sorted(modelling.saved_model_score(spark, data_dir, model_dir=model_dir).collect())
+    assert short[:5] == (1, None, 1, 0, train[train.row_id == 1000].network_domain.iloc[0])
+    assert novel[:5] == (4, "007", 2, 2, None)
+    assert short.prediction < long.prediction == paid.prediction
+
+
+@pytest.mark.usefixtures("no_fitting")
+def test_a_saved_model_is_explained_without_refitting(spark, shop_dir, model_dir, train):
+    sets = explanation.saved_model_explain(spark, shop_dir, model_dir=model_dir).toPandas().set_index("feature_set")
+    assert dict(sets.n_features) == {"device": 4, "place": 7, "traffic": 12, "report": 6, "calendar": 7, "activity": 7}
+    assert set(sets.n_rows) == {len(train)}
+    assert set(sets.drop_mean.nlargest(2).index) == {"activity", "report"}
+    assert (sets.drop_mean[sets.n_splits == 0] == 0).all()
+    splits = explanation.split_importance(spark, shop_dir, model_dir=model_dir).collect()
+    assert sum(row.n_splits for row in splits) == sets.n_splits.sum()
+    singly = explanation.permutation_importance(spark, shop_dir, model_dir=model_dir).first()
+    assert singly.base_r2 == pytest.approx(sets.base_r2.iloc[0])
+
+
+def test_forward_validation_learns_only_from_earlier_months(spark, tmp_path):
+    def validated(name, last_revenue):
+        revenues = {20240315: last_revenue, 20240101: "9", 20231231: "9", 20240230: "9"}
+        sessions = [
+            session(100 * part + n, visit_date=day, totals={"hits": str(n % 2), "transactionRevenue": paid * (n % 2)})
+            for part, (day, paid) in enumerate(revenues.items())
+            for n in range(60 + 10 * part)
+        ]
+        data_dir = write_tables(tmp_path / name, train_sessions=sessions)
+        return sorted(modelling.forward_validate(spark, data_dir, TINY).collect())
+
+    (january, march), (same_january, other_march) = validated("steady", "9"), validated("boom", "999")
+    assert (january[:3], march[:3]) == ((date(2024, 1, 1), 80, 70), (date(2024, 3, 1), 150, 60))
+    assert (march.valid_rmse, march.baseline_rmse) == pytest.approx((0, np.log(10) / 2))
+    assert january == same_january
+    assert other_march.valid_rmse > 1
+
+
+def test_the_value_forecast_finds_returning_buyers_from_their_past_alone(spark, tmp_path):
+    rng, cut_off = random.Random(4), date(2024, 5, 1)
+    sessions = [
+        session(
+            row_id,
+            full_visitor_id=str(visitor := rng.randrange(150)),
+            visit_date=int(f"{cut_off + timedelta(rng.randrange(-270, 100)):%Y%m%d}"),
+            totals={"transactionRevenue": "5000000" if rng.random() < (0.5 if visitor < 30 else 0.01) else None},
+        )
+        for row_id in range(1500)
+    ]
+
+    def forecast(name, rows):
+        result = modelling.visitor_value_forecast(spark, write_tables(tmp_path / name, train_sessions=rows))
+        return result.toPandas().set_index("full_visitor_id").sort_index()
+
+    past = [row for row in sessions if row["visit_date"] < 20240501]
+    whole, blind = forecast("whole", sessions), forecast("past", past)
+    assert list(whole.predicted_log_revenue) == pytest.approx(list(blind.predicted_log_revenue))
+    assert whole.n_past_sessions.sum() == len(past)
+    in_horizon = [row for row in sessions if 20240501 <= row["visit_date"] <= 20240731 and "5" in row["totals"]]
+    assert np.expm1(whole.actual_log_revenue).sum() == pytest.approx(5e6 * len(in_horizon))
+    predicted, bought = whole.predicted_log_revenue.to_numpy(), whole.actual_log_revenue > 0
+    assert (predicted[bought, None] > predicted[~bought]).mean() > 0.75
+    assert forecast("nothing", []).empty
+
+
 def test_the_fitted_model_explains_its_rows(spark, shop_dir, train, tmp_path):
     fitted = modelling.gbt_fit(spark, shop_dir, str(tmp_path), SMALL).toPandas().sort_values("row_id")
     assert list(fitted.row_id) == list(train.row_id)
@@ -133,29 +243,32 @@ def test_shuffling_finds_the_planted_features(spark, shop_dir):
     assert {"pageviews", "report_revenue"} < set(drops.nlargest(3).index)
 
 
-def test_refitting_without_the_signal_costs_accuracy(spark, shop_dir):
+def test_refitting_without_the_signal_costs_accuracy(spark, shop_dir, plain_errors):
     errors = {row.shuffled: row for row in explanation.permutation_refit_pair(spark, shop_dir, TINY).collect()}
     assert {name: row.n_fits for name, row in errors.items()} == {"none": 5, "hits+pageviews": 15}
     assert errors["none"].train_change == 0 < errors["hits+pageviews"].train_change
+    assert (errors["none"].train_rmse, errors["none"].valid_rmse) == pytest.approx(tuple(plain_errors))
 
 
 def test_refitting_tells_signal_from_noise(spark, shop_dir):
-    result = explanation.permutation_refit(spark, shop_dir, TINY, repeats=1).collect()
+    result = explanation.permutation_refit(spark, shop_dir, TINY, repeats=1, columns=("browser", "pageviews")).collect()
     change = {row.shuffled: row.train_change for row in result}
-    assert change.keys() == {"none", "visit_number", "pageviews", "hits"}
-    assert change["pageviews"] > abs(change["visit_number"])
+    assert change.keys() == {"none", "browser", "pageviews"}
+    assert change["pageviews"] > abs(change["browser"])
 
 
-def test_the_explanation_covers_every_feature_and_the_pair(spark, shop_dir, tmp_path):
+def test_the_explanation_covers_every_feature_and_the_pair(spark, shop_dir, plain_errors, tmp_path):
     report = explanation.model_explain_report(spark, shop_dir, str(tmp_path), TINY, repeats=1)
     rows = {row.feature: row for row in report.collect()}
     pair = rows.pop("hits+pageviews")
     assert (pair.n_splits, pair.r2_drop) == (None, None)
-    assert pair.refit_rmse > pair.unshuffled_rmse
+    assert pair.refit_rmse > pair.unshuffled_rmse == pytest.approx(plain_errors[0])
     assert rows.keys() == set(FEATURES)
     assert {name for name, row in rows.items() if row.refit_rmse} == {"visit_number", "pageviews", "hits"}
     assert all(row.r2_drop == 0 for row in rows.values() if row.n_splits == 0)
     assert rows["pageviews"].r2_drop > 0
+    signal, noise = (rows[name].refit_rmse - pair.unshuffled_rmse for name in ("pageviews", "visit_number"))
+    assert signal > abs(noise)
 
 
 def test_the_reports_gain_comes_from_its_leak(spark, shop_dir):

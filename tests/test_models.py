@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of
+from visitmill.models import boosting, training_set
 from visitmill.models.boosting import RevenueModel, apply_patience
-from visitmill.models.importance import shuffle_importance
+from visitmill.models.importance import set_importance, shuffle_importance
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
 from visitmill.models.validation import fit_folds, fit_holdout, score_with_mean
@@ -38,6 +39,13 @@ def error_of(scored):
     return rmse([row.prediction - row.label for row in scored.collect()])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_partitions():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training_set, "MIN_PARTITION_ROWS", 200)
+        yield
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return TrainingSet.contiguous(summary_frame(spark, planted_rows(), SCHEMA), FEATURES)
@@ -70,9 +78,22 @@ def test_boosting_stops_early_and_the_kept_trees_survive_saving(spark, training,
     assert error_of(reloaded.score(training.rows.where("fold < 4"))) == pytest.approx(stopped.train_rmse)
 
 
-def test_boosting_goes_on_while_validation_gains(training):
+def test_boosting_goes_on_while_validation_gains_and_grows_no_tree_twice(training, monkeypatch):
+    blocks, fit = [], boosting.fit
+    monkeypatch.setattr(boosting, "fit", lambda *arguments: blocks.append(fit(*arguments)) or blocks[-1])
     stopped = fit_holdout(training, BoostingSettings(round_limit=5, patience=1, max_leaves=2, feature_share=1.0))
-    assert stopped.best_round == len(stopped.train_curve) == 5
+    assert stopped.best_round == len(stopped.train_curve) == sum(block.n_trees for block in blocks) == 5
+    assert len(blocks) > 1
+    assert error_of(stopped.model.score(training.rows.where("fold = 4"))) == pytest.approx(stopped.valid_rmse)
+    assert error_of(stopped.model.score(training.rows.where("fold < 4"))) == pytest.approx(stopped.train_rmse)
+
+
+def test_folds_are_equal_even_where_one_session_spans_several(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 100)
+    rows = planted_rows()[:202]
+    folded = TrainingSet.contiguous(summary_frame(spark, rows + rows[50:51] * 400, SCHEMA), FEATURES).rows
+    assert [row.fold for row in folded.orderBy("row_id", "fold").collect()] == sorted(n % 5 for n in range(602))
+    assert max(folded.rdd.glom().map(len).collect()) < 200
 
 
 def test_the_model_depends_on_the_seed_and_not_on_the_layout(spark, training, model):
@@ -120,6 +141,16 @@ def test_shuffle_importance_equals_rescoring_the_shuffled_table(training, model)
         assert importance.drops[feature][1] == pytest.approx(importance.base_r2 - r2(shuffled), abs=1e-9)
 
 
+def test_a_set_of_one_feature_matters_as_much_as_that_feature(training, model):
+    sets = {"alone": ["gappy"], "with the signal": ["gappy", "signal"], "unused": ["fixed"]}
+    by_set, by_feature = set_importance(model, training, sets, 2, 9), shuffle_importance(model, training, 2, 9)
+    assert by_set.drops["alone"] == pytest.approx(by_feature.drops["gappy"], abs=1e-9)
+    assert by_set.mean("with the signal") == pytest.approx(by_feature.mean("signal"), rel=0.2)
+    assert by_set.drops["unused"] == [0, 0]
+    with pytest.raises(ValueError, match="no features"):
+        set_importance(model, training, {"typo": ["signl"]}, 2, 9)
+
+
 def test_shuffled_columns_keep_their_values_and_move_independently(training):
     twins = replace(training, rows=training.rows.withColumn("noise", training.rows.signal))
     before, after = (

@@ -44,6 +44,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
             "type": lambda text: replace(default, **json.loads(text)),
             "help": f"a JSON object of the settings to change in {default}",
         }
+    elif isinstance(default, dict):
+        form = {"type": json.loads, "help": "a JSON object"}
     elif isinstance(default, tuple):
         form = {"nargs": "*"}
     else:

@@ -5,18 +5,22 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from math import sqrt
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import feature_vector
-from visitmill.runtime import shared_folder
+from visitmill.runtime import checkpoint, shared_folder
 from visitmill.sources.storage import read_text, write_text
 
+# A block runs this many times the patience past the best tree so far, so that a small gain needs no further block.
+_BLOCK_MARGIN = 1.25
+
 
 class Nodes(NamedTuple):
     """An ensemble's nodes as parallel arrays. A leaf has feature -1 and is its own left and right child."""
@@ -78,24 +82,41 @@ class RevenueModel:
 
     def first_trees(self, n_trees: int) -> "RevenueModel":
         """The model as it stood after ``n_trees`` trees."""
-        if n_trees >= self.n_trees:
-            return self
-        # PySpark does not wrap the model's constructor, and the only other way is to train all over again.
-        gateway, fitted = SparkSession.active().sparkContext._gateway, self.trees._java_obj
-        regression = gateway.jvm.org.apache.spark.ml.regression
-        trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
-        gateway.jvm.System.arraycopy(fitted.trees(), 0, trees, 0, n_trees)
-        weights = gateway.jvm.java.util.Arrays.copyOf(fitted.treeWeights(), n_trees)
-        shorter = regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
-        return replace(self, trees=GBTRegressionModel(shorter))
+        return self if n_trees >= self.n_trees else self._assembled([self], self.trees.treeWeights[:n_trees])
+
+    def with_first_tree_shrunk(self) -> "RevenueModel":
+        """The same trees with the first, which MLlib takes whole, at the learning rate like the others."""
+        return self._assembled([self], [self.settings.learning_rate, *self.trees.treeWeights[1:]])
+
+    def followed_by(self, other: "RevenueModel") -> "RevenueModel":
+        """The model that predicts the sum of this one and ``other``."""
+        return self._assembled([self, other], [*self.trees.treeWeights, *other.trees.treeWeights])
+
+    def _assembled(self, parts: Sequence["RevenueModel"], weights: Sequence[float]) -> "RevenueModel":
+        """A model of the leading trees of ``parts``, one per weight. PySpark does not wrap the constructor."""
+        gateway, fitted = SparkContext.getOrCreate()._gateway, self.trees._java_obj
+        regression, filled = gateway.jvm.org.apache.spark.ml.regression, 0
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weights))
+        for part in parts:
+            n_taken = min(part.n_trees, len(weights) - filled)
+            gateway.jvm.System.arraycopy(part.trees._java_obj.trees(), 0, trees, filled, n_taken)
+            filled += n_taken
+        java_weights = self.trees._new_java_array(list(map(float, weights)), gateway.jvm.double)
+        assembled = regression.GBTRegressionModel(fitted.uid(), trees, java_weights, fitted.numFeatures())
+        return replace(self, trees=GBTRegressionModel(assembled))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees, settings and feature names in ``folder``."""
-        write_text(spark, f"{folder}/model.json", "")
+        self.mark_unsaved(spark, folder)
         self.trees.write().overwrite().save(f"{folder}/trees")
         description = {"features": self.features, "settings": asdict(self.settings)}
         write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
+    @staticmethod
+    def mark_unsaved(spark: SparkSession, folder: str) -> None:
+        """Keep an earlier model in ``folder`` from being loaded while it is being replaced."""
+        write_text(spark, f"{folder}/model.json", "")
+
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether ``save`` has run to its end in ``folder``."""
@@ -175,15 +196,22 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Boost until validation stops gaining, and keep the trees up to the best one.
 
-    MLlib has no patience and cannot continue a fit. So the number of trees is doubled until the rule fires, which
-    keeps the work proportional to the trees needed rather than to the limit.
+    MLlib has no patience, so the trees are grown in blocks, each as long as the rule needs at the least. A block is
+    fitted to what the earlier ones leave unexplained, and no tree is grown twice.
     """
-    n_trees = settings.patience
-    while True:
-        n_trees = min(2 * n_trees, settings.round_limit)
-        model = fit(train, features, replace(settings, round_limit=n_trees))
-        valid_curve = model.rmse_by_round(valid)
-        best_round, last_round = apply_patience(valid_curve, settings.patience)
-        if last_round - best_round >= settings.patience or n_trees == settings.round_limit:
-            kept = replace(model.first_trees(best_round), settings=settings)
-            return StoppedFit(kept, model.rmse_by_round(train)[:last_round], valid_curve[:last_round])
+    model, train_curve, valid_curve, stop = None, [], [], Stop(0, 0)
+    while stop.last_round - stop.best_round < settings.patience and stop.last_round < settings.round_limit:
+        block_end = min(stop.best_round + ceil(_BLOCK_MARGIN * settings.patience), settings.round_limit)
+        # Each of MLlib's many small jobs ships its input's lineage, which must not hold all the earlier trees.
+        rest = checkpoint(_unexplained(train, model)) if model else train
+        block = fit(rest, features, replace(settings, round_limit=block_end - stop.last_round))
+        block = block.with_first_tree_shrunk() if model else block
+        train_curve += block.rmse_by_round(rest)
+        valid_curve += block.rmse_by_round(_unexplained(valid, model) if model else valid)
+        model, stop = model.followed_by(block) if model else block, apply_patience(valid_curve, settings.patience)
+    kept = replace(model.first_trees(stop.best_round), settings=settings)
+    return StoppedFit(kept, train_curve[: stop.last_round], valid_curve[: stop.last_round])
+
+
+def _unexplained(matrix: DataFrame, model: RevenueModel) -> DataFrame:
+    return model.trees.transform(matrix).selectExpr("label - prediction AS label", "features")

@@ -1,5 +1,7 @@
 """A learned buying score: the probability that a session ends in a purchase."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -14,6 +16,8 @@ CATEGORIES = ("channel_grouping", "device_category", "operating_system", "sub_co
 COUNTS = ("hits", "pageviews", "bounces", "new_visits", "visit_number")
 N_HASHED_FEATURES = 1 << 12
 
+_UNTIL_CONVERGED = (1 << 31) - 1
+
 
 def purchase_examples(sessions: DataFrame) -> DataFrame:
     """Each raw session's ids, whether it ``bought``, its categories, and its counts on the log scale."""
@@ -26,14 +30,18 @@ def purchase_examples(sessions: DataFrame) -> DataFrame:
     )
 
 
-def fit_purchase_model(examples: DataFrame, penalty: float = 1e-4, max_iterations: int = 30) -> PipelineModel:
-    """Fit a logistic regression, whose probabilities are calibrated even though few sessions buy.
+def fit_purchase_model(
+    examples: DataFrame, inputs: Sequence[str] = (*CATEGORIES, *COUNTS), penalty: float = 1e-4, tolerance: float = 1e-6
+) -> PipelineModel:
+    """Fit a logistic regression until it converges. Its probabilities are calibrated even though few examples buy.
 
     Categories are hashed, so the model needs no dictionary and takes unseen values in its stride. Features are not
     standardised, which lets the penalty pull rare categories towards no effect.
     """
-    hasher = FeatureHasher(inputCols=[*CATEGORIES, *COUNTS], outputCol="features", numFeatures=N_HASHED_FEATURES)
-    learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=max_iterations)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=N_HASHED_FEATURES)
+    learner = LogisticRegression(
+        family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=_UNTIL_CONVERGED
+    )
     return Pipeline(stages=[hasher, learner]).fit(examples.withColumn("label", F.col("bought").cast("double")))
 
 

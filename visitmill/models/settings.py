@@ -19,7 +19,7 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     row_share: float = 0.876
     feature_share: float = 0.85
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -27,8 +27,4 @@ class BoostingSettings:
             raise ValueError("round_limit, patience and min_leaf_rows must be at least 1, and max_leaves at least 2")
 
 
-# What the jobs use unless told otherwise, by how many models they fit. MLlib takes the first tree at full weight,
-# so a short ensemble already has most of the accuracy, while every further tree costs a pass per level.
-ONE_FIT = BoostingSettings(round_limit=20)
-FIVE_FITS = BoostingSettings(round_limit=8)
-MANY_FITS = BoostingSettings(round_limit=3)
+DEFAULT_SETTINGS = BoostingSettings()

@@ -9,7 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.operators.ordering import run_number, run_starts, with_position, with_random_position
+from visitmill.functions.measures import total
+from visitmill.operators.ordering import (
+    extent_of,
+    numbered_as_laid_out,
+    run_starts,
+    values_at_ranks,
+    with_random_position,
+)
 from visitmill.runtime import cached, checkpoint
 
 N_FOLDS = 5
@@ -19,8 +26,8 @@ MISSING_FEATURE = -1.0
 
 # Row sampling follows the partitions, so their number depends on the rows alone and never on the cluster.
 # Partitions stay small until there are enough to fill a cluster, and then grow before their number does.
-MIN_PARTITIONS, AMPLE_PARTITIONS = 4, 4_000
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 100_000, 3_000_000
+AMPLE_PARTITIONS = 4_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 20_000, 3_000_000
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -34,9 +41,41 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features))
 
 
+def _n_partitions(n_rows: int) -> int:
+    return max(1, min(n_rows // MIN_PARTITION_ROWS, AMPLE_PARTITIONS), ceil(n_rows / MAX_PARTITION_ROWS))
+
+
+def _lay_out(rows: DataFrame, features: Sequence[str], n_folds: int) -> tuple[DataFrame, int]:
+    """Shuffle the rows once into partitions that depend only on their content, store and number them, and count."""
+    rows = rows.withColumn("_content", F.xxhash64("row_id", feature_array(features)))
+    n_rows, most_copies = rows.groupBy("_content").count().agg(total("count"), F.max("count")).first()
+    if n_rows < n_folds:
+        raise ValueError(f"{n_rows} labelled rows are too few for {n_folds} folds")
+    # Only their place in the input tells identical rows apart. It counts if there are too many of them for one task.
+    spread = [F.monotonically_increasing_id()] if most_copies > MAX_PARTITION_ROWS else []
+    dealt = rows.repartition(_n_partitions(n_rows), "_content", *spread).sortWithinPartitions("row_id", "_content")
+    return numbered_as_laid_out(dealt.drop("_content"))
+
+
+def _consecutive_fold(rows: DataFrame, n_rows: int, n_folds: int) -> Column:
+    """The fold by ``row_id``. The rows of a session that the report multiplies are split by position at a cut."""
+    starts = run_starts(n_rows, n_folds)
+    cut_ids = values_at_ranks(rows, {"row_id": starts}, {"row_id": extent_of(rows, "row_id")}).values()
+    counts_below = rows.agg(*(F.count_if(F.col("row_id") < cut_id) for cut_id in cut_ids)).first()
+    fold = F.lit(0)
+    for start, cut_id, n_below in zip(starts, cut_ids, counts_below):
+        cut_position = 0
+        if start > n_below:
+            tied = rows.where(F.col("row_id") == cut_id)
+            extents = {"position": extent_of(tied, "position")}
+            (cut_position,) = values_at_ranks(tied, {"position": [start - n_below]}, extents).values()
+        fold += F.expr(f"IF(row_id > {cut_id}L OR (row_id = {cut_id}L AND position >= {cut_position}L), 1, 0)")
+    return fold
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature rows with a ``label``, a gapless ``position`` in ``row_id`` order and a ``fold``."""
+    """Stored feature rows with a ``label``, a gapless ``position`` and a ``fold``. Every fold spans all partitions."""
 
     rows: DataFrame
     n_rows: int
@@ -45,49 +84,46 @@ class TrainingSet:
 
     @classmethod
     def contiguous(cls, rows: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS) -> "TrainingSet":
-        """Cut the rows into equal consecutive folds, so that the last fold is also the usual hold-out."""
-        # A session that the report multiplies repeats its row_id. Its rows are ordered by content, and identical
-        # ones by a serial number that lets them span several tasks.
-        stored = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        numbered, n_rows = with_position(stored, ["row_id", F.xxhash64(feature_array(features)), "_serial"])
-        if n_rows < n_folds:
-            raise ValueError(f"{n_rows} labelled rows are too few for {n_folds} folds")
-        folded = numbered.drop("_serial").withColumn("fold", run_number("position", run_starts(n_rows, n_folds)))
+        """Cut the rows into equal folds in ``row_id`` order, so that the last fold is also the usual hold-out."""
+        stored, n_rows = _lay_out(rows, features, n_folds)
+        folded = stored.withColumn("fold", _consecutive_fold(stored, n_rows, n_folds))
         return cls(folded, n_rows, tuple(features), n_folds)
 
-    def folded_by(self, column: str, seed: int) -> "TrainingSet":
-        """Reassign folds by hash, so that all rows with the same value of ``column`` share a fold."""
-        fold = F.pmod(F.xxhash64(F.lit(seed), column), F.lit(self.n_folds)).cast("int")
-        return replace(self, rows=self.rows.withColumn("fold", fold))
+    @classmethod
+    def grouped_by(
+        cls, rows: DataFrame, features: Sequence[str], column: str, seed: int, n_folds: int = N_FOLDS
+    ) -> "TrainingSet":
+        """Assign folds by hash, so that all rows with the same value of ``column`` share a fold."""
+        stored, n_rows = _lay_out(rows, features, n_folds)
+        fold = F.pmod(F.xxhash64(F.lit(seed), column), F.lit(n_folds)).cast("int")
+        return cls(stored.withColumn("fold", fold), n_rows, tuple(features), n_folds)
+
+    @classmethod
+    def unfolded(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
+        """All rows in one fold, for work that holds nothing out or that assigns folds of its own."""
+        return cls.grouped_by(rows, features, "row_id", seed=0, n_folds=1)
 
     def using(self, features: Sequence[str]) -> "TrainingSet":
         """The same rows and folds with only these features."""
         return replace(self, features=tuple(features))
 
+    def by_position(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows`` so that joining them by ``position`` with others like them takes no further shuffle."""
+        return rows.repartition(_n_partitions(self.n_rows), "position").hint("merge")
+
     def with_shuffled(self, columns: Sequence[str], seed: str) -> "TrainingSet":
         """Shuffle each of ``columns`` across all rows by a permutation of its own. Everything else stays."""
-        rows = self.rows
+        rows = self.by_position(self.rows.drop(*columns))
         for column in columns:
             values = self.rows.select(F.col("position").alias("_donor"), column)
             donated = with_random_position(values, "_donor", f"{seed}/{column}").drop("_donor")
-            rows = rows.drop(column).join(donated, "position")
-        return replace(self, rows=rows)
+            rows = rows.join(self.by_position(donated), "position")
+        return replace(self, rows=checkpoint(rows.sortWithinPartitions("position")))
 
     def label_spread(self) -> float:
         """The labels' population standard deviation, which is the error of always predicting their mean."""
         return self.rows.agg(F.stddev_pop("label")).first()[0]
 
-    @property
-    def n_partitions(self) -> int:
-        small = min(self.n_rows // MIN_PARTITION_ROWS, AMPLE_PARTITIONS)
-        return max(MIN_PARTITIONS, small, ceil(self.n_rows / MAX_PARTITION_ROWS))
-
     def matrix(self) -> AbstractContextManager[DataFrame]:
-        """``fold``, ``label`` and ``features``, cached within the block. Every fold spans all partitions."""
-        laid_out = (
-            self.rows.select("position", "fold", "label", feature_array(self.features).alias("values"))
-            .repartition(self.n_partitions, "position")
-            .sortWithinPartitions("position")
-        )
-        # Each of MLlib's many small jobs ships its input's lineage, so it pays to cut that here.
-        return cached(checkpoint(laid_out.select("fold", "label", array_to_vector("values").alias("features"))))
+        """``fold``, ``label`` and ``features``, cached within the block."""
+        return cached(self.rows.select("fold", "label", feature_vector(self.features).alias("features")))

@@ -1,7 +1,7 @@
 """Hold-out and cross-validation of the boosted model."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import sqrt
 from statistics import fmean
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visitmill.functions.measures import blend
-from visitmill.models.boosting import RevenueModel, StoppedFit, fit_with_early_stopping
+from visitmill.models.boosting import RevenueModel, StoppedFit, fit, fit_with_early_stopping
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet, feature_vector
 from visitmill.runtime import map_concurrently, summary_frame
@@ -63,8 +63,16 @@ class CrossValidation:
 
 def fit_holdout(training: TrainingSet, settings: BoostingSettings) -> StoppedFit:
     """Fit on all folds but the last, and stop on the last."""
+    held_out = F.col("fold") == training.n_folds - 1
     with training.matrix() as matrix:
-        return _fit_without(matrix, training.n_folds - 1, training.features, settings)
+        return fit_with_early_stopping(matrix.where(~held_out), matrix.where(held_out), training.features, settings)
+
+
+def fit_on_all(training: TrainingSet, settings: BoostingSettings) -> RevenueModel:
+    """Fit on every row, with as many trees as proved best when the last fold was held out."""
+    n_trees = fit_holdout(training, settings).best_round
+    with training.matrix() as matrix:
+        return replace(fit(matrix, training.features, replace(settings, round_limit=n_trees)), settings=settings)
 
 
 def fit_folds(training: TrainingSet, settings: BoostingSettings) -> CrossValidation:
@@ -75,30 +83,45 @@ def fit_folds(training: TrainingSet, settings: BoostingSettings) -> CrossValidat
 def fit_candidates(training: TrainingSet, candidates: Sequence[BoostingSettings]) -> list[CrossValidation]:
     """Cross-validate each of the settings. All fits share one cached matrix, and the folds run side by side."""
     with training.matrix() as matrix:
-        label = F.col("label")
-        moments = matrix.groupBy("fold").agg(
-            F.count(label).alias("n"), F.avg(label).alias("mean"), F.var_pop(label).alias("variance")
-        )
-        folds = sorted(moments.collect())
+        folds = _label_moments(matrix)
         if len(folds) < 2:
             raise ValueError("cross-validation needs rows in at least two folds")
 
         def validate(task: tuple[BoostingSettings, Row]) -> FoldResult:
             settings, held_out = task
             others = [fold for fold in folds if fold is not held_out]
-            their_mean = fmean([fold.mean for fold in others], weights=[fold.n for fold in others])
-            baseline = sqrt(held_out.variance + (held_out.mean - their_mean) ** 2)
-            fit = _fit_without(matrix, held_out.fold, training.features, settings)
-            return FoldResult(held_out.fold, training.n_rows - held_out.n, held_out.n, baseline, fit)
+            return _validate(matrix, others, held_out, training.features, settings)
 
         tasks = [(settings, fold) for settings in candidates for fold in folds]
         results = map_concurrently(matrix.sparkSession, validate, tasks)
     return [CrossValidation(results[start : start + len(folds)]) for start in range(0, len(results), len(folds))]
 
 
-def _fit_without(matrix: DataFrame, fold: int, features: Sequence[str], settings: BoostingSettings) -> StoppedFit:
-    held_out = F.col("fold") == fold
-    return fit_with_early_stopping(matrix.where(~held_out), matrix.where(held_out), features, settings)
+def fit_forward(training: TrainingSet, settings: BoostingSettings, n_last: int) -> CrossValidation:
+    """Take the folds as periods in time, and validate each of the ``n_last`` on a model of all the earlier ones."""
+    with training.matrix() as matrix:
+        folds = _label_moments(matrix)
+
+        def validate(place: int) -> FoldResult:
+            return _validate(matrix, folds[:place], folds[place], training.features, settings)
+
+        places = range(max(1, len(folds) - n_last), len(folds))
+        return CrossValidation(map_concurrently(matrix.sparkSession, validate, places))
+
+
+def _label_moments(matrix: DataFrame) -> list[Row]:
+    moments = F.count("label").alias("n"), F.avg("label").alias("mean"), F.var_pop("label").alias("variance")
+    return sorted(matrix.groupBy("fold").agg(*moments).collect())
+
+
+def _validate(
+    matrix: DataFrame, learned: Sequence[Row], held_out: Row, features: Sequence[str], settings: BoostingSettings
+) -> FoldResult:
+    their_mean = fmean([fold.mean for fold in learned], weights=[fold.n for fold in learned])
+    baseline = sqrt(held_out.variance + (held_out.mean - their_mean) ** 2)
+    train, valid = (matrix.where(F.col("fold").isin([fold.fold for fold in side])) for side in (learned, [held_out]))
+    stopped = fit_with_early_stopping(train, valid, features, settings)
+    return FoldResult(held_out.fold, sum(fold.n for fold in learned), held_out.n, baseline, stopped)
 
 
 def score_with_mean(rows: DataFrame, models: Sequence[RevenueModel]) -> DataFrame:

@@ -30,11 +30,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], within: str |
     column of few values, counting restarts for each value, and a value's rows still span many tasks.
     """
     group = [within] if within else []
-    ranged = checkpoint(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumn("position", F.monotonically_increasing_id())
-    )
+    return numbered_as_laid_out(rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order), within)
+
+
+def numbered_as_laid_out(rows: DataFrame, within: str | None = None) -> Numbered:
+    """Checkpoint the rows in the partitions and the order that they have, and add their ``position`` in that."""
+    group = [within] if within else []
+    ranged = checkpoint(rows.withColumn("position", F.monotonically_increasing_id()))
     range_no = f"CAST(shiftright(position, {_INDEX_BITS}) AS int)"
     sizes = ranged.groupBy(F.expr(range_no).alias("range_no"), *group).agg(
         F.count("*").alias("size"), F.min("position").alias("first")

@@ -55,11 +55,13 @@ def fold_visitor_overlap(spark: SparkSession, data_dir: str, n_folds: int = N_FO
     )
 
 
-def permute_column(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Shuffle pageviews across all train sessions. The same seed gives the same donors however the table is stored."""
-    sessions = checkpoint(select_fields(read_sessions(spark, data_dir), "row_id", "hits", "pageviews"))
-    values = sessions.selectExpr("row_id AS donor_row_id", "pageviews AS shuffled_pageviews")
-    donors = with_random_position(values, "donor_row_id", f"{seed}/pageviews")
+def permute_column(
+    spark: SparkSession, data_dir: str, seed: int = 1, column: str = "pageviews", beside: tuple[str, ...] = ("hits",)
+) -> DataFrame:
+    """Shuffle one field across all train sessions. The same seed gives the same donors however the table is stored."""
+    sessions = checkpoint(select_fields(read_sessions(spark, data_dir), *dict.fromkeys(["row_id", *beside, column])))
+    values = sessions.selectExpr("row_id AS donor_row_id", f"{column} AS shuffled_{column}")
+    donors = with_random_position(values, "donor_row_id", f"{seed}/{column}")
     return with_position(sessions, ["row_id"]).rows.join(donors, "position").drop("position")
 
 

@@ -3,15 +3,26 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmill.models.boosting import RevenueModel, fit
+from visitmill.models.boosting import RevenueModel
+from visitmill.models.coded_model import CodedModel
 from visitmill.models.purchase import fit_purchase_model, purchase_examples, with_purchase_probability
-from visitmill.models.settings import FIVE_FITS, MANY_FITS, ONE_FIT, BoostingSettings
+from visitmill.models.settings import DEFAULT_SETTINGS, BoostingSettings
 from visitmill.models.training_set import N_FOLDS, TrainingSet
-from visitmill.models.validation import CrossValidation, fit_candidates, fit_folds, fit_holdout, score_with_mean
+from visitmill.models.validation import (
+    CrossValidation,
+    fit_candidates,
+    fit_folds,
+    fit_forward,
+    fit_holdout,
+    fit_on_all,
+    score_with_mean,
+)
+from visitmill.models.visitor_value import forecast_visitor_value
 from visitmill.operators.features import FEATURES
 from visitmill.operators.ordering import contiguous_fold
 from visitmill.operators.rollups import actual_and_predicted_per_visitor, predictions_per_visitor
@@ -27,29 +38,39 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.contiguous(build_features(spark, data_dir).train, FEATURES)
 
 
-def fit_on_all(training: TrainingSet, settings: BoostingSettings) -> RevenueModel:
-    """Fit on every row. Nothing is held out, so boosting runs to the limit."""
-    with training.matrix() as matrix:
-        return fit(matrix, training.features, settings)
+def stopped_model(spark: SparkSession, data_dir: str, folder: str, settings: BoostingSettings) -> str:
+    """Fit an early-stopped model on the train rows, save it with its dictionary in ``folder``, and return that."""
+    features = build_features(spark, data_dir)
+    model = fit_holdout(TrainingSet.contiguous(features.train, FEATURES), settings).model
+    CodedModel(model, features.dictionary).save(folder)
+    return folder
 
 
 def gbt_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = ONE_FIT
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Fit the revenue model on all train rows, save it as ``model``, and return its prediction for each row."""
-    training = training_set(spark, data_dir)
+    """Fit the revenue model on all train rows, save ``model`` and ``dictionary``, and return each row's prediction.
+
+    The number of trees is the one that early stopping finds.
+    """
+    features = build_features(spark, data_dir)
+    training = TrainingSet.contiguous(features.train, FEATURES)
     model = fit_on_all(training, settings)
-    model.save(spark, f"{output_folder(spark, out_dir, 'gbt_fit')}/model")
+    CodedModel(model, features.dictionary).save(output_folder(spark, out_dir, "gbt_fit"))
     return model.score(training.rows).select("row_id", "label", "prediction")
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = ONE_FIT
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The errors after each tree, validated on the last fifth of the rows. Saves ``model``, cut at the best tree."""
-    training = training_set(spark, data_dir)
+    """The errors after each tree, validated on the last fifth of the rows.
+
+    Saves ``model``, cut at the best tree, and its ``dictionary``.
+    """
+    features = build_features(spark, data_dir)
+    training = TrainingSet.contiguous(features.train, FEATURES)
     stopped = fit_holdout(training, settings)
-    stopped.model.save(spark, f"{output_folder(spark, out_dir, 'early_stopping')}/model")
+    CodedModel(stopped.model, features.dictionary).save(output_folder(spark, out_dir, "early_stopping"))
     n_valid = training.n_rows // training.n_folds
     curve = [
         (round_no, settings.round_limit, training.n_rows - n_valid, n_valid, *errors, round_no == stopped.best_round)
@@ -63,20 +84,58 @@ def early_stopping(
     )
 
 
-def cross_validate(spark: SparkSession, data_dir: str, settings: BoostingSettings = FIVE_FITS) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each of five consecutive folds' best tree and errors, beside the error of predicting the mean."""
     return fit_folds(training_set(spark, data_dir), settings).summary(spark)
 
 
+def forward_validate(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, n_months: int = 5
+) -> DataFrame:
+    """For each of the last months, the errors of a model that has seen only the months before it.
+
+    Forecasts look ahead in time, while folds by ``row_id`` let a model learn from the future.
+    """
+    dated = build_features(spark, data_dir).train.where(F.col("visit_year").isNotNull())
+    training = TrainingSet.unfolded(dated, FEATURES)
+    by_month = replace(training, rows=training.rows.withColumn("fold", F.expr("visit_year * 100 + visit_month")))
+    errors = fit_forward(by_month, settings, n_months).summary(spark)
+    return errors.selectExpr("make_date(CAST(fold div 100 AS int), fold % 100, 1) AS month_start", *errors.columns[1:])
+
+
 def gbt_predict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = ONE_FIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Save an early-stopped ``model``, score the test rows with the reloaded copy, and write the predictions."""
+    """Score the test rows with the model saved in ``model_dir``, and write ``session_predictions``.
+
+    Without ``model_dir``, an early-stopped model is first fitted and saved in ``out_dir``.
+    """
     folder = output_folder(spark, out_dir, "gbt_predict")
-    features = build_features(spark, data_dir)
-    fit_holdout(TrainingSet.contiguous(features.train, FEATURES), settings).model.save(spark, f"{folder}/model")
-    scored = RevenueModel.load(spark, f"{folder}/model").score(features.test)
-    return write_table(scored.select("row_id", "full_visitor_id", "prediction"), f"{folder}/session_predictions")
+    saved = CodedModel.load(spark, model_dir or stopped_model(spark, data_dir, folder, settings))
+    rows = saved.feature_rows(read_sessions(spark, data_dir, "test"), read_table(spark, data_dir, "test_report"))
+    scored = saved.model.score(rows).select("row_id", "full_visitor_id", "prediction")
+    return write_table(scored, f"{folder}/session_predictions")
+
+
+def saved_model_score(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score the late sessions with the model and codes saved in ``model_dir``, and write ``session_predictions``.
+
+    Without ``model_dir``, an early-stopped model is first fitted and saved in ``out_dir``; it sees no late session.
+    """
+    folder = output_folder(spark, out_dir, "saved_model_score")
+    saved = CodedModel.load(spark, model_dir or stopped_model(spark, data_dir, folder, settings))
+    scored = saved.score_sessions(read_sessions(spark, data_dir, "late"), read_table(spark, data_dir, "train_report"))
+    return write_table(scored, f"{folder}/session_predictions")
 
 
 def save_fold_models(spark: SparkSession, validation: CrossValidation, folder: str) -> None:
@@ -102,23 +161,26 @@ def export_forecast(test_rows: DataFrame, models: Sequence[RevenueModel], folder
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = FIVE_FITS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The modelling stage: fit five fold models, average them on the test rows and export a prediction per visitor."""
     folder = output_folder(spark, out_dir, "revenue_forecast")
     features = build_features(spark, data_dir)
     training = TrainingSet.contiguous(features.train, FEATURES)
     validation = fit_folds(training, settings)
+    write_table(features.dictionary, f"{folder}/dictionary")
     save_fold_models(spark, validation, folder)
     return export_forecast(features.test, validation.models, folder).withColumns(
         {"cv_rmse": F.lit(validation.pooled_rmse), "baseline_rmse": F.lit(training.label_spread())}
     )
 
 
-def visitor_cross_validate(spark: SparkSession, data_dir: str, settings: BoostingSettings = FIVE_FITS) -> DataFrame:
+def visitor_cross_validate(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each train visitor's actual and predicted total log revenue, from a model that never saw that visitor."""
     known_visitors = build_features(spark, data_dir).train.where(F.col("full_visitor_id").isNotNull())
-    training = TrainingSet.contiguous(known_visitors, FEATURES).folded_by("full_visitor_id", settings.seed)
+    training = TrainingSet.grouped_by(known_visitors, FEATURES, "full_visitor_id", settings.seed)
     sessions = (
         fit_folds(training, settings)
         .score_held_out(training.rows)
@@ -140,14 +202,15 @@ def tuning_candidates(settings: BoostingSettings) -> list[BoostingSettings]:
 
 
 def model_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = MANY_FITS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Cross-validate variations of ``settings`` on the same folds, and save the best as ``best_settings.json``."""
     training = training_set(spark, data_dir)
     candidates = tuning_candidates(settings)
     errors = [validation.pooled_rmse for validation in fit_candidates(training, candidates)]
     best = errors.index(min(errors))
-    best_settings = json.dumps(asdict(candidates[best]), indent=2)
+    # The limit is not tuned, and one that was lowered to save time should not carry over to the final model.
+    best_settings = json.dumps(asdict(replace(candidates[best], round_limit=DEFAULT_SETTINGS.round_limit)), indent=2)
     write_text(spark, f"{output_folder(spark, out_dir, 'model_tuning')}/best_settings.json", best_settings)
     baseline = training.label_spread()
     return summary_frame(
@@ -168,3 +231,10 @@ def buy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_purchase_model(examples.where(~is_held_out))
     scored = with_purchase_probability(examples.where(is_held_out), model)
     return scored.select("row_id", "full_visitor_id", "bought", "probability")
+
+
+def visitor_value_forecast(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 5, 1), horizon_days: int = 92
+) -> DataFrame:
+    """What each visitor known before ``cut_off`` is expected to spend within the horizon, beside what they spent."""
+    return forecast_visitor_value(read_sessions(spark, data_dir), cut_off, horizon_days)
