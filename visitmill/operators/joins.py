@@ -51,13 +51,13 @@ def left_join(
     ``spread_by`` names columns that tell left rows apart. ``right`` is broadcast if it fits the budget. If it may
     repeat keys, pass ``fans_out``; a key with very many rows then rules the broadcast out as well.
     """
-    right = checkpoint(right.dropna(subset=list(keys)).withColumn("_serial", F.monotonically_increasing_id()))
+    right = checkpoint(right.dropna(subset=list(keys)).withColumn("_right_serial", F.monotonically_increasing_id()))
     crowded_keys = right.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_MATCHES)
     if fits_broadcast(right) and (not fans_out or crowded_keys.isEmpty()):
         joined = left.join(F.broadcast(right), list(keys), "left")
     else:
         joined = _salted_left_join(left, right, list(keys), spread_by)
-    added = [column for column in right.columns if column not in (*keys, "_serial")]
+    added = [column for column in right.columns if column not in (*keys, "_right_serial")]
     return joined.select(*map(quoted, (*left.columns, *added)))
 
 
@@ -84,12 +84,12 @@ def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], spread
         )
 
     joined = sliced(left, "left", "right", F.xxhash64(*spread_by)).join(
-        sliced(right, "right", "left", F.xxhash64("_serial")).drop("_left_slices", "_right_slices"),
+        sliced(right, "right", "left", F.xxhash64("_right_serial")).drop("_left_slices", "_right_slices"),
         [*keys, "_left_slice", "_right_slice"],
         "left",
     )
     # A key with several right slices has matches for certain, so meeting an empty slice is not a miss.
-    return joined.where("_serial IS NOT NULL OR _right_slices = 1")
+    return joined.where("_right_serial IS NOT NULL OR _right_slices = 1")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], n_partitions: int, slices: str) -> DataFrame:
