@@ -4,6 +4,7 @@ Where a micro-batch is written by hand it goes to a ``batch=<id>`` folder of its
 """
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from visitmill.fields import JSON_CELLS, LEAVES, MEASURES, PLAIN_COLUMNS
 from visitmill.functions.measures import total
 from visitmill.functions.text import row_digest
-from visitmill.operators.extract import select_fields, with_fields
+from visitmill.operators.extract import select_fields, with_fields, with_leaves
 from visitmill.operators.features import attach_report, rows_about
+from visitmill.operators.flatten import Field, fields_by_split, profile_leaves, undocumented_leaves
 from visitmill.plans.enrichment import ENRICHED_COLUMNS
 from visitmill.runtime import cached
 from visitmill.sources.exports import parse_session_lines, scan_lines
@@ -35,14 +37,17 @@ RESEND_SALTS = 1024
 def ingest_session_files(spark: SparkSession, folders: Mapping[str, str], out_dir: str) -> DataStreamWriter:
     """A writer that loads each session export landing in a split's folder exactly once.
 
-    It appends to ``sessions``, ``quarantine`` and ``load_log``. Sessions get a column for every documented leaf and
-    keep their JSON cells, so that the table's schema stays the same when a file brings new keys.
+    It appends to ``sessions``, ``quarantine`` and ``load_log``. Sessions keep their JSON cells and get a column for
+    every leaf. Undocumented leaves are text and exist only in the batches that bring them, so read them with
+    ``mergeSchema``.
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
         records = parse_session_lines(lines)
+        found = chain(*fields_by_split(profile_leaves(records.accepted)).values())
+        other_leaves = undocumented_leaves(Field(field.path, "text") for field in found)
         batch = {
-            f"sessions/batch={batch_id}": with_fields(records.accepted, "day", *LEAVES),
+            f"sessions/batch={batch_id}": with_leaves(with_fields(records.accepted, "day"), LEAVES | other_leaves),
             f"quarantine/batch={batch_id}": records.rejected,
         }
         accepted, rejected = write_tables(lines.sparkSession, batch, out_dir).values()
