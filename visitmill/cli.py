@@ -4,10 +4,11 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,17 +19,26 @@ from visitmill.session import build_session
 
 ROWS_SHOWN = 20
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public batch and streaming functions that take a session first and return a DataFrame, by name."""
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that take a session first and return a DataFrame, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
+    """The batch and streaming jobs on sessions, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
@@ -54,11 +64,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(option, required=default is parameter.empty, default=default, **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="visitmill", description="Web-shop session analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="visitmill", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -69,9 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default of those on sessions, and show or save its result."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = job(build_session(settings=settings), **options)
