@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "  indented\r\n\r\n    code() <|endoftext|> it's 1234  ",
 ]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ["row", "row_key", "Size", "kept", "position", "block", "keys", "_serial", "split", "a.b`c"]
+CLASHING_NAMES = ["row", "row_key", "Size", "kept", "position", "block", "keys", "_right_serial", "split", "a.b`c"]
 
 
 def words(text: str | None) -> list[str]:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,8 @@ def test_each_stages_decisions_reach_the_next(spark, corpus_dir, tmp_path):
     assert set(mixed) < set(unlike)
     assert Counter(Counter(mixed).values()) == {3: 9, 1: 33}
     assert sorted(row.doc_id for row in encoded if row.round_trip) == mixed
+    written = pq.read_table(sorted(tmp_path.glob("curriculum_mix/part-*")))["doc_id"].to_pylist()
+    assert sorted((row.position, row.doc_id) for row in encoded) == list(enumerate(written))
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")

@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole corpora. Both are scans with no shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitmill.llm.batches import WordCache, list_offsets, offsets_of, per_worker, text_chunks
 from visitmill.llm.expressions import whole_text
@@ -110,8 +111,8 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets_of(stays)[list_offsets(documents)], ids[stays])
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """One row per row of ``docs``, in their order: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``.
+def encode_pieces(docs: DataFrame, model_file: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per row of ``docs``, in their order: the columns ``keys``, ``ids``, ``n_tokens`` and ``round_trip``.
 
     ``round_trip`` tells whether decoding the ids gives the text back. It does not if the model's normalisation
     changes the text, or if the text holds U+2581, which stands for a space. No start or end id is added, so null and
@@ -124,11 +125,12 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for chunk in text_chunks(batches):
             ids = model().encode(chunk["text"])
             round_trip = pc.equal(model().decode(ids), chunk["text"])
-            columns = {"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": np.diff(list_offsets(ids))}
-            yield pa.record_batch(columns | {"round_trip": round_trip})
+            encoded = {"ids": ids, "n_tokens": np.diff(list_offsets(ids)), "round_trip": round_trip}
+            yield pa.record_batch({key: chunk[key] for key in keys} | encoded)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean")
+    texts = docs.select(*keys, whole_text().alias("text"))
+    added = StructType.fromDDL("ids array<int>, n_tokens bigint, round_trip boolean")
+    return texts.mapInArrow(encode, StructType([*texts.drop("text").schema, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

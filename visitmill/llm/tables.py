@@ -1,8 +1,13 @@
 """The corpus tables. Each is ``<name>.parquet`` in the data folder, as one file or as a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from visitmill.operators.joins import broadcast_if_small
+from visitmill.operators.ordering import numbered_as_laid_out
+from visitmill.runtime import checkpoint
+
 COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
@@ -15,3 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The documented columns of one corpus table."""
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return stored.select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
+
+
+def texts_in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``position`` that rises in the order in which a sorted table was written.
+
+    Spark reads files by size and not by name, so that order is otherwise lost. Only one row per file is sorted. Rows
+    that do not come straight from Parquet are numbered in the order that they have.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        located = docs.select("doc_id", "text", origin.file_path.alias("file"), origin.row_index.alias("index"))
+    except AnalysisException:
+        return numbered_as_laid_out(docs.select("doc_id", "text")).rows
+    sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    offsets = checkpoint(sizes.select("file", (F.sum("size").over(Window.orderBy("file")) - sizes.size).alias("first")))
+    return located.join(broadcast_if_small(offsets), "file").selectExpr("doc_id", "text", "first + index AS position")
