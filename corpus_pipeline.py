@@ -12,7 +12,7 @@ from visitmill.llm.mixing import mix_sources, rotating_schedules
 from visitmill.llm.pieces import encode_pieces
 from visitmill.llm.quality import drop_low_quality, learn_quality_rules
 from visitmill.llm.simhash import drop_near_duplicates
-from visitmill.llm.tables import read_table
+from visitmill.llm.tables import read_table, texts_in_stored_order
 from visitmill.sources.storage import output_folder, write_table
 
 
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, and check by decoding that they hold its text."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    """Give every row its ``position`` in the training stream and its SentencePiece ids, checked by decoding them."""
+    return encode_pieces(texts_in_stored_order(docs), tokenizer_file(PIECE_MODEL), keys=["doc_id", "position"])
 
 
 STAGES = [
