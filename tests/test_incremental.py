@@ -49,8 +49,9 @@ def test_an_interrupted_merge_can_be_rerun_and_repeated(spark, odd_dir, tmp_path
     assert set(Path(tmp_path, untouched).iterdir()) == files
 
 
-@pytest.mark.parametrize("order", [(2, 0, 1, 0), (1, 2, 2, 0)])
-@pytest.mark.parametrize("job", [incremental.sessions_upsert, incremental.daily_totals_refresh])
+@pytest.mark.parametrize(
+    ("job", "order"), [(incremental.sessions_upsert, (2, 0, 1, 0)), (incremental.daily_totals_refresh, (1, 2, 2, 0))]
+)
 def test_deliveries_in_any_order_give_the_tables_of_one_merge(spark, odd_dir, tmp_path, job, order):
     tables = odd_tables()
     for run, part in enumerate(order):

@@ -61,7 +61,7 @@ def model_dir(spark, shop_dir, tmp_path_factory):
 
 @pytest.fixture
 def no_fitting(model_dir, monkeypatch):
-    monkeypatch.delattr("visitmill.models.boosting.fit")
+    monkeypatch.delattr("visitmill.models.boosting.grow_step")
 
 
 def test_at_the_default_settings_boosting_ends_by_patience_and_beats_the_mean(spark, shop_dir, train):

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from tests.support import rows_of
 from visitmill.models import boosting, training_set
@@ -79,15 +80,28 @@ def test_boosting_stops_early_and_the_kept_trees_survive_saving(spark, training,
 
 
 def test_boosting_goes_on_while_validation_gains_and_grows_no_tree_twice(training, monkeypatch):
-    blocks, fit = [], boosting.fit
-    monkeypatch.setattr(boosting, "fit", lambda *arguments: blocks.append(fit(*arguments)) or blocks[-1])
-    stopped = fit_holdout(training, BoostingSettings(round_limit=5, patience=1, max_leaves=2, feature_share=1.0))
-    assert stopped.best_round == len(stopped.train_curve) == sum(block.n_trees for block in blocks) == 5
-    assert len(blocks) > 1
+    steps, grow_step = [], boosting.grow_step
+    monkeypatch.setattr(boosting, "grow_step", lambda *arguments: steps.append(grow_step(*arguments)) or steps[-1])
+    settings = BoostingSettings(round_limit=8, patience=1, learning_rate=0.2, max_leaves=2, feature_share=1.0)
+    stopped = fit_holdout(training, settings)
+    assert stopped.best_round == len(stopped.train_curve) == 8
+    assert [step.n_trees for step in steps] == [1, 2, 2, 2, 1]
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+    assert fit_holdout(training, settings).valid_curve == pytest.approx(stopped.valid_curve)
     assert error_of(stopped.model.score(training.rows.where("fold = 4"))) == pytest.approx(stopped.valid_rmse)
     assert error_of(stopped.model.score(training.rows.where("fold < 4"))) == pytest.approx(stopped.train_rmse)
 
 
+def test_one_tree_per_step_is_plain_gradient_boosting_and_several_come_close(training):
+    settings = BoostingSettings(round_limit=6, learning_rate=0.1, max_leaves=2, row_share=1.0, feature_share=1.0)
+    plain = GBTRegressor(maxIter=6, stepSize=0.1 / 2, maxDepth=1, minInstancesPerNode=20, maxBins=settings.max_bins)
+    with training.matrix() as matrix:
+        expected = np.sqrt(plain.fit(matrix).evaluateEachIteration(matrix, "squared"))
+        singly = boosting.fit(matrix, FEATURES, replace(settings, step_rate=0))
+        assert singly.rmse_by_round(matrix) == pytest.approx(expected)
+        assert boosting.fit(matrix, FEATURES, settings).rmse_by_round(matrix) == pytest.approx(expected, rel=0.03)
+
+
 def test_folds_are_equal_even_where_one_session_spans_several(spark, monkeypatch):
     monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 100)
     rows = planted_rows()[:202]

@@ -1,25 +1,32 @@
-"""Gradient-boosted regression trees on log revenue."""
+"""Gradient-boosted regression trees on log revenue.
+
+MLlib's own booster can neither stop by patience nor continue a fit, and it passes over the rows once per level of every
+tree. At a small learning rate the residuals hardly change from one tree to the next. So they are renewed only once per
+step of several trees, which MLlib's forest learner grows in the same passes. The first tree counts in full.
+"""
 
 import json
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, deque
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from math import ceil, sqrt
+from math import sqrt
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import feature_vector
-from visitmill.runtime import checkpoint, shared_folder
+from visitmill.runtime import cached, checkpoint
 from visitmill.sources.storage import read_text, write_text
 
-# A block runs this many times the patience past the best tree so far, so that a small gain needs no further block.
-_BLOCK_MARGIN = 1.25
+# The residuals are stored after this many trees, so that a step never has to apply more to find them.
+TREES_PER_CHECKPOINT = 250
 
 
 class Nodes(NamedTuple):
@@ -49,9 +56,14 @@ class RevenueModel:
     def n_leaves(self) -> int:
         return (self.trees.totalNumNodes + self.n_trees) // 2
 
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows that have a ``features`` vector."""
+        # PySpark's own transform would first wrap every tree in a Python object, which takes seconds.
+        return DataFrame(self.trees._java_obj.transform(vectors._jdf), vectors.sparkSession)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the estimated log revenue, to feature rows. Scoring shuffles nothing."""
-        return self.trees.transform(rows.withColumn("features", feature_vector(self.features))).drop("features")
+        return self.predict(rows.withColumn("features", feature_vector(self.features))).drop("features")
 
     def rmse_by_round(self, matrix: DataFrame) -> list[float]:
         """The error on labelled vectors after each tree, all from one pass."""
@@ -82,28 +94,15 @@ class RevenueModel:
 
     def first_trees(self, n_trees: int) -> "RevenueModel":
         """The model as it stood after ``n_trees`` trees."""
-        return self if n_trees >= self.n_trees else self._assembled([self], self.trees.treeWeights[:n_trees])
-
-    def with_first_tree_shrunk(self) -> "RevenueModel":
-        """The same trees with the first, which MLlib takes whole, at the learning rate like the others."""
-        return self._assembled([self], [self.settings.learning_rate, *self.trees.treeWeights[1:]])
+        return self if n_trees >= self.n_trees else self._joined([self.trees], n_trees)
 
     def followed_by(self, other: "RevenueModel") -> "RevenueModel":
-        """The model that predicts the sum of this one and ``other``."""
-        return self._assembled([self, other], [*self.trees.treeWeights, *other.trees.treeWeights])
-
-    def _assembled(self, parts: Sequence["RevenueModel"], weights: Sequence[float]) -> "RevenueModel":
-        """A model of the leading trees of ``parts``, one per weight. PySpark does not wrap the constructor."""
-        gateway, fitted = SparkContext.getOrCreate()._gateway, self.trees._java_obj
-        regression, filled = gateway.jvm.org.apache.spark.ml.regression, 0
-        trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weights))
-        for part in parts:
-            n_taken = min(part.n_trees, len(weights) - filled)
-            gateway.jvm.System.arraycopy(part.trees._java_obj.trees(), 0, trees, filled, n_taken)
-            filled += n_taken
-        java_weights = self.trees._new_java_array(list(map(float, weights)), gateway.jvm.double)
-        assembled = regression.GBTRegressionModel(fitted.uid(), trees, java_weights, fitted.numFeatures())
-        return replace(self, trees=GBTRegressionModel(assembled))
+        """The model that predicts the sum of this one and the later trees ``other``."""
+        return self._joined([self.trees, other.trees], self.n_trees + other.n_trees)
+
+    def _joined(self, parts: Sequence[JavaModel], n_trees: int) -> "RevenueModel":
+        first_weight = self.trees._java_obj.treeWeights()[0]
+        return replace(self, trees=_weighted_sum(parts, n_trees, first_weight, self.settings.learning_rate))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees, settings and feature names in ``folder``."""
@@ -132,24 +131,57 @@ class RevenueModel:
         return cls(GBTRegressionModel.load(f"{folder}/trees"), tuple(description["features"]), settings)
 
 
-def fit(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> RevenueModel:
-    """Grow ``settings.round_limit`` trees on labelled vectors."""
-    # MLlib cuts the lineage of its residuals there as the ensemble grows.
-    shared_folder(matrix.sparkSession)
-    learner = GBTRegressor(
-        lossType="squared",
-        maxIter=settings.round_limit,
-        # MLlib's gradient of the squared loss is twice the residual.
-        stepSize=settings.learning_rate / 2,
+def _weighted_sum(parts: Sequence[JavaModel], n_trees: int, first_weight: float, weight: float) -> GBTRegressionModel:
+    """A model of the leading ``n_trees`` trees of some ensembles. PySpark does not wrap this constructor."""
+    gateway, first = SparkContext.getOrCreate()._gateway, parts[0]._java_obj
+    regression, filled = gateway.jvm.org.apache.spark.ml.regression, 0
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
+    weights = gateway.new_array(gateway.jvm.double, n_trees)
+    for part in parts:
+        n_taken = min(len(own := part._java_obj.trees()), n_trees - filled)
+        gateway.jvm.System.arraycopy(own, 0, trees, filled, n_taken)
+        filled += n_taken
+    gateway.jvm.java.util.Arrays.fill(weights, float(weight))
+    weights[0] = float(first_weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(first.uid(), trees, weights, first.numFeatures()))
+
+
+def grow_step(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings, n_before: int) -> RevenueModel:
+    """The trees that follow ``n_before`` others, all fitted to the labels of ``matrix`` in the same few passes."""
+    n_trees = min(settings.trees_per_step, settings.round_limit - n_before) if n_before else 1
+    learner = RandomForestRegressor(
+        numTrees=n_trees,
         # Trees grow level by level, so the leaf limit becomes the deepest level that cannot exceed it.
         maxDepth=settings.max_leaves.bit_length() - 1,
         minInstancesPerNode=settings.min_leaf_rows,
+        bootstrap=False,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=settings.max_bins,
-        seed=settings.seed,
+        seed=Random(f"{settings.seed}/{n_before}").getrandbits(31),
     )
-    return RevenueModel(learner.fit(matrix), tuple(features), settings)
+    weight = settings.learning_rate if n_before else 1.0
+    return RevenueModel(_weighted_sum([learner.fit(matrix)], n_trees, weight, weight), tuple(features), settings)
+
+
+def _boost(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[RevenueModel]:
+    """The model after each step up to the limit. A step is fitted to what the earlier ones leave unexplained."""
+    model = recent = grow_step(matrix, features, settings, 0)
+    yield model
+    while model.n_trees < settings.round_limit:
+        residuals = recent.predict(matrix).selectExpr("label - prediction AS label", "features")
+        if recent.n_trees >= TREES_PER_CHECKPOINT:
+            matrix = residuals = checkpoint(residuals)
+            recent = None
+        with cached(residuals):
+            step = grow_step(residuals, features, settings, model.n_trees)
+        model, recent = model.followed_by(step), recent.followed_by(step) if recent else step
+        yield model
+
+
+def fit(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> RevenueModel:
+    """Grow ``settings.round_limit`` trees on labelled vectors."""
+    return deque(_boost(matrix, features, settings), maxlen=1).pop()
 
 
 class Stop(NamedTuple):
@@ -194,24 +226,10 @@ class StoppedFit:
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings
 ) -> StoppedFit:
-    """Boost until validation stops gaining, and keep the trees up to the best one.
-
-    MLlib has no patience, so the trees are grown in blocks, each as long as the rule needs at the least. A block is
-    fitted to what the earlier ones leave unexplained, and no tree is grown twice.
-    """
-    model, train_curve, valid_curve, stop = None, [], [], Stop(0, 0)
-    while stop.last_round - stop.best_round < settings.patience and stop.last_round < settings.round_limit:
-        block_end = min(stop.best_round + ceil(_BLOCK_MARGIN * settings.patience), settings.round_limit)
-        # Each of MLlib's many small jobs ships its input's lineage, which must not hold all the earlier trees.
-        rest = checkpoint(_unexplained(train, model)) if model else train
-        block = fit(rest, features, replace(settings, round_limit=block_end - stop.last_round))
-        block = block.with_first_tree_shrunk() if model else block
-        train_curve += block.rmse_by_round(rest)
-        valid_curve += block.rmse_by_round(_unexplained(valid, model) if model else valid)
-        model, stop = model.followed_by(block) if model else block, apply_patience(valid_curve, settings.patience)
-    kept = replace(model.first_trees(stop.best_round), settings=settings)
-    return StoppedFit(kept, train_curve[: stop.last_round], valid_curve[: stop.last_round])
-
-
-def _unexplained(matrix: DataFrame, model: RevenueModel) -> DataFrame:
-    return model.trees.transform(matrix).selectExpr("label - prediction AS label", "features")
+    """Boost until validation stops gaining, and keep the trees up to the best one."""
+    for model in _boost(train, features, settings):
+        valid_curve = model.rmse_by_round(valid)
+        best_round, last_round = apply_patience(valid_curve, settings.patience)
+        if last_round - best_round >= settings.patience:
+            break
+    return StoppedFit(model.first_trees(best_round), model.rmse_by_round(train)[:last_round], valid_curve[:last_round])

@@ -10,6 +10,8 @@ class BoostingSettings:
     Boosting stops after ``patience`` trees in a row bring no validation gain, or at ``round_limit`` trees.
     ``row_share`` of the rows is drawn for each tree and ``feature_share`` of the features for each split. MLlib has
     no penalty on leaf values; ``min_leaf_rows`` is what keeps leaves from chasing single rows.
+
+    Trees are grown side by side until their learning rates add up to ``step_rate``. With 0 they grow one at a time.
     """
 
     round_limit: int = 10_000
@@ -20,11 +22,18 @@ class BoostingSettings:
     row_share: float = 0.876
     feature_share: float = 0.85
     max_bins: int = 255
+    step_rate: float = 0.5
     seed: int = 1
 
     def __post_init__(self) -> None:
         if min(self.round_limit, self.patience, self.min_leaf_rows, self.max_leaves - 1) < 1:
             raise ValueError("round_limit, patience and min_leaf_rows must be at least 1, and max_leaves at least 2")
+        if not (0 < self.learning_rate <= 1 and 0 <= self.step_rate <= 1):
+            raise ValueError("learning_rate must be above 0, step_rate at least 0, and both at most 1")
+
+    @property
+    def trees_per_step(self) -> int:
+        return max(1, int(self.step_rate / self.learning_rate))
 
 
 DEFAULT_SETTINGS = BoostingSettings()

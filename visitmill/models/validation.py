@@ -130,5 +130,5 @@ def score_with_mean(rows: DataFrame, models: Sequence[RevenueModel]) -> DataFram
     scored = rows.withColumn("features", feature_vector(features))
     columns = [f"_score_{number}" for number in range(len(models))]
     for model, column in zip(models, columns):
-        scored = model.trees.transform(scored).withColumnRenamed("prediction", column)
+        scored = model.predict(scored).withColumnRenamed("prediction", column)
     return scored.withColumn("prediction", blend(columns)).drop("features", *columns)
