@@ -15,9 +15,9 @@ from random import Random
 from typing import NamedTuple
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmill.models.settings import BoostingSettings
@@ -29,6 +29,11 @@ from visitmill.sources.storage import read_text, write_text
 TREES_PER_CHECKPOINT = 250
 
 
+class _Ensemble(GBTRegressionModel):
+    # Merely to list a model's parameters, PySpark would wrap each of its trees in a Python object, which takes seconds.
+    trees = None
+
+
 class Nodes(NamedTuple):
     """An ensemble's nodes as parallel arrays. A leaf has feature -1 and is its own left and right child."""
 
@@ -56,14 +61,9 @@ class RevenueModel:
     def n_leaves(self) -> int:
         return (self.trees.totalNumNodes + self.n_trees) // 2
 
-    def predict(self, vectors: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that have a ``features`` vector."""
-        # PySpark's own transform would first wrap every tree in a Python object, which takes seconds.
-        return DataFrame(self.trees._java_obj.transform(vectors._jdf), vectors.sparkSession)
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the estimated log revenue, to feature rows. Scoring shuffles nothing."""
-        return self.predict(rows.withColumn("features", feature_vector(self.features))).drop("features")
+        return self.trees.transform(rows.withColumn("features", feature_vector(self.features))).drop("features")
 
     def rmse_by_round(self, matrix: DataFrame) -> list[float]:
         """The error on labelled vectors after each tree, all from one pass."""
@@ -94,15 +94,16 @@ class RevenueModel:
 
     def first_trees(self, n_trees: int) -> "RevenueModel":
         """The model as it stood after ``n_trees`` trees."""
-        return self if n_trees >= self.n_trees else self._joined([self.trees], n_trees)
+        return self if n_trees >= self.n_trees else self._joined([self], n_trees)
 
     def followed_by(self, other: "RevenueModel") -> "RevenueModel":
         """The model that predicts the sum of this one and the later trees ``other``."""
-        return self._joined([self.trees, other.trees], self.n_trees + other.n_trees)
+        return self._joined([self, other], self.n_trees + other.n_trees)
 
-    def _joined(self, parts: Sequence[JavaModel], n_trees: int) -> "RevenueModel":
-        first_weight = self.trees._java_obj.treeWeights()[0]
-        return replace(self, trees=_weighted_sum(parts, n_trees, first_weight, self.settings.learning_rate))
+    def _joined(self, parts: Sequence["RevenueModel"], n_trees: int) -> "RevenueModel":
+        ensembles = [part.trees._java_obj for part in parts]
+        first_weight = ensembles[0].treeWeights()[0]
+        return replace(self, trees=_weighted_sum(ensembles, n_trees, first_weight, self.settings.learning_rate))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees, settings and feature names in ``folder``."""
@@ -131,19 +132,19 @@ class RevenueModel:
         return cls(GBTRegressionModel.load(f"{folder}/trees"), tuple(description["features"]), settings)
 
 
-def _weighted_sum(parts: Sequence[JavaModel], n_trees: int, first_weight: float, weight: float) -> GBTRegressionModel:
+def _weighted_sum(parts: Sequence[JavaObject], n_trees: int, first_weight: float, weight: float) -> GBTRegressionModel:
     """A model of the leading ``n_trees`` trees of some ensembles. PySpark does not wrap this constructor."""
-    gateway, first = SparkContext.getOrCreate()._gateway, parts[0]._java_obj
+    gateway, first = SparkContext.getOrCreate()._gateway, parts[0]
     regression, filled = gateway.jvm.org.apache.spark.ml.regression, 0
     trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
     weights = gateway.new_array(gateway.jvm.double, n_trees)
     for part in parts:
-        n_taken = min(len(own := part._java_obj.trees()), n_trees - filled)
+        n_taken = min(len(own := part.trees()), n_trees - filled)
         gateway.jvm.System.arraycopy(own, 0, trees, filled, n_taken)
         filled += n_taken
     gateway.jvm.java.util.Arrays.fill(weights, float(weight))
     weights[0] = float(first_weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(first.uid(), trees, weights, first.numFeatures()))
+    return _Ensemble(regression.GBTRegressionModel(first.uid(), trees, weights, first.numFeatures()))
 
 
 def grow_step(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings, n_before: int) -> RevenueModel:
@@ -161,7 +162,7 @@ def grow_step(matrix: DataFrame, features: Sequence[str], settings: BoostingSett
         seed=Random(f"{settings.seed}/{n_before}").getrandbits(31),
     )
     weight = settings.learning_rate if n_before else 1.0
-    return RevenueModel(_weighted_sum([learner.fit(matrix)], n_trees, weight, weight), tuple(features), settings)
+    return RevenueModel(_weighted_sum([learner._fit_java(matrix)], n_trees, weight, weight), tuple(features), settings)
 
 
 def _boost(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[RevenueModel]:
@@ -169,7 +170,7 @@ def _boost(matrix: DataFrame, features: Sequence[str], settings: BoostingSetting
     model = recent = grow_step(matrix, features, settings, 0)
     yield model
     while model.n_trees < settings.round_limit:
-        residuals = recent.predict(matrix).selectExpr("label - prediction AS label", "features")
+        residuals = recent.trees.transform(matrix).selectExpr("label - prediction AS label", "features")
         if recent.n_trees >= TREES_PER_CHECKPOINT:
             matrix = residuals = checkpoint(residuals)
             recent = None
