@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
 
 
@@ -35,7 +35,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         chunk_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
         _, firsts, sizes = np.unique(chunk_of_row, return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts, sizes)
+        for chunk in map(batch.slice, firsts, sizes):
+            yield chunk
+            # Workers outlive their tasks, and would otherwise keep their peak while the executor does other work.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
