@@ -19,6 +19,8 @@ FLAT_COLUMNS_SETTING = "spark.visitmill.maxFlatColumns"
 DEFAULT_FLAT_COLUMNS = 10_000
 # The levels of nesting that one pass opens. The exports have two.
 LEVELS_PER_PASS = 3
+# The longest cell only describes kinds of devices, so it takes a few hundred values and each is opened once.
+REPEATING_CELL = "device"
 
 # Fields that the model has no use for even though they vary.
 UNUSED_FIELDS = ("session_id", "traffic_source.campaignCode")
@@ -60,11 +62,14 @@ def _profile_plain(sessions: DataFrame) -> DataFrame:
 def profile_leaves(sessions: DataFrame) -> DataFrame:
     """``profile_fields`` for just the leaves of sessions with a ``split``, without ``n_rows`` and ``is_constant``.
 
-    Cells are opened and summarised where they are read, so each task shuffles one row per field and no cell. Only
-    objects nested deeper than ``LEVELS_PER_PASS`` go on, each distinct one once, to a further pass.
+    Cells with ids, paths or amounts are opened and summarised where they are read, so each task shuffles one row per
+    field and per kind of device. Only objects nested deeper than ``LEVELS_PER_PASS`` go on, each distinct one once, to
+    a further pass.
     """
-    cells = ", ".join(f"'{cell}', {cell}" for cell in JSON_CELLS)
-    objects = sessions.selectExpr("split", f"stack({len(JSON_CELLS)}, {cells}) AS (field, object)", "1L AS n_values")
+    cells = [f"'{cell}', {cell}" for cell in JSON_CELLS if cell != REPEATING_CELL]
+    varied = sessions.selectExpr("split", f"stack({len(cells)}, {', '.join(cells)}) AS (field, object)", "1L n_values")
+    repeating = sessions.groupBy("split", F.lit(REPEATING_CELL).alias("field"), REPEATING_CELL).count()
+    objects = varied.union(repeating)
     levels = []
     while not levels or not objects.isEmpty():
         levels.append(checkpoint(summarise_members(objects)))
@@ -97,12 +102,12 @@ def summarise_members(objects: DataFrame) -> DataFrame:
 def _open_objects(values: DataFrame) -> DataFrame:
     """Replace each object by its members, and pass other values on."""
     members = f"transform(array({json_cells.parse_members('value')}), one -> {json_cells.content('one', 'value')})[0]"
-    opened = values.selectExpr("*", f"explode(IF(type = 'OBJECT', {members}, map('', value))) AS (key, member)")
-    return opened.selectExpr(
+    opened = values.selectExpr("*", f"explode_outer(IF(type = 'OBJECT', {members}, NULL)) AS (key, member)")
+    return opened.where("type IS DISTINCT FROM 'OBJECT' OR key IS NOT NULL").selectExpr(
         "split",
         "n_values",
         "IF(type = 'OBJECT', concat(field, '.', key), field) AS field",
-        "member AS value",
+        "IF(type = 'OBJECT', member, value) AS value",
         f"IF(type = 'OBJECT', {json_cells.json_type('member', 'value', ['key'])}, type) AS type",
     )
 
