@@ -69,6 +69,10 @@ class RevenueModel:
         """The error on labelled vectors after each tree, all from one pass."""
         return [sqrt(error) for error in self.trees.evaluateEachIteration(matrix, "squared")]
 
+    def residuals(self, matrix: DataFrame) -> DataFrame:
+        """Labelled vectors, with the part of each label that these trees leave unexplained."""
+        return self.trees.transform(matrix).selectExpr("label - prediction AS label", "features")
+
     def nodes(self) -> Nodes:
         """The trees' structure, from MLlib's listing, which gives every node in preorder at full precision."""
         listed = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", self.trees.toDebugString)
@@ -165,24 +169,31 @@ def grow_step(matrix: DataFrame, features: Sequence[str], settings: BoostingSett
     return RevenueModel(_weighted_sum([learner._fit_java(matrix)], n_trees, weight, weight), tuple(features), settings)
 
 
-def _boost(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[RevenueModel]:
+class _Progress(NamedTuple):
+    """All trees so far, and the last of them, which the stored residuals do not yet allow for."""
+
+    model: RevenueModel
+    recent: RevenueModel
+
+
+def _boost(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[_Progress]:
     """The model after each step up to the limit. A step is fitted to what the earlier ones leave unexplained."""
     model = recent = grow_step(matrix, features, settings, 0)
-    yield model
+    yield _Progress(model, recent)
     while model.n_trees < settings.round_limit:
-        residuals = recent.trees.transform(matrix).selectExpr("label - prediction AS label", "features")
+        residuals = recent.residuals(matrix)
         if recent.n_trees >= TREES_PER_CHECKPOINT:
             matrix = residuals = checkpoint(residuals)
             recent = None
         with cached(residuals):
             step = grow_step(residuals, features, settings, model.n_trees)
         model, recent = model.followed_by(step), recent.followed_by(step) if recent else step
-        yield model
+        yield _Progress(model, recent)
 
 
 def fit(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> RevenueModel:
     """Grow ``settings.round_limit`` trees on labelled vectors."""
-    return deque(_boost(matrix, features, settings), maxlen=1).pop()
+    return deque(_boost(matrix, features, settings), maxlen=1).pop().model
 
 
 class Stop(NamedTuple):
@@ -227,10 +238,16 @@ class StoppedFit:
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings
 ) -> StoppedFit:
-    """Boost until validation stops gaining, and keep the trees up to the best one."""
-    for model in _boost(train, features, settings):
-        valid_curve = model.rmse_by_round(valid)
+    """Boost until validation stops gaining, and keep the trees up to the best one.
+
+    The validation residuals are stored along with the training ones, so a step costs the same however late it comes.
+    """
+    settled_curve = []
+    for model, recent in _boost(train, features, settings):
+        valid_curve = settled_curve + recent.rmse_by_round(valid)
         best_round, last_round = apply_patience(valid_curve, settings.patience)
         if last_round - best_round >= settings.patience:
             break
+        if recent.n_trees >= TREES_PER_CHECKPOINT:
+            settled_curve, valid = valid_curve, checkpoint(recent.residuals(valid))
     return StoppedFit(model.first_trees(best_round), model.rmse_by_round(train)[:last_round], valid_curve[:last_round])
