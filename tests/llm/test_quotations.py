@@ -37,7 +37,8 @@ def test_replies_follow_what_they_quote(spark):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_large_trees_come_out_depth_first_without_python(spark):
+@pytest.mark.parametrize("short_thread", [0, 40, 60], ids=["by tours", "both ways", "by paths"])
+def test_large_trees_come_out_depth_first_without_python(spark, short_thread):
     rng = random.Random(11)
     parents = {
         0: [None],
@@ -57,7 +58,7 @@ def test_large_trees_come_out_depth_first_without_python(spark):
         for tree in parents
         for node, parent in enumerate(parents[tree])
     ]
-    threaded = thread_messages(table(spark, "conversations", rng.sample(rows, len(rows))))
+    threaded = thread_messages(table(spark, "conversations", rng.sample(rows, len(rows))), short_thread)
     result = threaded.select("conv_id", "position", "message_no", "reply_to", "depth")
     expected = [(tree, place, *node) for tree in parents for place, node in enumerate(walk(tree, 0, 0))]
     assert sorted(result.collect()) == expected

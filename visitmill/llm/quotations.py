@@ -4,30 +4,41 @@ A line's quote level is the number of ``>`` that it begins with. The lines of a
 which are hashed without case, spacing and punctuation, so that rewrapped and trimmed quotes still match. A sentence
 belongs to the first message of the conversation that wrote it outside a quote.
 
-Only hashes and numbers take part in linking and ordering, and no step needs a conversation in one task.
+Only hashes and numbers take part in linking and ordering. A conversation of more than a few hundred messages is never
+in one task: the sentences that it often quotes are split over many, and it is ordered by joins.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.llm.expressions import let, whole_text
-from visitmill.llm.reply_order import BLOCK_BITS, NO_PARENT, depth_first_order
+from visitmill.llm.reply_order import BLOCK_BITS, NO_PARENT, order_by_paths, order_by_tours
 from visitmill.llm.running_totals import with_running_count
 from visitmill.operators.joins import left_join
 from visitmill.runtime import checkpoint
 
 MESSAGES_PER_PART = 256
+SHORT_THREAD = 512
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
-_QUOTE_MARKS = r"^[ \t]*+>[ \t>]*+"
+_QUOTE_MARKS = "> \t"
 # A line such as "On Monday, Kim wrote:" with a quote right below it.
 _ATTRIBUTION = r"(?dmi)^[^\n]{0,200}\b(?:wrote|writes|said):[ \t]*+\n(?=(?:[ \t]*+\n)?[ \t]*+>)"
+_MAY_ATTRIBUTE = r":[ \t]*+\n"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>[^\n]*+\n?"
 _PASSAGE_END = r"[.!?]\s|\n"
 
 
 def _plain_lines(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
+    return let(
+        F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n")),
+        lambda text: F.when(text.rlike(_MAY_ATTRIBUTE), F.regexp_replace(text, _ATTRIBUTION, "")).otherwise(text),
+    )
+
+
+def _letters_and_digits(sentence: Column) -> Column:
+    # Nearly all that goes is spaces, which a plain replacement removes far faster than the pattern.
+    return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", "")
 
 
 def without_quotes(text: Column) -> Column:
@@ -39,15 +50,15 @@ def passages(text: Column) -> Column:
     """An array with the ``level``, ``hash`` and ``length`` of each distinct sentence. Level 0 is the message's own."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.trim(F.regexp_replace(line, _QUOTE_MARKS, "")).alias("body"))
+        level = F.regexp_count(F.regexp_extract(line, f"[{_QUOTE_MARKS}]*", 0), F.lit(">"))
+        return F.struct(level.alias("level"), F.ltrim(line, F.lit(_QUOTE_MARKS)).alias("body"))
 
     def of_level(lines: Column, level: Column) -> Column:
         bodies = F.transform(
             lines, lambda line: F.when((line.level == level) & (line.body != ""), line.body).otherwise("\n")
         )
         sentences = F.split(F.lower(F.concat_ws(" ", bodies)), _PASSAGE_END)
-        normal = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
+        normal = F.transform(sentences, _letters_and_digits)
         return F.transform(
             F.array_distinct(F.array_remove(normal, "")),
             lambda one: F.struct(level.alias("level"), F.xxhash64(one).alias("hash"), F.length(one).alias("length")),
@@ -60,7 +71,7 @@ def passages(text: Column) -> Column:
     return let(F.transform(F.split(_plain_lines(text), "\n"), parse), of_all_levels)
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, short_thread: int = SHORT_THREAD) -> DataFrame:
     """Link and order ``messages`` (conv_id, turn, role, text), and remove the quotes from their ``text``.
 
     Adds ``message_no``, the place in turn order; ``reply_to``, the number of the message answered; ``by_quote``,
@@ -72,6 +83,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Repeated rows count once. Messages without a turn come last, and those that share one are ordered by a hash of their
     content. All messages without a ``conv_id`` form one conversation. A null text is empty, and a message that only
     quotes stays, with an empty text. Other columns are ignored, and an empty table gives no rows.
+
+    Conversations of up to ``short_thread`` messages are ordered within a task. That changes the plan, not the result.
     """
     typed = messages.select(
         "conv_id", F.col("turn").cast("bigint"), F.col("role").cast("string"), whole_text().alias("text")
@@ -83,12 +96,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
     block = F.coalesce(F.shiftright("turn", BLOCK_BITS), F.lit(1 << 62)).alias("block")
     parsed = typed.select("tree", "content", "turn", block, passages(F.col("text")).alias("passages"))
-    numbered = with_running_count(checkpoint(parsed.distinct()), ["tree"], [F.asc_nulls_last("turn"), "content"])
+    numbered = with_running_count(parsed.distinct(), ["tree"], [F.asc_nulls_last("turn"), "content"])
     numbered = checkpoint(numbered.selectExpr("tree", "content", "passages", "before AS node", "total AS tree_size"))
 
-    linked = numbered.drop("passages").join(_quoted_messages(numbered), ["tree", "node"], "left")
-    nodes = checkpoint(linked.withColumn("parent", F.coalesce("quoted", F.col("node") - 1)))
-    ordered = nodes.join(depth_first_order(nodes), ["tree", "node"])
+    is_short = F.col("tree_size") <= short_thread
+    ordered = order_by_paths(_with_parents(numbered.where(is_short), may_be_hot=False))
+    if not numbered.where(~is_short).isEmpty():
+        ordered = ordered.unionByName(order_by_tours(_with_parents(numbered.where(~is_short), may_be_hot=True)))
 
     unquoted = typed.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["tree", "content"])
     return unquoted.join(ordered, ["tree", "content"]).select(
@@ -104,13 +118,21 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
-    """For each message with a quote that matches, the message that it answers: ``tree``, ``node``, ``quoted``."""
-    sentences = numbered.select("tree", "node", F.inline("passages"))
-    originals = sentences.where("level = 0").groupBy("tree", "hash").agg(F.min("node").alias("quoted"))
-    matches = left_join(sentences.where("level > 0"), originals, ["tree", "hash"], ["node"]).where("quoted < node")
-    votes = matches.groupBy("tree", "node", "level", "quoted").agg(F.sum("length").alias("length"))
-    return votes.groupBy("tree", "node").agg(F.expr("max_by(quoted, struct(-level, length, quoted)) AS quoted"))
+def _with_parents(numbered: DataFrame, may_be_hot: bool) -> DataFrame:
+    """Replace ``passages`` by ``parent``, the message answered, and ``quoted``, the same if a quote shows it."""
+    sentences, sentence = numbered.select("tree", "node", F.inline("passages")), ["tree", "hash"]
+    quotes = sentences.where("level > 0")
+    originals = sentences.where("level = 0").groupBy(*sentence).agg(F.min("node").alias("quoted"))
+    matches = left_join(quotes, originals, sentence, ["node"]) if may_be_hot else quotes.join(originals, sentence)
+    answered = (
+        matches.where("quoted < node")
+        .groupBy("tree", "node", "level", "quoted")
+        .agg(F.sum("length").alias("length"))
+        .groupBy("tree", "node")
+        .agg(F.expr("max_by(quoted, struct(-level, length, quoted)) AS quoted"))
+    )
+    linked = numbered.drop("passages").join(answered, ["tree", "node"], "left")
+    return linked.withColumn("parent", F.coalesce("quoted", F.col("node") - 1))
 
 
 def format_chats(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:

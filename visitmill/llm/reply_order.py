@@ -1,4 +1,4 @@
-"""Depth-first order of trees of any size and shape, by ranking their Euler tours.
+"""Depth-first order of trees: of small ones by sorting their paths, and of all others by ranking their Euler tours.
 
 A tour enters and leaves every node once. Each step knows only the point that it starts from and the point that it leads
 to, where a point is a node and the number of its children that are done. Joining the steps with their predecessors
@@ -24,11 +24,31 @@ def _point(node: str, n_done: Column) -> Column:
     return F.struct(F.col(node).cast("bigint").alias("node"), n_done.cast("bigint").alias("n_done"))
 
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
-    """Each ``tree`` and ``node`` with its ``position`` and ``depth``, both from 0. Siblings go by their number.
+def order_by_paths(nodes: DataFrame) -> DataFrame:
+    """Add each node's ``position`` and ``depth``, both from 0, in one shuffle. Siblings go by their number.
 
-    ``nodes`` has ``tree``, ``tree_size``, ``node`` and ``parent``, and should be stored, as it is read several times.
+    ``nodes`` has ``tree``, ``node`` and ``parent``, numbered from 0 with parents first. A tree becomes one row, so the
+    caller must bound its size.
     """
+
+    def with_path_to(paths: Column, member: Column) -> Column:
+        above = F.coalesce(F.get(paths, member.parent.cast("int")), F.array().cast("array<int>"))
+        return F.array_append(paths, F.array_append(above, member.node.cast("int")))
+
+    member = F.struct("node", *nodes.drop("tree", "node").columns)
+    trees = nodes.groupBy("tree").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    paths = F.sort_array(F.aggregate("members", F.array().cast("array<array<int>>"), with_path_to))
+
+    def placed(path: Column, position: Column) -> Column:
+        last = F.col("members")[F.element_at(path, -1)]
+        return last.withField("position", position.cast("bigint")).withField("depth", (F.size(path) - 1).cast("bigint"))
+
+    return trees.select("tree", F.inline(F.transform(paths, placed)))
+
+
+def order_by_tours(nodes: DataFrame) -> DataFrame:
+    """What ``order_by_paths`` gives, for trees of any size and shape. ``nodes`` must also have ``tree_size``."""
+    nodes = checkpoint(nodes)
     steps, reach, finished = checkpoint(_tour(nodes)), 1, []
     longest_tour = 2 * (nodes.agg(F.max("tree_size")).first()[0] or 0)
     while reach < longest_tour - 1:
@@ -36,7 +56,8 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
         finished.append(steps.where(is_ranked))
         steps, reach = checkpoint(_double(steps.where(~is_ranked))), 2 * reach
     entries = reduce(DataFrame.unionByName, finished, steps).where("node IS NOT NULL")
-    return entries.selectExpr("tree", "node", "n_entered - 1 AS position", "descent - 1 AS depth")
+    ranks = entries.selectExpr("tree", "node", "n_entered - 1 AS position", "descent - 1 AS depth")
+    return nodes.join(ranks, ["tree", "node"])
 
 
 def _tour(nodes: DataFrame) -> DataFrame:
