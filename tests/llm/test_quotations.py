@@ -65,6 +65,13 @@ def test_large_trees_come_out_depth_first_without_python(spark, short_thread):
     assert "Python" not in final_plan(result)
 
 
+def test_a_pile_of_messages_without_conversation_or_turn_is_numbered_across_tasks(spark):
+    rows = [(None, 0, "user", "The question."), *((None, None, "user", f"> the question\nNo {n}") for n in range(30))]
+    threaded = thread_messages(table(spark, "conversations", [*rows, (7, 3, "user", "Apart.")]), short_thread=10)
+    result = threaded.select("conv_id", "position", "message_no", "reply_to").collect()
+    assert set(result) == {(7, 0, 0, None), (None, 0, 0, None), *((None, n, n, 0) for n in range(1, 31))}
+
+
 def test_missing_and_tied_turns_keep_their_messages(spark):
     rows = [(None, None, None, None), (None, 5, "user", "x " * 50_000), (None, 5, "assistant", "b"), (None, 5, "b")]
     threaded = thread_messages(table(spark, "conversations", rows)).orderBy("position").collect()

@@ -8,13 +8,13 @@ Only hashes and numbers take part in linking and ordering. A conversation of mor
 in one task: the sentences that it often quotes are split over many, and it is ordered by joins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.llm.expressions import let, whole_text
-from visitmill.llm.reply_order import BLOCK_BITS, NO_PARENT, order_by_paths, order_by_tours
-from visitmill.llm.running_totals import with_running_count
+from visitmill.llm.reply_order import NO_PARENT, order_by_paths, order_by_tours
 from visitmill.operators.joins import left_join
+from visitmill.operators.ordering import with_position
 from visitmill.runtime import checkpoint
 
 MESSAGES_PER_PART = 256
@@ -94,15 +94,10 @@ def thread_messages(messages: DataFrame, short_thread: int = SHORT_THREAD) -> Da
             "content": F.xxhash64(F.to_json(F.struct("turn", "role")), "text"),
         }
     )
-    block = F.coalesce(F.shiftright("turn", BLOCK_BITS), F.lit(1 << 62)).alias("block")
-    parsed = typed.select("tree", "content", "turn", block, passages(F.col("text")).alias("passages"))
-    numbered = with_running_count(parsed.distinct(), ["tree"], [F.asc_nulls_last("turn"), "content"])
-    numbered = checkpoint(numbered.selectExpr("tree", "content", "passages", "before AS node", "total AS tree_size"))
-
-    is_short = F.col("tree_size") <= short_thread
-    ordered = order_by_paths(_with_parents(numbered.where(is_short), may_be_hot=False))
-    if not numbered.where(~is_short).isEmpty():
-        ordered = ordered.unionByName(order_by_tours(_with_parents(numbered.where(~is_short), may_be_hot=True)))
+    parsed = typed.select("tree", "content", "turn", passages(F.col("text")).alias("passages")).distinct()
+    # A range sort over all conversations, which also splits the messages that share a conversation and a turn.
+    numbered = with_position(parsed, ["tree", F.asc_nulls_last("turn"), "content"]).rows
+    ordered = _in_reply_order(numbered.selectExpr("tree", "content", "passages", "position AS node"), short_thread)
 
     unquoted = typed.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["tree", "content"])
     return unquoted.join(ordered, ["tree", "content"]).select(
@@ -118,8 +113,26 @@ def thread_messages(messages: DataFrame, short_thread: int = SHORT_THREAD) -> Da
     )
 
 
-def _with_parents(numbered: DataFrame, may_be_hot: bool) -> DataFrame:
-    """Replace ``passages`` by ``parent``, the message answered, and ``quoted``, the same if a quote shows it."""
+def _in_reply_order(numbered: DataFrame, short_thread: int) -> DataFrame:
+    """Link and order messages whose ``node`` counts through all conversations. Afterwards it counts within each."""
+    extents = numbered.groupBy("tree").agg(F.min("node").alias("first"), F.count("*").alias("tree_size"))
+    long_threads = checkpoint(extents.where(F.col("tree_size") > short_thread))
+    marked = left_join(numbered, long_threads, ["tree"], ["node"])
+
+    def as_trees(linked: DataFrame, first: Column) -> DataFrame:
+        counted = linked.withColumns({"node": F.col("node") - first, "quoted": F.col("quoted") - first})
+        return counted.withColumn("parent", F.coalesce("quoted", F.col("node") - 1))
+
+    short = _with_quoted(marked.where("tree_size IS NULL"), may_be_hot=False)
+    ordered = order_by_paths(as_trees(short, F.min("node").over(Window.partitionBy("tree"))))
+    if long_threads.isEmpty():
+        return ordered
+    long = _with_quoted(marked.where("tree_size IS NOT NULL"), may_be_hot=True)
+    return ordered.unionByName(order_by_tours(as_trees(long, F.col("first"))))
+
+
+def _with_quoted(numbered: DataFrame, may_be_hot: bool) -> DataFrame:
+    """Replace ``passages`` by ``quoted``, the message that a quote shows to be answered, if there is one."""
     sentences, sentence = numbered.select("tree", "node", F.inline("passages")), ["tree", "hash"]
     quotes = sentences.where("level > 0")
     originals = sentences.where("level = 0").groupBy(*sentence).agg(F.min("node").alias("quoted"))
@@ -131,8 +144,7 @@ def _with_parents(numbered: DataFrame, may_be_hot: bool) -> DataFrame:
         .groupBy("tree", "node")
         .agg(F.expr("max_by(quoted, struct(-level, length, quoted)) AS quoted"))
     )
-    linked = numbered.drop("passages").join(answered, ["tree", "node"], "left")
-    return linked.withColumn("parent", F.coalesce("quoted", F.col("node") - 1))
+    return numbered.drop("passages").join(answered, ["tree", "node"], "left")
 
 
 def format_chats(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
