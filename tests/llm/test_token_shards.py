@@ -7,12 +7,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_corpus
 from visitmill.llm.batches import WordCache
 from visitmill.llm.jobs import WORD_TOKENIZER, token_shards, tokenizer_file
 from visitmill.llm.token_shards import Shard, read_token_shards, write_token_shards
+from visitmill.llm.word_encoder import text_encoder
 
 RNG = random.Random(2)
 # The first of these holds the end id 1 as an ordinary token.
@@ -55,6 +56,19 @@ def test_sequences_are_equally_long_and_read_in_place(spark, tmp_path, name, end
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == expected
 
 
+@pytest.mark.parametrize("change", [None, "added token", "replaced letters"])
+def test_words_get_all_that_their_tokenizer_does_to_them(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    if change == "added token":
+        tokenizer.add_tokens(["pha"])
+    if change == "replaced letters":
+        tokenizer.normalizer = normalizers.Replace("ph", "f")
+    characters = [*"aphs'" * 20, *" .,!" * 20, *map(chr, range(0x180)), "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+    texts = ["", "an elephant", *("".join(RNG.choices(characters, k=300)) for _ in range(200))]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert text_encoder(tokenizer.to_str())(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_full_word_cache_starts_afresh_with_the_same_results():
     asked = []
 

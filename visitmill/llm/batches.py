@@ -13,6 +13,17 @@ Built = TypeVar("Built")
 
 CHUNK_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python ``CHUNK_BYTES`` at a time, unless the session names a size of its own.
+
+    A batch exists several times over outside the executor's heap, so Spark's 64 MB cost hundreds of megabytes per
+    core. Spark reads the setting only when a result is computed, so it stays in force for the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_BYTES))
 
 
 def per_worker(spark: SparkSession, build: Callable[[Source], Built], source: Source) -> Callable[[], Built]:
@@ -33,7 +44,7 @@ def per_worker(spark: SparkSession, build: Callable[[Source], Built], source: So
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into a few megabytes of ``text`` each, which bounds a task's working memory."""
     for batch in batches:
-        chunk_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        chunk_of_row = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // CHUNK_BYTES
         _, firsts, sizes = np.unique(chunk_of_row, return_index=True, return_counts=True)
         for chunk in map(batch.slice, firsts, sizes):
             yield chunk

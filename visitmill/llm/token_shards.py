@@ -12,7 +12,7 @@ only the attempt that Spark commits is listed, so a lost executor can leave a st
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -25,16 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from visitmill.llm.batches import WordCache, list_offsets, per_worker, text_chunks
+from visitmill.llm.batches import list_offsets, per_worker, text_chunks, use_small_batches
 from visitmill.llm.expressions import whole_text
+from visitmill.llm.word_encoder import text_encoder
 from visitmill.runtime import checkpoint
 from visitmill.sources.storage import locate, output_folder, write_table
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
-_PROBE = "It's two  words,\tand 12 more.\n\nNaïve (end) "
-
 
 class Shard:
     """One shard, by its URI. ``shard[i]`` is the ids and the mask of a sequence; of a local file neither is copied."""
@@ -69,22 +68,6 @@ def _full_uri(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def _encoder(definition: str) -> Callable[[pa.StringArray], pa.ListArray]:
-    """A function from texts to their ids. If the tokenizer drops white space, each distinct word is encoded once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.StringArray) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_numpy(zero_copy_only=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    if encode(pa.array([_PROBE])).flatten() != encode(pa.array(_PROBE.split())).flatten():
-        return encode
-    cache = WordCache(encode)
-    return lambda texts: cache.ids_of(pc.ascii_split_whitespace(texts))
-
-
 def _sequences(
     documents: Iterable[tuple[pa.Array, pa.ListArray]], length: int, end_id: int, id_type: type
 ) -> Iterator[pa.RecordBatch]:
@@ -134,8 +117,9 @@ def write_token_shards(
     if sequence_length < 1 or end_id < 0:
         raise ValueError("sequence_length must be at least 1 and end_id at least 0")
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    use_small_batches(spark)
     folder = output_folder(spark, out_dir, "token_shards")
-    uri, encoder = _full_uri(spark, folder), per_worker(spark, _encoder, definition)
+    uri, encoder = _full_uri(spark, folder), per_worker(spark, text_encoder, definition)
     id_type = np.uint16 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else np.uint32
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
