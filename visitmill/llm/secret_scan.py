@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from visitmill.llm.batches import use_small_batches
 from visitmill.llm.expressions import whole_text
 
 Span = tuple[int, int]
@@ -60,11 +61,11 @@ _WRAPPED_BASE64 = re.compile(r"(?:(?:[\w+/-]{64}|[\w+/-]{76})\r?\n)+[\w+/-]+={0,
 _READABLE = re.compile(r"[\t\n\r -~]{12}")
 # The bytes that each compressed format begins with.
 _MAGIC_BYTES = {
-    "gzip": b"\x1f\x8b",
-    "zlib": (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
-    "bzip2": b"BZh",
-    "xz": b"\xfd7zXZ\x00",
-    "zstd": b"\x28\xb5\x2f\xfd",
+    "gzip": re.compile(rb"\x1f\x8b\x08"),
+    "zlib": re.compile(rb"\x78[\x01\x5e\x9c\xda]"),
+    "bzip2": re.compile(rb"BZh[1-9]"),
+    "xz": re.compile(rb"\xfd7zXZ\x00"),
+    "zstd": re.compile(rb"\x28\xb5\x2f\xfd"),
 }
 
 
@@ -166,8 +167,9 @@ def _inner_layers(layer: _Layer, limit: int) -> Iterator[_Layer]:
         return 0, len(content)
 
     for encoding, magic in _MAGIC_BYTES.items():
-        if content.startswith(magic):
-            yield _Layer(_decompress(content, encoding, limit), encoding, layer, all_of_it)
+        # A path or a name at the start of a base64 run decodes to stray bytes before the archive.
+        if header := magic.search(content):
+            yield _Layer(_decompress(content[header.start() :], encoding, limit), encoding, layer, all_of_it)
     # Without its zero bytes, ASCII in UTF-16 reads like ASCII in UTF-8.
     text = (content.replace(b"\0", b"") if 3 * content.count(0) > len(content) else content).decode(errors="replace")
     if _READABLE.search(text) or "\N{REPLACEMENT CHARACTER}" not in text:
@@ -215,6 +217,7 @@ def scan_secrets(docs: DataFrame, budget: int = DECODING_BUDGET) -> DataFrame:
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text.as_py(), budget) for text in texts], _SECRETS)
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("secrets", secrets(whole_text()))
 
 
