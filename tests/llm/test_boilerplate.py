@@ -37,6 +37,16 @@ def test_lines_go_by_their_share_of_their_own_hosts_pages(spark, request, broadc
     assert {("big", "menu"), ("edge", "four of ten")} < boilerplate
 
 
+def test_pages_may_share_any_number_of_lines(spark):
+    rows = [
+        (f"//host{n_shared}", "\n".join([*map(str, range(n_shared)), f"own {page}"]))
+        for n_shared in (*range(10), 15, 16, 17, 100_000)
+        for page in range(3)
+    ]
+    cleaned = remove_boilerplate(summary_frame(spark, rows, "url string, text string"))
+    assert Counter(row.text for row in cleaned.collect()) == {f"own {page}": len(rows) // 3 for page in range(3)}
+
+
 def test_hosts_are_read_from_untidy_urls(spark):
     hosts = {
         "HTTPS://User:pw@Www.Example.org:8080/a@b?c": "www.example.org",

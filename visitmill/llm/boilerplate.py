@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.llm.expressions import let, packed, unpacked, whole_text
+from visitmill.llm.expressions import is_among, let, packed, unpacked, whole_text
 from visitmill.operators.joins import left_join
 from visitmill.runtime import checkpoint
 
@@ -83,12 +83,13 @@ def remove_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages
     A null text becomes empty, and no page is removed. Input columns named like the added ones are replaced.
     """
     # However large a host is, it has fewer such lines than 1 / max_share of its average pages hold.
-    per_host = boilerplate_lines(pages, max_share, min_pages).groupBy("host").agg(F.array_agg("line_key").alias("keys"))
+    host_keys = F.sort_array(F.array_agg("line_key")).alias("host_keys")
+    per_host = boilerplate_lines(pages, max_share, min_pages).groupBy("host").agg(host_keys)
     hosted = pages.select(packed(pages), host_of(whole_text("url")).alias("host"), F.xxhash64("url").alias("salt"))
 
-    def clean(lines: Column, keys: Column, present: Column) -> Column:
+    def clean(lines: Column, keys: Column) -> Column:
         return let(
-            F.filter(lines, lambda _, at: ~F.coalesce(F.array_contains(present, keys[at]), F.lit(False))),
+            F.filter(lines, lambda _, at: ~is_among(keys[at], F.col("host_keys"))),
             lambda kept: F.struct(
                 F.concat_ws("\n", kept).alias("text"),
                 F.size(F.array_compact(keys)).cast("bigint").alias("n_lines"),
@@ -97,10 +98,7 @@ def remove_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages
         )
 
     def match(lines: Column) -> Column:
-        return let(
-            _line_keys(lines),
-            lambda keys: let(F.array_intersect("keys", keys), lambda present: clean(lines, keys, present)),
-        )
+        return let(_line_keys(lines), lambda keys: clean(lines, keys))
 
     cleaned = left_join(hosted, per_host, ["host"], ["salt"]).select(
         "row", "host", F.inline(F.array(let(F.split(whole_text("row.text"), "\n"), match)))

@@ -36,6 +36,17 @@ def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column
     return F.transform(firsts, lambda first, at: combine(first, *(items[at + step] for step in range(1, width))))
 
 
+def is_among(item: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds ``item``, by bisection; never null. Both should be columns or bound by ``let``."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= item, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.array_size(ordered)).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == item, F.lit(False))
+
+
 def packed(rows: DataFrame) -> Column:
     """All columns as the struct ``row``, where their names cannot clash with an operator's working columns."""
     return F.struct(*map(quoted, rows.columns)).alias("row")
