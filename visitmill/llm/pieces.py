@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitmill.llm.batches import WordCache, list_offsets, offsets_of, per_worker, text_chunks
+from visitmill.llm.batches import WordCache, list_offsets, offsets_of, per_worker, text_chunks, use_small_batches
 from visitmill.llm.expressions import whole_text
 from visitmill.llm.viterbi import NO_PIECE, Segmenter
 
@@ -119,6 +119,7 @@ def encode_pieces(docs: DataFrame, model_file: str, keys: Sequence[str] = ("doc_
     empty texts have no ids. Every row is encoded on its own, and other columns are ignored. Executors receive the
     content of ``model_file``. A model's user-defined symbols are treated as ordinary pieces.
     """
+    use_small_batches(docs.sparkSession)
     model = per_worker(docs.sparkSession, PieceModel, Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +140,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     A null array is the empty text. Control ids decode to nothing, null and foreign ids like the unknown piece, and
     byte pieces that are not UTF-8 to U+FFFD.
     """
+    use_small_batches(encoded.sparkSession)
     model = per_worker(encoded.sparkSession, PieceModel, Path(model_file).read_bytes())
 
     @F.arrow_udf("string")
