@@ -1,6 +1,7 @@
 """Removing the lines that a site repeats on many of its pages, such as menus, footers and notices."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +30,32 @@ _REFERENCES = {
     "&#x27;": "'",
     "&amp;": "&",
 }
-_UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
+# Comments, scripts and styles with their content, and the tags that do not break a line.
+_UNSEEN = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z)"
+    rf"|(?!/?(?:{_BLOCK_ELEMENTS})\b)[a-z/!?][^<>]*+>)"
+)
+# A line feed, or any tag that is left. Testing for their first characters at once is much faster than trying each.
+_LINE_BREAK = r"[\n<](?:(?<=\n)|/?[A-Za-z][^<>]*+>)"
+_LINE_BLANKS = " \t\v\f\r"
 _HOST = r"^\s*+(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]*+)"
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    # Spark reads a whole line to trim given characters off its end, so it does so only where there are some.
+    ends_blank = reduce(or_, map(line.endswith, _LINE_BLANKS))
+    return F.when(ends_blank, F.btrim(line, F.lit(_LINE_BLANKS))).otherwise(F.ltrim(line, F.lit(_LINE_BLANKS)))
 
 
 def visible_text(html: Column) -> Column:
     """The lines of text that a page shows, trimmed and without empty ones. An unclosed script runs to the end."""
-    broken = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), rf"(?i)</?(?:{_BLOCK_ELEMENTS})\b[^<>]*+>", "\n")
-    bare = F.regexp_replace(broken, r"<[A-Za-z/!?][^<>]*+>", "")
+    lines = F.array_remove(F.split(F.regexp_replace(html, _UNSEEN, ""), _LINE_BREAK), "")
 
     def decoded(line: Column) -> Column:
         replaced = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), _REFERENCES.items(), line)
-        return _trimmed(F.when(line.contains("&"), replaced).otherwise(line))
+        return F.when(line.contains("&"), replaced).otherwise(line)
 
-    return F.concat_ws("\n", F.array_remove(F.transform(F.array_remove(F.split(bare, "\n"), ""), decoded), ""))
+    return F.concat_ws("\n", F.array_remove(F.transform(F.transform(lines, decoded), _trimmed), ""))
 
 
 def host_of(url: Column) -> Column:
