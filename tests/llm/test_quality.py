@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words, write_corpus
 from tests.support import final_plan
+from visitmill.llm import quality
 from visitmill.llm.decision_list import learn_decision_list
 from visitmill.llm.jobs import quality_rules
-from visitmill.llm.quality import drop_low_quality, learn_quality_rules
+from visitmill.llm.quality import drop_low_quality, learn_quality_rules, text_statistics
 from visitmill.runtime import summary_frame
 
 
@@ -24,7 +25,10 @@ def plain_statistics(text):
     return len(parts), sum(map(len, parts)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed, not failed
 
 
-def test_statistics_and_the_floor(spark, tmp_path):
+@pytest.mark.parametrize("colliding", [False, True], ids=["hashed windows", "colliding windows"])
+def test_statistics_and_the_floor(spark, monkeypatch, tmp_path, colliding):
+    if colliding:
+        monkeypatch.setattr(quality, "window_hash", lambda *words: F.hash(*words) % 3)
     rng = random.Random(12)
     texts = [*ODD_TEXTS, "a " * 6, "ab c d e f a bc d e f", prose(rng, 30_000) * 2]
     texts += ["a b c d e " * 2 + " ".join(map(str, range(n_others))) for n_others in (39, 40)]
@@ -33,6 +37,11 @@ def test_statistics_and_the_floor(spark, tmp_path):
     assert [row[1:8] for row in sorted(quality_rules(spark, data_dir).collect())] == list(map(plain_statistics, texts))
 
 
+def test_capitals_digits_and_stops_are_counted_in_any_script(spark):
+    (counts,) = documents(spark, ["Ab É Ω 12. ß? ٣ z#!"]).select(text_statistics(F.col("text"))).first()
+    assert (counts.n_capitals, counts.n_digits, counts.n_stops, counts.n_symbols) == (3, 2, 3, 1)
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_learned_rules_reject_unseen_junk_and_keep_clean_text(spark, request, broadcasts):
     if not broadcasts:
@@ -46,6 +55,10 @@ def test_learned_rules_reject_unseen_junk_and_keep_clean_text(spark, request, br
     kept = drop_low_quality(documents(spark, texts[300:]).repartition(2), rules)
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(200) if n % 5 > 1], rules
     assert "Python" not in final_plan(kept)
+    if broadcasts:
+        at_once = quality.learn_and_assess(documents(spark, texts), table(spark, "labels", labels))
+        in_turn = quality.assess_quality(documents(spark, texts), rules).select(at_once.columns)
+        assert sorted(at_once.collect()) == sorted(in_turn.collect())
 
 
 def test_covering_finds_a_conjunction_and_prunes_the_noise(spark):

@@ -3,6 +3,8 @@
 Statistics and verdicts are built-in expressions within a row, so filtering is a scan that shuffles nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ FEATURES = {
     "words_per_line": ("n_words", "n_lines"),
 }
 _COUNTED_CHARACTERS = {"n_symbols": "[#*$%&|<>]", "n_stops": "[.!?]", "n_capitals": r"\p{Lu}", "n_digits": "[0-9]"}
+# Most of a Latin text. Deleting it in one pass leaves the four counts little to read.
+_NEVER_COUNTED = "[a-z ]+"
+_START_BITS = 32
 
 
 def text_statistics(text: Column) -> Column:
@@ -37,7 +42,7 @@ def text_statistics(text: Column) -> Column:
     are the words inside any run of five that occurs more than once.
     """
 
-    def count(text: Column, words: Column, lines: Column) -> Column:
+    def count(marks: Column, words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -45,36 +50,59 @@ def text_statistics(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_CHARACTERS.items()},
+            **{name: F.regexp_count(marks, F.lit(pattern)) for name, pattern in _COUNTED_CHARACTERS.items()},
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
     def split(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return let(words_of(text), lambda words: let(lines, lambda lines: count(text, words, lines)))
+        marks = F.regexp_replace(text, _NEVER_COUNTED, "")
+        parts = F.struct(marks.alias("marks"), words_of(text).alias("words"), lines.alias("lines"))
+        return let(parts, lambda parts: count(parts.marks, parts.words, parts.lines))
 
     return let(text, split)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows to find those with an equal neighbour. Most texts need not: all their windows' hashes differ."""
+    """Spell out only the windows that share a hash, to see which of them are really equal. Most texts have none."""
+
+    def hash_and_start(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed.cast("bigint"), _START_BITS) + start
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            ordered,
-            lambda one, at: (one.words == F.get(ordered, at - 1).words) | (one.words == F.get(ordered, at + 1).words),
-        )
-        return let(F.sort_array(F.transform(repeats, lambda window: window.start)), union_length)
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def union_length(starts: Column) -> Column:
         news = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW_WORDS), start - F.get(starts, at - 1)))
         return F.aggregate(news, F.lit(0), lambda so_far, new: so_far + new)
 
-    hashes = sliding(words, REPEAT_WINDOW_WORDS, F.xxhash64)
-    all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW_WORDS
-    texts = sliding(words, REPEAT_WINDOW_WORDS, lambda *window: F.concat_ws(" ", *window))
-    windows = F.transform(texts, lambda text, start: F.struct(text.alias("words"), start.alias("start")))
-    return F.when(all_differ, 0).otherwise(let(F.sort_array(windows), covered))
+    def covered(hashes: Column) -> Column:
+        suspects = _repeated(F.transform(hashes, hash_and_start), lambda key: F.shiftright(key, _START_BITS))
+        repeats = _repeated(F.transform(suspects, spelled_out), lambda window: window.words)
+        n_covered = let(F.sort_array(F.transform(repeats, lambda window: window.start)), union_length)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_covered).otherwise(0)
+
+    return let(sliding(words, REPEAT_WINDOW_WORDS, window_hash), covered)
+
+
+def window_hash(*words: Column) -> Column:
+    """32 bits that equal windows share. Collisions are harmless."""
+    return F.hash(*words)
+
+
+def _repeated(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that share the part by which they sort first with another item."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(item: Column, at: Column) -> Column:
+            own, before, after = map(leading_part, (item, F.get(ordered, at - 1), F.get(ordered, at + 1)))
+            return (own == before) | (own == after)
+
+        return F.filter(ordered, has_one)
+
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _features(counts: Column) -> dict[str, Column]:
@@ -92,25 +120,44 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame) -> DecisionList:
     The rules test ``FEATURES`` and the number of words. A document with several labels takes the best. If no bad or
     no good document is labelled there are no rules.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    known = checkpoint(known.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad")))
+    known = checkpoint(_known(labels))
     # Either only the labelled texts are measured, or only their counts are shuffled. The texts never are.
     if fits_broadcast(known):
         known = F.broadcast(known)
         docs = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
-    measured = docs.select("doc_id", text_statistics(whole_text()).alias("counts"))
+    return _learn(_measured(docs), known)
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    return known.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad"))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_statistics(whole_text()).alias("counts"))
+
+
+def _learn(measured: DataFrame, known: DataFrame) -> DecisionList:
     labelled, features = checkpoint(measured.join(known, "doc_id")), _features(F.col("counts"))
     examples = labelled.where(~_fails_floor(F.col("counts"))).withColumns(features)
     return learn_decision_list(examples, list(features), F.col("is_bad"))
 
 
+def _judged(counts: Column, rules: DecisionList) -> Column:
+    failed, rule = _fails_floor(counts), rules.first_match(_features(counts))
+    judged = counts.withField("base_failed", failed).withField("rejected_by", rule)
+    return judged.withField("kept", ~failed & rule.isNull())
+
+
 def _assessment(rules: DecisionList) -> Column:
-    def assess(counts: Column) -> Column:
-        failed, rule = _fails_floor(counts), rules.first_match(_features(counts))
-        judged = counts.withField("base_failed", failed).withField("rejected_by", rule)
-        return judged.withField("kept", ~failed & rule.isNull())
+    return let(text_statistics(whole_text()), lambda counts: _judged(counts, rules))
+
 
-    return let(text_statistics(whole_text()), assess)
+def learn_and_assess(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and what ``assess_quality`` adds under ``learn_quality_rules``, measuring each text only once."""
+    measured = checkpoint(_measured(docs))
+    rules = _learn(measured, _known(labels))
+    return measured.select("doc_id", F.inline(F.array(_judged(F.col("counts"), rules))))
 
 
 def assess_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
