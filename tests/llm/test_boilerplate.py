@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import write_corpus
 from tests.support import assert_same_rows, rows_of
-from visitmill.llm.boilerplate import host_of, remove_boilerplate
+from visitmill.llm.boilerplate import MAX_SHARE, host_of, remove_boilerplate
 from visitmill.llm.jobs import site_line_dedup
 from visitmill.runtime import summary_frame
 
 
+@pytest.mark.parametrize("max_share", [0.3, MAX_SHARE])
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_lines_go_by_their_share_of_their_own_hosts_pages(spark, request, broadcasts):
+def test_lines_go_by_their_share_of_their_own_hosts_pages(spark, request, broadcasts, max_share):
     if not broadcasts:
         request.getfixturevalue("nothing_fits_broadcast")
     rng = random.Random(3)
@@ -25,18 +26,25 @@ def test_lines_go_by_their_share_of_their_own_hosts_pages(spark, request, broadc
 
     n_pages = Counter(host for host, _ in pages)
     n_with = Counter((host, line) for host, lines in pages if host for line in set(map(str.strip, lines)) if line)
-    boilerplate = {(host, line) for (host, line), n in n_with.items() if n >= 3 and n / n_pages[host] > 0.3}
+    boilerplate = {(host, line) for (host, line), n in n_with.items() if n >= 3 and n / n_pages[host] > max_share}
     expected = []
     for host, lines in pages:
         kept = [line for line in lines if (host, line.strip()) not in boilerplate]
         expected.append((host, "\n".join(kept), sum(bool(line.strip()) for line in lines), len(lines) - len(kept)))
 
     rows = [(host and f"https://{host}/{rng.randrange(99)}", "\n".join(lines) or None) for host, lines in pages]
-    cleaned = remove_boilerplate(summary_frame(spark, rows, "url string, text string"))
+    cleaned = remove_boilerplate(summary_frame(spark, rows, "url string, text string"), max_share)
     assert_same_rows(rows_of(cleaned.drop("url")), expected)
     assert {("big", "menu"), ("edge", "four of ten")} < boilerplate
 
 
+def test_a_large_host_loses_its_rotating_lines_but_not_a_story_on_a_few_pages(spark):
+    stories = ["reprinted story"] * 5 + [f"story {n}" for n in range(995)]
+    rows = [(f"//big/{n}", f"menu {n % 10}\nad {n % 60}\n{story}\nfooter {n % 150}") for n, story in enumerate(stories)]
+    cleaned = remove_boilerplate(summary_frame(spark, rows, "url string, text string"))
+    assert Counter(row.text for row in cleaned.collect()) == Counter(stories)
+
+
 def test_pages_may_share_any_number_of_lines(spark):
     rows = [
         (f"//host{n_shared}", "\n".join([*map(str, range(n_shared)), f"own {page}"]))

@@ -10,7 +10,8 @@ from visitmill.llm.expressions import is_among, let, packed, unpacked, whole_tex
 from visitmill.operators.joins import left_join
 from visitmill.runtime import checkpoint
 
-MAX_SHARE = 0.3
+# Sites rotate their ads and footers. One of 60 is on 1.7% of the pages on average, and by chance on a third of that.
+MAX_SHARE = 0.005
 MIN_PAGES = 3
 
 # HTML elements that begin or end a line of text.
