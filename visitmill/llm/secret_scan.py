@@ -67,6 +67,14 @@ _MAGIC_BYTES = {
     "xz": re.compile(rb"\xfd7zXZ\x00"),
     "zstd": re.compile(rb"\x28\xb5\x2f\xfd"),
 }
+# For the formats whose archives may be several streams in a row: a decoder of just one of them.
+_MEMBER_DECODERS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+_STREAM_ERRORS = (EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
 
 @dataclass(frozen=True)
@@ -139,20 +147,64 @@ def _from_base64(layer: _Layer, run: re.Match) -> Iterator[_Layer]:
         yield _Layer(base64.urlsafe_b64decode(usable + "=="), "base64", layer, lambda *_: run.span())
 
 
-def _decompress(data: bytes, encoding: str, limit: int) -> bytes | None:
+def _decompress(data: bytes, start: int, encoding: str, limit: int) -> bytes | None:
     """What can be read of a stream that may be cut off or followed by other bytes. None if it exceeds ``limit``."""
     readers = {"gzip": gzip.open, "bzip2": bz2.open, "xz": lzma.open, "zstd": zstandard.open}
-    content = bytearray()
-    with suppress(EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+    content, source = bytearray(), io.BytesIO(data)
+    with suppress(*_STREAM_ERRORS):
         if encoding == "zlib":
-            content += zlib.decompressobj(-zlib.MAX_WBITS).decompress(data[2:], limit + 1)
+            source.seek(start + 2)
+            decoder = zlib.decompressobj(-zlib.MAX_WBITS)
+            while len(content) <= limit and not decoder.eof and (more := source.read(io.DEFAULT_BUFFER_SIZE)):
+                content += decoder.decompress(more, limit + 1 - len(content))
         else:
-            with readers[encoding](io.BytesIO(data)) as stream:
+            source.seek(start)
+            with readers[encoding](source) as stream:
                 while len(content) <= limit and (more := stream.read1(io.DEFAULT_BUFFER_SIZE)):
                     content += more
     return bytes(content) if len(content) <= limit else None
 
 
+def _is_whole_member(data: bytes, encoding: str) -> bool:
+    """Whether these bytes are exactly one stream, from which the format's reader goes on into the next."""
+    if encoding not in _MEMBER_DECODERS:
+        return False
+    decoder = _MEMBER_DECODERS[encoding]()
+    with suppress(*_STREAM_ERRORS):
+        decoder.decompress(data)
+    return decoder.eof and not decoder.unused_data.strip(b"\0" if encoding == "gzip" else b"")
+
+
+def _gzip_body(data: bytes, start: int) -> int:
+    """Where the gzip header at ``start`` ends, after its optional extra field, name, comment and checksum."""
+    flags, at = int.from_bytes(data[start + 3 : start + 4]), start + 10
+    if flags & gzip.FEXTRA:
+        at += 2 + int.from_bytes(data[at : at + 2], "little")
+    for field in (gzip.FNAME, gzip.FCOMMENT):
+        if flags & field:
+            at = data.find(0, at) + 1 or len(data)
+    return at + 2 if flags & gzip.FHCRC else at
+
+
+def _archives(data: bytes, encoding: str, limit: int) -> Iterator[bytes | None]:
+    """The content at every header of one format, or None where it exceeds what the earlier ones left of ``limit``."""
+    starts = (header.start() for header in _MAGIC_BYTES[encoding].finditer(data))
+    if encoding == "gzip":
+        # The names of many stray headers may run up to one body. Reading them all would take quadratic time.
+        starts = sorted({_gzip_body(data, start): start for start in starts}.values())
+    previous, content = 0, None
+    for start in starts:
+        # An archive's later members were read with its first.
+        if content is None or not _is_whole_member(data[previous:start], encoding):
+            content = _decompress(data, start, encoding, limit)
+            yield content
+            if content is None and not limit:
+                return
+            # After a bomb all of the data counts as unscanned. Halving keeps a row of bombs to the cost of two.
+            limit = limit // 2 if content is None else limit - len(content)
+        previous = start
+
+
 def _inner_layers(layer: _Layer, limit: int) -> Iterator[_Layer]:
     content = layer.content
     if isinstance(content, str):
@@ -166,10 +218,10 @@ def _inner_layers(layer: _Layer, limit: int) -> Iterator[_Layer]:
     def all_of_it(*_: int) -> Span:
         return 0, len(content)
 
-    for encoding, magic in _MAGIC_BYTES.items():
-        # A path or a name at the start of a base64 run decodes to stray bytes before the archive.
-        if header := magic.search(content):
-            yield _Layer(_decompress(content[header.start() :], encoding, limit), encoding, layer, all_of_it)
+    for encoding in _MAGIC_BYTES:
+        # An archive may begin anywhere: after the stray bytes that a path decodes to, or as one of a PDF's streams.
+        for archive in _archives(content, encoding, limit):
+            yield _Layer(archive, encoding, layer, all_of_it)
     # Without its zero bytes, ASCII in UTF-16 reads like ASCII in UTF-8.
     text = (content.replace(b"\0", b"") if 3 * content.count(0) > len(content) else content).decode(errors="replace")
     if _READABLE.search(text) or "\N{REPLACEMENT CHARACTER}" not in text:
