@@ -228,7 +228,7 @@ def _inner_layers(layer: _Layer, limit: int) -> Iterator[_Layer]:
         yield _Layer(text, "", layer, all_of_it)
 
 
-def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[tuple[str, int, int, str]]:
+def find_secrets(text: str, budget: int = DECODING_BUDGET, with_names: bool = False) -> list[tuple[str, int, int, str]]:
     """The kind, start, end and encodings of each secret in one text, ordered by start and then as in ``KINDS``."""
     budget += _BUDGET_PER_CHARACTER * len(text)
     found, seen, worklist = {}, set(), deque([_Layer(text)])
@@ -238,7 +238,7 @@ def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[tuple[str, in
             for kind, (pattern, min_length) in DETECTORS.items():
                 for match in pattern.finditer(layer.content):
                     if len(match[1]) >= min_length:
-                        found.setdefault((kind, *layer.locate(*match.span(1))), layer)
+                        found.setdefault((kind, *layer.locate(*match.span(0 if with_names else 1))), layer)
         for inner in _inner_layers(layer, budget):
             if inner.content is None or len(inner.content) > budget:
                 found.setdefault((UNSCANNED, *inner.locate(0, len(inner.content or ""))), inner)
@@ -253,10 +253,11 @@ def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[tuple[str, in
     return [(*secret, found[secret].encodings()) for secret in ordered]
 
 
-def scan_secrets(docs: DataFrame, budget: int = DECODING_BUDGET) -> DataFrame:
+def scan_secrets(docs: DataFrame, budget: int = DECODING_BUDGET, with_names: bool = False) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start``, ``end`` and ``encoding``, in place of a column of that name.
 
-    Spans count code points and exclude their end. For an assignment the span is the value. ``encoding`` lists the
+    Spans count code points and exclude their end. For an assignment the span is the value, which is what redaction
+    needs; ``with_names`` makes it the whole match, from a name such as ``password`` on. ``encoding`` lists the
     layers from the outside in, such as ``base64/gzip``, and is empty for a secret in plain sight. Escapes map back
     character by character; a secret inside base64 spans the whole run, since a part of it could still be decoded.
 
@@ -267,7 +268,7 @@ def scan_secrets(docs: DataFrame, budget: int = DECODING_BUDGET) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_SECRETS))
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text.as_py(), budget) for text in texts], _SECRETS)
+        return pa.array([find_secrets(text.as_py(), budget, with_names) for text in texts], _SECRETS)
 
     use_small_batches(docs.sparkSession)
     return docs.withColumn("secrets", secrets(whole_text()))
