@@ -62,3 +62,13 @@ def test_a_key_with_very_many_matches_is_split_even_if_its_side_is_small(spark,
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     left, right = keyed(spark, range(50), "id"), keyed(spark, [0] * 2 * MAX_BROADCAST_MATCHES, "v")
     assert largest_task_share(left_join(left, right, ["k"], spread_by=["id"], fans_out=True)) < 0.2
+
+
+def test_only_fields_with_many_values_are_joined_to_the_dictionary(spark):
+    # Made-up texts, one of them deliberately not UTF-8, in the order of their codes.
+    texts = "array('', concat('$', '{x}'), 'it\\'s', NULL, 'é', CAST(X'FF' AS string))"
+    rows = spark.range(600).selectExpr("id", "lpad(id, 3, '0') AS gcl_id", f"{texts}[int(id % 6)] AS browser")
+    columns = ["gcl_id", "browser"]
+    coded = Encoder(build_dictionary(count_categories(rows, columns))).encode(rows, columns)
+    assert sorted(rows_of(coded)) == [(n, n, n % 6) for n in range(600)]
+    assert final_plan(coded).count("BroadcastHashJoin") == 1
