@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ COUNTS = ("hits", "pageviews", "bounces", "new_visits", "visit_number")
 N_HASHED_FEATURES = 1 << 12
 
 _UNTIL_CONVERGED = (1 << 31) - 1
+_LEAST_VARIANCE, _FAR_VALUE = 0.01, 1e8
 
 
 def purchase_examples(sessions: DataFrame) -> DataFrame:
@@ -36,13 +37,35 @@ def fit_purchase_model(
     """Fit a logistic regression until it converges. Its probabilities are calibrated even though few examples buy.
 
     Categories are hashed, so the model needs no dictionary and takes unseen values in its stride. Features are not
-    standardised, which lets the penalty pull rare categories towards no effect.
+    standardised, which lets the penalty pull rare categories towards no effect. In a large table, equal examples
+    are fitted as one weighted row, which leaves the loss as it is.
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=N_HASHED_FEATURES)
     learner = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=_UNTIL_CONVERGED
     )
-    return Pipeline(stages=[hasher, learner]).fit(examples.withColumn("label", F.col("bought").cast("double")))
+    labelled = examples.select(*inputs, F.col("bought").cast("double").alias("label"))
+    n_examples, some_label = labelled.agg(F.count("*"), F.min("label")).first()
+    # Up to this size no category is rare enough to slow the solver.
+    if penalty * n_examples <= 1:
+        return PipelineModel([hasher, learner.fit(hasher.transform(labelled))])
+    distinct = hasher.transform(labelled.groupBy(*labelled.columns).agg(F.count("*").alias("weight")))
+    rows = distinct.select("features", "label", "weight").union(_variance_floor(examples, n_examples, some_label))
+    return PipelineModel([hasher, learner.setWeightCol("weight").fit(rows)])
+
+
+def _variance_floor(examples: DataFrame, n_examples: int, label: float) -> DataFrame:
+    """One far and nearly weightless row that adds ``_LEAST_VARIANCE`` to the variance of every feature.
+
+    MLlib's solver always divides a feature by its deviation. For a category seen once that makes the penalty as many
+    times steeper as there are examples, so a larger table would take ever more passes. Variance grows with the square
+    of a value and the loss only in proportion, so this row moves the loss's slope by no more than 1e-10.
+    """
+    return examples.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(_FAR_VALUE), N_HASHED_FEATURES)).alias("features"),
+        F.lit(label).alias("label"),
+        F.lit(_LEAST_VARIANCE * n_examples / _FAR_VALUE**2).alias("weight"),
+    )
 
 
 def with_purchase_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
