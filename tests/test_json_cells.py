@@ -85,3 +85,20 @@ def test_discovering_leaves_shuffles_no_more_for_more_rows(spark):
         return shuffled_records(flatten.summarise_members(objects))
 
     assert shuffled_for(50) == shuffled_for(5_000) == 2 * 2
+
+
+@pytest.mark.parametrize(("held_bytes", "n_opened"), [(1 << 20, 1 + 5), (1, 1 + 3 * 5)], ids=["at once", "by batch"])
+def test_equal_cells_are_opened_once_and_counted_in_full(spark, configure, monkeypatch, held_bytes, n_opened):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    opened, summarise = [], flatten.summarise_members
+    monkeypatch.setattr(flatten, "HELD_CELL_BYTES", held_bytes)
+    monkeypatch.setattr(flatten, "summarise_members", lambda cells: opened.append(cells.count()) or summarise(cells))
+    sessions = spark.range(300, numPartitions=1).selectExpr(
+        "'train' AS split",
+        "'{}' AS device",
+        "CAST(NULL AS string) AS geo_network",
+        "to_json(struct(string(id % 3) AS hits)) AS totals",
+        "'{broken' AS traffic_source",
+    )
+    assert flatten.profile_leaves(sessions).collect() == [("train", "totals.hits", "text", 300, "0", "2")]
+    assert opened == [n_opened]
