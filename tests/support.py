@@ -1,11 +1,12 @@
 """Comparing results and reading plans."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import isclose
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from visitmill.statements import with_relations
 
@@ -73,3 +74,16 @@ def shuffled_records(frame: DataFrame) -> int:
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
     return n_records
+
+
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of all that ``action`` runs, writes included."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.sparkContext.setJobDescription(mark := uuid4().hex)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    events.waitUntilEmpty()
+    runs = store.executionsList()
+    return [run.physicalPlanDescription() for run in map(runs.apply, range(runs.size())) if run.description() == mark]

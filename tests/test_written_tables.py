@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, plans_run_by, rows_of, sql_rows
 from visitmill.cli import main
 from visitmill.plans.cleaning import drop_constant_columns, sessions_clean_encode
 from visitmill.plans.enrichment import sessions_enrich
@@ -13,6 +13,7 @@ from visitmill.plans.evaluation import visitor_prediction_export
 from visitmill.plans.exploration import exploration_report
 from visitmill.plans.geography import geography_report
 from visitmill.plans.quality import session_validation
+from visitmill.sources.storage import OPEN_FILES_SETTING
 from visitmill.statements import load_statements
 
 STATEMENTS = load_statements()
@@ -74,6 +75,13 @@ def test_every_session_is_either_sound_or_quarantined_and_unchanged(spark, odd_d
     assert quarantined.where("size(rules) = 0").isEmpty()
 
 
+def test_validated_sessions_are_written_without_being_held_for_a_sort(spark, odd_dir, tmp_path):
+    plans = plans_run_by(spark, lambda: session_validation(spark, odd_dir, str(tmp_path)))
+    (write,) = (plan for plan in plans if "WriteFiles" in plan)
+    assert "Sort" not in write
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
 def test_the_prediction_file_is_ordered_and_a_rerun_replaces_it(spark, odd_dir, sample_dir, tmp_path):
     visitor_prediction_export(spark, sample_dir, str(tmp_path))
     visitors = visitor_prediction_export(spark, odd_dir, str(tmp_path)).collect()

@@ -9,7 +9,7 @@ from visitmill.functions.measures import total
 from visitmill.functions.text import money_to_millionths, row_digest, to_number, visit_key
 from visitmill.operators.extract import select_fields, with_fields
 from visitmill.operators.features import with_visit_id
-from visitmill.sources.storage import output_folder, write_table
+from visitmill.sources.storage import output_folder, unsorted_writes, write_table
 from visitmill.sources.tables import all_sessions, read_sessions, read_table, stack_splits
 
 
@@ -37,7 +37,8 @@ def session_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = f"{output_folder(spark, out_dir, 'session_validation')}/sessions"
     verdict = F.when(F.size("rules") == 0, "sound").otherwise("quarantined")
     checked = with_broken_rules(all_sessions(spark, data_dir)).withColumn("verdict", verdict)
-    stored = write_table(checked, path, partition_by="verdict")
+    with unsorted_writes(spark, n_partitions=2):
+        stored = write_table(checked, path, partition_by="verdict")
     return stored.where(F.col("verdict") == "quarantined").select("split", "row_id", F.explode("rules").alias("rule"))
 
 
