@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, shuffled_records
 from visitmill.plans import incremental
 from visitmill.runtime import summary_frame
 from visitmill.sources.keyed_table import KeyedTable, table_by_hash, table_by_month
@@ -112,3 +112,11 @@ def test_extending_a_dictionary_again_adds_nothing(spark, odd_dir, tmp_path):
         extended = incremental.vocabulary_extend(spark, odd_dir, str(tmp_path))
         assert_matches_sql(extended, odd_dir, STATEMENTS["vocabulary_extend"])
     assert len(list(half_written.parent.iterdir())) == 2
+
+
+def test_only_repeated_visits_are_shuffled_to_find_the_latest_rows(spark):
+    columns = "string(id % 1000) AS session_id", "20240101 AS visit_date", "id AS row_id"
+    sessions = spark.range(1010, numPartitions=2).selectExpr(*columns)
+    latest = incremental.latest_per_visit(sessions)
+    assert shuffled_records(latest) == 2 * 10
+    assert sorted(row.row_id for row in latest.collect()) == list(range(10, 1010))

@@ -13,6 +13,7 @@ from visitmill.functions.calendar import compact_date
 from visitmill.functions.measures import n_sessions, total
 from visitmill.operators.encoding import DICTIONARY_SCHEMA, build_dictionary, count_categories, new_entries
 from visitmill.operators.extract import select_fields, with_fields
+from visitmill.operators.joins import broadcast_if_small
 from visitmill.runtime import checkpoint
 from visitmill.sources.keyed_table import KeyedTable, table_by_month
 from visitmill.sources.storage import exists, output_folder, write_table, write_tables
@@ -31,10 +32,17 @@ def session_table(path: str) -> KeyedTable:
 
 
 def latest_per_visit(sessions: DataFrame) -> DataFrame:
-    """Of the rows with each visit key, the one with the highest ``row_id``. Rows without a whole key are left out."""
+    """Of the rows with each visit key, the one with the highest ``row_id``. Rows without a whole key are left out.
+
+    The repeated keys are found from their hashes alone, so that only their rows are sorted with all their JSON. A row
+    that merely shares a hash goes the same way, and is still told apart by its key.
+    """
     others = [column for column in sessions.columns if column not in VISIT_KEY]
-    visits = sessions.dropna(subset=VISIT_KEY).groupBy(*VISIT_KEY)
-    return visits.agg(F.max_by(F.struct(*others), "row_id").alias("latest")).select(*VISIT_KEY, "latest.*")
+    keyed = sessions.dropna(subset=VISIT_KEY).withColumn("_key", F.xxhash64(*VISIT_KEY))
+    repeated = broadcast_if_small(checkpoint(keyed.groupBy("_key").count().where("count > 1").select("_key")))
+    visits = keyed.join(repeated, "_key", "left_semi").groupBy(*VISIT_KEY)
+    latest = visits.agg(F.max_by(F.struct(*others), "row_id").alias("latest")).select(*VISIT_KEY, "latest.*")
+    return latest.union(keyed.join(repeated, "_key", "left_anti").select(*latest.columns))
 
 
 def merge_sessions(table: KeyedTable, late: DataFrame) -> None:
