@@ -110,6 +110,16 @@ def test_folds_are_equal_even_where_one_session_spans_several(spark, monkeypatch
     assert max(folded.rdd.glom().map(len).collect()) < 200
 
 
+def test_partitions_fill_up_before_more_of_them_shuffle_histograms(spark, monkeypatch):
+    def n_partitions(n_rows):
+        rows = spark.range(n_rows).selectExpr("id AS row_id", "0D AS label", "id AS signal")
+        return TrainingSet.unfolded(rows, ["signal"]).rows.rdd.getNumPartitions()
+
+    assert [n_partitions(1_000), n_partitions(10_000)] == [5, 12]
+    monkeypatch.setattr(training_set, "FULL_PARTITION_ROWS", 500)
+    assert n_partitions(10_000) == 24
+
+
 def test_the_model_depends_on_the_seed_and_not_on_the_layout(spark, training, model):
     rearranged = TrainingSet.contiguous(summary_frame(spark, planted_rows()[::-1], SCHEMA).repartition(7), FEATURES)
     error = error_of(model.score(training.rows))
