@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from visitmill.models import blocks, boosting, training_set
+from visitmill.models.binned import _BinnedRows
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
-from visitmill.models.validation import fit_holdout
+from visitmill.models.validation import fit_folds, fit_forward, fit_holdout
 
 FEATURES = ("level", "gappy", "fixed", "fine")
 
@@ -77,3 +78,38 @@ def test_trees_that_share_a_node_still_sum_their_own_rows():
         assert (shared[tree, path] == alone[tree, path]).all()
         assert shared[tree, path][0, :4].sum() == pytest.approx(0.9 * (block[0][:, 0] <= 2).sum(), rel=0.02)
     assert (shared[0, path] != shared[1, path]).any()
+
+
+def test_folds_share_their_passes_and_each_ends_as_it_would_alone(training, monkeypatch):
+    passes, histograms = [], _BinnedRows.histograms
+    monkeypatch.setattr(_BinnedRows, "histograms", lambda *arguments: passes.append(1) or histograms(*arguments))
+    settings = BoostingSettings(patience=1, learning_rate=0.5, step_rate=1, max_leaves=8)
+    fits = [result.fit for result in fit_folds(training, settings).folds]
+    n_steps = [1 + len(fit.valid_curve) // 2 for fit in fits]
+    assert min(n_steps) < max(n_steps) == len(passes) / settings.max_depth
+    with training.matrix() as matrix:
+        for fold in (np.argmin(n_steps), np.argmax(n_steps)):
+            train, valid = matrix.where(f"fold != {fold}"), matrix.where(f"fold = {fold}")
+            alone = boosting.fit_with_early_stopping(train, valid, FEATURES, settings)
+            assert (fits[fold].train_curve, fits[fold].valid_curve) == (alone.train_curve, alone.valid_curve)
+
+
+def test_periods_with_few_and_with_many_earlier_rows_keep_their_own_models(training):
+    validation = fit_forward(training, BoostingSettings(round_limit=2, max_leaves=4), n_last=2)
+    assert [result.n_train >= boosting.MIN_BINNED_ROWS for result in validation.folds] == [False, True]
+    for fold, result in enumerate(validation.folds, start=3):
+        errors = [error_of(result.fit.model, training.rows.where(f"fold {side} {fold}")) for side in "<="]
+        assert errors == pytest.approx([result.fit.train_rmse, result.fit.valid_rmse])
+
+
+@pytest.mark.parametrize("most_bins", [255, 256, 700])
+def test_features_that_share_a_column_keep_their_own_histograms(most_bins):
+    rng, sizes = np.random.default_rng(5), [3, most_bins, 1, 40, 2, 7]
+    bins, offsets = [rng.integers(size, size=3_000) for size in sizes], np.cumsum([0, *sizes])
+    codes, residuals = blocks.Packing(offsets, blocks.BYTE_CODES).codes(bins), rng.normal(size=3_000)
+    assert codes.shape == (3_000, 3)
+    path, there = ((0, 1, True), (4, 0, False)), (bins[0] <= 1) & (bins[4] > 0)
+    ((_, summed),) = blocks.histograms(0, [(codes, residuals, [])], {path: [0]}, offsets, 1.0, 1, blocks.BYTE_CODES)
+    for own, weights in zip(summed, [None, residuals[there]]):
+        expected = np.concatenate([np.bincount(column[there], weights, size) for column, size in zip(bins, sizes)])
+        assert own == pytest.approx(expected, abs=1e-5)
