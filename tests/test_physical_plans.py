@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import final_plan
+from visitmill.models.training_set import feature_array
 from visitmill.plans import cleaning, evaluation, exploration, visitors
 from visitmill.runtime import shared_folder
 
@@ -50,3 +51,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_feature_arrays_are_built_by_compiled_code(spark):
+    rows = spark.range(2).selectExpr("id", "nullif(id, 1) AS gappy")
+    arrays = rows.select(feature_array(["id", "gappy"]), feature_array([]))
+    assert [tuple(row) for row in arrays.collect()] == [([0.0, 0.0], []), ([1.0, -1.0], [])]
+    assert [kind for _, kind in arrays.dtypes] == ["array<double>"] * 2
+    assert final_plan(arrays).startswith("*(1) Project")
