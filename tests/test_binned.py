@@ -10,7 +10,7 @@ from visitmill.models.binned import _BinnedRows
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
-from visitmill.models.validation import fit_folds, fit_forward, fit_holdout
+from visitmill.models.validation import fit_folds, fit_forward, fit_holdout, fit_on_all
 
 FEATURES = ("level", "gappy", "fixed", "fine")
 
@@ -113,3 +113,11 @@ def test_features_that_share_a_column_keep_their_own_histograms(most_bins):
     for own, weights in zip(summed, [None, residuals[there]]):
         expected = np.concatenate([np.bincount(column[there], weights, size) for column, size in zip(bins, sizes)])
         assert own == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_fit_on_all_rows_of_a_large_table_needs_no_vectors(training, monkeypatch):
+    settings = BoostingSettings(round_limit=3, max_leaves=2)
+    with training.matrix() as matrix:
+        expected = boosting.fit(matrix, FEATURES, settings)
+    monkeypatch.delattr(boosting, "vector_to_array")
+    assert list(fit_on_all(training, settings).nodes().weighted_value) == list(expected.nodes().weighted_value)
