@@ -175,6 +175,14 @@ def test_a_set_of_one_feature_matters_as_much_as_that_feature(training, model):
         set_importance(model, training, {"typo": ["signl"]}, 2, 9)
 
 
+def test_the_whole_model_scores_the_rows_once_however_many_sets_are_shuffled(training, model, monkeypatch):
+    scorings, transform = [], model.trees.transform
+    monkeypatch.setattr(model.trees, "transform", lambda rows: scorings.append(1) or transform(rows))
+    importance = set_importance(model, training, {"all": FEATURES, "weak": ["noise", "gappy"]}, 2, 9)
+    assert importance.mean("all") > 1 > 10 * abs(importance.mean("weak"))
+    assert len(scorings) == 1
+
+
 def test_shuffled_columns_keep_their_values_and_move_independently(training):
     twins = replace(training, rows=training.rows.withColumn("noise", training.rows.signal))
     before, after = (
