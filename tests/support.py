@@ -87,3 +87,16 @@ def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]
     events.waitUntilEmpty()
     runs = store.executionsList()
     return [run.physicalPlanDescription() for run in map(runs.apply, range(runs.size())) if run.description() == mark]
+
+
+def broadcast_rows_per_join(frame: DataFrame) -> list[int]:
+    """How many rows the broadcast of each join behind a result holds."""
+    frame.collect()
+    nodes, sizes = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "BroadcastQueryStage":
+            sizes.append(node.broadcast().metrics().apply("numOutputRows").value())
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return sorted(sizes)

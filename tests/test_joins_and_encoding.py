@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of
+from tests.support import broadcast_rows_per_join, final_plan, rows_of
+from visitmill.operators import joins
 from visitmill.operators.encoding import Encoder, build_dictionary, count_categories
 from visitmill.operators.joins import BROADCAST_BYTES_SETTING, MAX_BROADCAST_MATCHES, left_join
 from visitmill.runtime import summary_frame
@@ -72,3 +73,22 @@ def test_only_fields_with_many_values_are_joined_to_the_dictionary(spark):
     coded = Encoder(build_dictionary(count_categories(rows, columns))).encode(rows, columns)
     assert sorted(rows_of(coded)) == [(n, n, n % 6) for n in range(600)]
     assert final_plan(coded).count("BroadcastHashJoin") == 1
+
+
+def test_a_field_with_many_entries_is_not_held_by_the_joins_of_the_others(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 10**6)
+    sizes = {"gcl_id": 5000, "city": 300, "keyword": 400}
+    rows = spark.range(5000).selectExpr("id", *(f"lpad(id % {n}, 4, '0') AS {column}" for column, n in sizes.items()))
+    coded = Encoder(build_dictionary(count_categories(rows, list(sizes)))).encode(rows, list(sizes))
+    assert sorted(rows_of(coded)) == [(n, n, n % 300, n % 400) for n in range(5000)]
+    assert broadcast_rows_per_join(coded) == [700, 700, 5000]
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_bounded_join_gets_more_tasks_as_its_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 150)
+    left, right = keyed(spark, [None, 7] * 500 + list(range(2000)), "id"), keyed(spark, [9, None, *range(500)], "v")
+    joined = left_join(left, right, ["k"], spread_by=["id"], fans_out=True, bounded=True)
+    assert rows_of(joined) == rows_of(left.join(right, "k", "left"))
+    assert joined.rdd.getNumPartitions() == 20
+    assert largest_task_share(joined) < 0.2
