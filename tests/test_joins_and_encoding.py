@@ -92,3 +92,12 @@ def test_a_bounded_join_gets_more_tasks_as_its_rows_grow(spark, monkeypatch):
     assert rows_of(joined) == rows_of(left.join(right, "k", "left"))
     assert joined.rdd.getNumPartitions() == 20
     assert largest_task_share(joined) < 0.2
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_rare_codes_are_joined_in_more_tasks_as_the_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 150)
+    rows = spark.range(3000).selectExpr("id", "lpad(id, 4, '0') AS gcl_id")
+    coded = Encoder(build_dictionary(count_categories(rows, ["gcl_id"]))).encode(rows, ["gcl_id"])
+    assert sorted(rows_of(coded)) == [(n, n) for n in range(3000)]
+    assert largest_task_share(coded) < 0.1
