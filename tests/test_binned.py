@@ -121,3 +121,22 @@ def test_the_fit_on_all_rows_of_a_large_table_needs_no_vectors(training, monkeyp
         expected = boosting.fit(matrix, FEATURES, settings)
     monkeypatch.delattr(boosting, "vector_to_array")
     assert list(fit_on_all(training, settings).nodes().weighted_value) == list(expected.nodes().weighted_value)
+
+
+def test_a_task_holds_few_folds_and_the_fits_do_not_depend_on_that(spark, training, monkeypatch):
+    settings, held, histograms = BoostingSettings(round_limit=3, max_leaves=2), [], _BinnedRows.histograms
+
+    def watched(rows, *arguments):
+        held.append(rows.blocks.mapPartitions(lambda parts: {key[0] for key, _, _ in parts}).count())
+        return histograms(rows, *arguments)
+
+    def curves():
+        return [(result.fit.train_curve, result.fit.valid_curve) for result in fit_folds(training, settings).folds]
+
+    monkeypatch.setattr(_BinnedRows, "histograms", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    gathered = curves()
+    assert held == [6, 6]
+    monkeypatch.setattr("visitmill.models.binned.MAX_GATHERED_ROWS", 0)
+    assert curves() == gathered
+    assert held[2:] == [10, 10]
