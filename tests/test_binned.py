@@ -140,3 +140,19 @@ def test_a_task_holds_few_folds_and_the_fits_do_not_depend_on_that(spark, traini
     monkeypatch.setattr("visitmill.models.binned.MAX_GATHERED_ROWS", 0)
     assert curves() == gathered
     assert held[2:] == [10, 10]
+
+
+def test_nodes_of_all_sizes_are_summed_from_whole_columns():
+    rng, sizes, n_rows = np.random.default_rng(5), [200, 40, 3], 20_011
+    bins, offsets = [rng.integers(size, size=n_rows) for size in sizes], np.cumsum([0, *sizes])
+    codes, residuals = blocks.Packing(offsets, blocks.BYTE_CODES).codes(bins), rng.integers(9, size=n_rows) / 4
+    assert codes[:, 0].flags.contiguous
+    uneven = [(codes[rows], residuals[rows], []) for rows in (slice(13), slice(13, None))]
+    wanted = {((1, last % 40, True), (0, last, False)): [0, 1][: 1 + last % 2] for last in range(1, 200, 3)}
+    summed = dict(blocks.histograms(0, uneven, wanted, offsets, 1.0, 1, blocks.BYTE_CODES))
+    assert len(summed) == sum(map(len, wanted.values()))
+    for (_, (first, second)), histogram in summed.items():
+        there = (bins[1] <= first[1]) & (bins[0] > second[1])
+        for own, weights in zip(histogram, [None, residuals[there]]):
+            expected = [np.bincount(column[there], weights, size) for column, size in zip(bins, sizes)]
+            assert (own == np.concatenate(expected)).all()
