@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from visitmill.models import blocks, boosting, training_set
-from visitmill.models.binned import _BinnedRows
+from visitmill.models.binned import _BinnedRows, best_split
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
@@ -156,3 +156,17 @@ def test_nodes_of_all_sizes_are_summed_from_whole_columns():
         for own, weights in zip(histogram, [None, residuals[there]]):
             expected = [np.bincount(column[there], weights, size) for column, size in zip(bins, sizes)]
             assert (own == np.concatenate(expected)).all()
+
+
+def test_the_best_split_follows_a_filled_bin_of_an_offered_feature():
+    histogram = np.array([[0, 2, 0, 0, 6, 3, 0, 1, 4], [0, 8, 0, 0, 0, 6, 0, 1, 1]], float)
+    total, every_bin = np.array([8.0, 8.0]), np.ones(9, bool)
+
+    def chosen(is_offered, min_leaf_rows):
+        slot, gain, left = best_split(histogram, total, is_offered, min_leaf_rows)
+        return slot, gain, *left
+
+    assert chosen(every_bin, 1) == (1, 3.0, 2, 8)
+    assert chosen(every_bin, 3) == chosen(np.arange(9) >= 5, 1) == pytest.approx((5, 0.6, 3, 6))
+    assert best_split(histogram, total, every_bin, 5) is None
+    assert best_split(histogram[[0, 0]], total, every_bin, 1) is None
