@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from visitmill.models import blocks, boosting, training_set
-from visitmill.models.binned import _BinnedRows, best_split
+from visitmill.models.binned import Split, _BinnedRows, best_split, draw_for_bins
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
@@ -170,3 +170,15 @@ def test_the_best_split_follows_a_filled_bin_of_an_offered_feature():
     assert chosen(every_bin, 3) == chosen(np.arange(9) >= 5, 1) == pytest.approx((5, 0.6, 3, 6))
     assert best_split(histogram, total, every_bin, 5) is None
     assert best_split(histogram[[0, 0]], total, every_bin, 1) is None
+
+
+def test_one_scan_draws_the_rows_that_each_fold_would_draw_alone(spark, training):
+    examples, settings = training.examples(), BoostingSettings(max_bins=50)
+    splits = [Split(20_800, examples.fold != fold, examples.fold == fold) for fold in range(3)]
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup())
+    drawn = [own.to_pylist() for own in draw_for_bins(examples, splits, settings)]
+    assert max(tracker.getJobIdsForGroup()) - last_job < len(splits)
+    for own, split in zip(drawn, splits, strict=True):
+        alone = examples.where(split.is_train).sample(10_000 / split.n_train, settings.seed)
+        assert own == alone.toArrow()["features"].to_pylist()
