@@ -182,3 +182,12 @@ def test_one_scan_draws_the_rows_that_each_fold_would_draw_alone(spark, training
     for own, split in zip(drawn, splits, strict=True):
         alone = examples.where(split.is_train).sample(10_000 / split.n_train, settings.seed)
         assert own == alone.toArrow()["features"].to_pylist()
+
+
+def test_trees_are_handed_to_mllib_only_when_the_model_is_read(training, monkeypatch):
+    handed, as_ensemble = [], boosting.as_ensemble
+    monkeypatch.setattr(boosting, "as_ensemble", lambda *arguments: handed.append(1) or as_ensemble(*arguments))
+    stopped = fit_holdout(training, BoostingSettings(round_limit=1, max_leaves=2))
+    assert (stopped.best_round, handed) == (1, [])
+    assert error_of(stopped.model, training.rows.where("fold = 4")) == pytest.approx(stopped.valid_rmse)
+    assert (stopped.model.n_trees, handed) == (1, [1])
