@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from visitmill.models import blocks, boosting, training_set
@@ -191,3 +192,18 @@ def test_trees_are_handed_to_mllib_only_when_the_model_is_read(training, monkeyp
     assert (stopped.best_round, handed) == (1, [])
     assert error_of(stopped.model, training.rows.where("fold = 4")) == pytest.approx(stopped.valid_rmse)
     assert (stopped.model.n_trees, handed) == (1, [1])
+
+
+def test_values_are_not_searched_for_once_per_fit():
+    searched, values = [], np.append(np.arange(-2, 12, 0.5), [np.inf, np.nan])
+
+    class Cuts(np.ndarray):
+        def searchsorted(self, wanted):
+            searched.append(len(wanted))
+            return np.asarray(self).searchsorted(np.asarray(wanted))
+
+    cuts = [np.array(own, float) for own in ([1, 4, 9], [0.5, 4, 4.5, 10], [])]
+    rows = [{"label": 0.0, "features": [value], "sides": [True, False] * len(cuts)} for value in values]
+    packed = list(blocks.pack([pa.RecordBatch.from_pylist(rows)], [[own.view(Cuts)] for own in cuts]))
+    assert [list(block["codes"][0].as_py()) for block in packed] == [list(own.searchsorted(values)) for own in cuts]
+    assert searched.count(len(values)) <= 1
