@@ -11,7 +11,7 @@ from visitmill.models.binned import Split, _BinnedRows, best_split, draw_for_bin
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
-from visitmill.models.validation import fit_folds, fit_forward, fit_holdout, fit_on_all
+from visitmill.models.validation import fit_candidates, fit_folds, fit_forward, fit_holdout, fit_on_all
 
 FEATURES = ("level", "gappy", "fixed", "fine")
 
@@ -207,3 +207,12 @@ def test_values_are_not_searched_for_once_per_fit():
     packed = list(blocks.pack([pa.RecordBatch.from_pylist(rows)], [[own.view(Cuts)] for own in cuts]))
     assert [list(block["codes"][0].as_py()) for block in packed] == [list(own.searchsorted(values)) for own in cuts]
     assert searched.count(len(values)) <= 1
+
+
+def test_candidates_with_equal_bins_share_their_blocks_and_end_as_they_would_alone(training, monkeypatch):
+    binnings, bin_rows, first = [], _BinnedRows.__init__, BoostingSettings(round_limit=2, max_leaves=2)
+    monkeypatch.setattr(_BinnedRows, "__init__", lambda *arguments: binnings.append(1) or bin_rows(*arguments))
+    candidates = [first, replace(first, max_bins=4, round_limit=1), replace(first, learning_rate=0.3)]
+    errors = [validation.pooled_rmse for validation in fit_candidates(training, candidates)]
+    assert (len(binnings), len(set(errors))) == (2, 3)
+    assert errors[2] == fit_folds(training, candidates[2]).pooled_rmse
