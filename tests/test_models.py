@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from visitmill.models import boosting, training_set
@@ -197,3 +198,11 @@ def test_shuffled_columns_keep_their_values_and_move_independently(training):
 def test_too_few_rows_are_refused(spark):
     with pytest.raises(ValueError, match="too few"):
         TrainingSet.contiguous(summary_frame(spark, planted_rows()[:1], SCHEMA), FEATURES)
+
+
+def test_laying_out_the_rows_computes_their_features_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    signal = F.udf(lambda row_id: calls.add(1) or float(row_id), "double")
+    rows = spark.range(50, numPartitions=2).selectExpr("id AS row_id", "0D AS label")
+    assert TrainingSet.unfolded(rows.withColumn("signal", signal("row_id")), ["signal"]).n_rows == 50
+    assert calls.value == 50
