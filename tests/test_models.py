@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from visitmill.models import boosting, training_set
 from visitmill.models.boosting import RevenueModel, apply_patience
 from visitmill.models.importance import set_importance, shuffle_importance
@@ -206,3 +206,12 @@ def test_laying_out_the_rows_computes_their_features_once(spark):
     rows = spark.range(50, numPartitions=2).selectExpr("id AS row_id", "0D AS label")
     assert TrainingSet.unfolded(rows.withColumn("signal", signal("row_id")), ["signal"]).n_rows == 50
     assert calls.value == 50
+
+
+def test_the_layout_adds_no_hash_to_the_stage_that_makes_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "numbered_as_laid_out", lambda rows: (rows, 500))
+    rows = spark.range(500).selectExpr("id AS row_id", "0D AS label", "id % 7 AS signal")
+    plan = final_plan(TrainingSet.unfolded(rows, ["signal"]).rows)
+    shuffle, *before_it = plan[plan.index("Exchange") :].splitlines()
+    assert "xxhash64" in shuffle
+    assert not any("xxhash64" in line for line in before_it)
