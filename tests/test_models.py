@@ -215,3 +215,13 @@ def test_the_layout_adds_no_hash_to_the_stage_that_makes_the_rows(spark, monkeyp
     shuffle, *before_it = plan[plan.index("Exchange") :].splitlines()
     assert "xxhash64" in shuffle
     assert not any("xxhash64" in line for line in before_it)
+
+
+def test_finding_the_fold_cuts_reads_the_stored_rows_once(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    row_id = F.udf(lambda position: reads.add(1) or position // 4, "bigint")
+    stored = spark.range(30, numPartitions=2).select(row_id("id").alias("row_id"), F.col("id").alias("position"))
+    monkeypatch.setattr(training_set, "_lay_out", lambda *_: (stored, 30))
+    folded = TrainingSet.contiguous(stored, [], n_folds=3).rows
+    assert reads.value == 30
+    assert all(row.fold == row.position // 10 for row in folded.collect())
