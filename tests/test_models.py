@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, rows_of
 from visitmill.models import boosting, training_set
 from visitmill.models.boosting import RevenueModel, apply_patience
-from visitmill.models.importance import set_importance, shuffle_importance
+from visitmill.models.importance import refit_shuffled, set_importance, shuffle_importance
 from visitmill.models.settings import BoostingSettings
 from visitmill.models.training_set import TrainingSet
 from visitmill.models.validation import fit_folds, fit_holdout, score_with_mean
@@ -225,3 +226,13 @@ def test_finding_the_fold_cuts_reads_the_stored_rows_once(spark, monkeypatch):
     folded = TrainingSet.contiguous(stored, [], n_folds=3).rows
     assert reads.value == 30
     assert all(row.fold == row.position // 10 for row in folded.collect())
+
+
+def test_repeated_shuffles_read_their_values_once(spark, training, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "double")
+    watched = replace(training, rows=training.rows.withColumn("signal", counted("signal")))
+    fold = SimpleNamespace(fit=SimpleNamespace(train_rmse=1.0, valid_rmse=2.0))
+    monkeypatch.setattr("visitmill.models.importance.fit_folds", lambda *_: SimpleNamespace(folds=[fold]))
+    assert refit_shuffled(watched, ["signal", "noise"], SHORT, repeats=2).n_fits == 2
+    assert reads.value == training.n_rows
