@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from visitmill.models import blocks, boosting, training_set
+from tests.support import final_plan
+from visitmill.models import blocks, boosting, predicting, training_set
 from visitmill.models.binned import Split, _BinnedRows, best_split, draw_for_bins
 from visitmill.models.boosting import RevenueModel
 from visitmill.models.settings import BoostingSettings
@@ -216,3 +217,54 @@ def test_candidates_with_equal_bins_share_their_blocks_and_end_as_they_would_alo
     errors = [validation.pooled_rmse for validation in fit_candidates(training, candidates)]
     assert (len(binnings), len(set(errors))) == (2, 3)
     assert errors[2] == fit_folds(training, candidates[2]).pooled_rmse
+
+
+@pytest.mark.parametrize("most_bins", [200, 700])
+def test_features_that_vary_together_take_one_addition_and_lose_nothing(most_bins):
+    rng, sizes, n_rows = np.random.default_rng(5), [200, most_bins, 150, 130, 3], 40_000
+    day, other, few = (rng.integers(size, size=n_rows) for size in (300, most_bins, 3))
+    bins, offsets = [day % 200, other, day // 2, day % 130, few], np.cumsum([0, *sizes])
+    codes, residuals = blocks.Packing(offsets, blocks.BYTE_CODES).codes(bins), rng.integers(9, size=n_rows) / 4
+    (part,) = blocks.bundled([((0, 0, 0, 0), ((codes, residuals, []), None), [])], [offsets])
+    _, (block, legend), _ = part
+    _, ((restored, _, _), _), _ = blocks.unbundled(part, [offsets])
+    assert (codes.shape[1], block[0].shape[1]) == (5, 3)
+    assert restored.dtype == codes.dtype and (restored == codes).all()
+    path, there = ((2, 70, True), (1, 20, False)), (bins[2] <= 70) & (bins[1] > 20)
+    ((_, summed),) = blocks.histograms(0, [block], {path: [0]}, offsets, 1.0, 1, blocks.BYTE_CODES, legend)
+    for own, weights in zip(summed, [None, residuals[there]]):
+        expected = [np.bincount(column[there], weights, size) for column, size in zip(bins, sizes)]
+        assert (own == np.concatenate(expected)).all()
+
+
+def test_the_fit_on_all_rows_starts_before_the_trial_ends_and_gives_the_same_trees(training, monkeypatch):
+    settings = BoostingSettings(patience=4, learning_rate=0.25, step_rate=1, feature_share=0.75)
+    n_trees = fit_holdout(training, settings).best_round
+    expected = boosting.fit_every_row(training, replace(settings, round_limit=n_trees))
+    sizes, subtract = [], _BinnedRows.subtract
+
+    def watched(rows, *arguments):
+        sizes.append(rows.sizes[0])
+        return subtract(rows, *arguments)
+
+    monkeypatch.setattr(_BinnedRows, "subtract", watched)
+    model = fit_on_all(training, settings)
+    assert sizes != sorted(sizes)
+    assert (model.n_trees, model.settings) == (n_trees, settings)
+    assert list(map(list, model.nodes())) == list(map(list, expected.nodes()))
+
+
+def test_many_trees_score_whole_columns_as_mllib_scores_rows(training, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 777)
+    monkeypatch.setattr(predicting, "BLOCK_ROWS", 2_000)
+    model = boosting.fit_every_row(training, BoostingSettings(round_limit=70, learning_rate=0.007, min_leaf_rows=900))
+    # Deliberately odd values: those that lie on thresholds, and those that are no number.
+    odd = {"level": "level + row_id % 2 / 2", "fine": "IF(row_id % 7 = 0, double('NaN'), fine)"}
+    rows = training.rows.selectExpr("row_id", *(f"{odd.get(name, name)} AS {name}" for name in FEATURES))
+    scored = model.score(rows)
+    assert "ArrowEvalPython" in final_plan(scored)
+    assert model.score(rows.where("row_id < 0")).collect() == []
+    monkeypatch.setattr(boosting, "MIN_COLUMNWISE_TREES", model.n_trees + 1)
+    own, expected = (dict(one.select("row_id", "prediction").collect()) for one in (scored, model.score(rows)))
+    assert scored.dtypes == model.score(rows).dtypes
+    assert own == pytest.approx(expected, rel=1e-12)
